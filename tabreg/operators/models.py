@@ -1,7 +1,10 @@
 """Price models on Spark ML: estimator presets, fitting and scoring.
 
 Training frames are persisted before fitting because every estimator makes
-several passes (trees one per level, elastic net one per solver step).
+several passes (trees one per level). Tree learners cache each row's current
+node id between levels instead of re-sending and re-walking the growing trees,
+which makes deep trees several times faster; the cache is checkpointed to the
+session's checkpoint folder every few levels to keep lineage short.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ def linear_regression(label: str = "price", features: str = "features", **params
 
 def decision_tree(label: str = "price", features: str = "features", **params) -> DecisionTreeRegressor:
     """One regression tree split by variance reduction."""
-    base = dict(maxDepth=5, maxBins=32, impurity="variance", seed=MODEL_SEED)
+    base = dict(maxDepth=5, maxBins=32, impurity="variance", seed=MODEL_SEED, cacheNodeIds=True)
     base.update(params)
     return DecisionTreeRegressor(labelCol=label, featuresCol=features, **base)
 
@@ -47,6 +50,7 @@ def random_forest(label: str = "price", features: str = "features", **params) ->
         bootstrap=True,
         subsamplingRate=1.0,
         seed=MODEL_SEED,
+        cacheNodeIds=True,
     )
     base.update(params)
     return RandomForestRegressor(labelCol=label, featuresCol=features, **base)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +28,40 @@ LISTING_CSV_SCHEMA = T.StructType(
 )
 
 
+# The landed listing table as delivered (year is text, Transmission capitalised).
+CAR_LISTINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("listing_id", T.LongType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("year", T.StringType()),
+        T.StructField("price", T.IntegerType()),
+        T.StructField("Transmission", T.StringType()),
+        T.StructField("mileage", T.IntegerType()),
+        T.StructField("fuelType", T.StringType()),
+        T.StructField("engineSize", T.FloatType()),
+        T.StructField("listed_at", T.TimestampNTZType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+    ]
+)
+
+# Price estimates issued by deployed models.
+VALUATIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("valuation_id", T.LongType()),
+        T.StructField("listing_id", T.LongType()),
+        T.StructField("model_version", T.StringType()),
+        T.StructField("price", T.IntegerType()),
+        T.StructField("prediction", T.DoubleType()),
+        T.StructField("valued_at", T.TimestampNTZType()),
+    ]
+)
+
+# Lines of a text file as read by Spark's text source.
+TEXT_LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
+
+
 def listing_csv_schema_ddl() -> str:
+    """The declared CSV schema as a DDL string."""
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LISTING_CSV_SCHEMA.fields)
 
 
@@ -44,30 +77,72 @@ def scan_table(spark: SparkSession, name_or_path: str) -> DataFrame:
     return spark.table(name_or_path)
 
 
-def read_listing_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType = LISTING_CSV_SCHEMA,
-    with_source: bool = True,
-) -> DataFrame:
+def read_listing_csv(spark: SparkSession, path: str, schema: T.StructType = LISTING_CSV_SCHEMA) -> DataFrame:
     """Read listing CSV files that start with a header line, with a declared schema.
 
     Fields are matched by position; a field that does not parse as its type becomes
     NULL while the rest of the line is kept (PERMISSIVE mode). Quoted fields may hold
-    commas. Blank lines are skipped by the reader. When ``with_source`` is true the
-    result also carries ``file_name`` (the file's base name) so rows can be traced.
+    commas. Blank lines give no row, a missing trailing field is NULL and extra
+    fields are ignored. White space inside fields is kept.
     """
-    reader = (
+    return (
         spark.read.schema(schema)
         .option("header", "true")
-        .option("mode", "PERMISSIVE")
         .option("enforceSchema", "true")
+        .option("mode", "PERMISSIVE")
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+
+
+def _file_order(df: DataFrame) -> DataFrame:
+    # Position of every record inside its file. Files are read in order within a
+    # split, and splits of one file are ordered by their start offset.
+    return df.withColumn("_path", F.col("_metadata.file_path")).withColumn(
+        "_ord",
+        F.row_number().over(
+            Window.partitionBy("_path").orderBy(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+        ),
+    )
+
+
+def read_listing_csv_lines(spark: SparkSession, path: str, schema: T.StructType = LISTING_CSV_SCHEMA) -> DataFrame:
+    """``read_listing_csv`` plus ``source_path`` and the 1-based ``line_no`` of every row.
+
+    The CSV reader does not report line numbers, so the same files are also read as
+    plain lines: the k-th record the CSV reader returns for a file is the k-th line
+    after the header that is not blank (blank meaning nothing but white space or
+    control characters, the lines the CSV reader skips). Both sides are numbered
+    per file by a window partitioned by file, so no task holds more than one file.
+    """
+    records = _file_order(read_listing_csv(spark, path, schema))
+    lines = spark.read.text(path)
+    lines = lines.withColumn("_path", F.col("_metadata.file_path")).withColumn(
+        "line_no",
+        F.row_number().over(
+            Window.partitionBy("_path").orderBy(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+        ).cast("bigint"),
     )
-    df = reader.csv(path)
-    if with_source:
-        df = df.withColumn("source_file", F.col("_metadata.file_name"))
-    return df
+    data_lines = lines.where((F.col("line_no") > 1) & F.col("value").rlike("[^\\x00-\\x20]"))
+    data_lines = data_lines.withColumn(
+        "_ord", F.row_number().over(Window.partitionBy("_path").orderBy("line_no"))
+    ).select("_path", "_ord", "line_no")
+    joined = records.join(data_lines, ["_path", "_ord"], "left")
+    # Partition columns discovered from folder names (such as file_name=...) come
+    # after the declared fields.
+    extra = [c for c in records.columns if c not in ("_path", "_ord") and c not in schema.fieldNames()]
+    return joined.select(
+        F.col("_path").alias("source_path"), "line_no", *schema.fieldNames(), *extra
+    )
+
+
+def parse_listing_csv_text(df: DataFrame, value: str = "value", schema: T.StructType = LISTING_CSV_SCHEMA) -> DataFrame:
+    """Parse one CSV line per row with the declared schema, by the same rules as
+    ``read_listing_csv``: unparseable or empty fields are NULL, the other fields of
+    the line are kept, missing trailing fields are NULL and extra ones ignored."""
+    options = {"mode": "PERMISSIVE", "quote": '"', "escape": '"'}
+    parsed = F.from_csv(F.col(value), listing_csv_schema_ddl(), options)
+    return df.withColumn("_rec", parsed).select(*[c for c in df.columns if c != value], *[F.col(f"_rec.{n}").alias(n) for n in schema.fieldNames()])
