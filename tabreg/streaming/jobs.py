@@ -247,12 +247,23 @@ def running_valuation_metrics(spark: SparkSession, source: str, table: str, chec
     return publish_complete(valuation_metric_aggregate(stream), table, checkpoint)
 
 
-def ingest_listing_csv(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
-    """Read CSV files arriving under ``source`` with the declared schema into ``table``."""
+def ingest_listing_csv(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    partition_columns: tuple[str, ...] = (),
+) -> StreamingQuery:
+    """Read CSV files arriving under ``source`` with the declared schema into ``table``.
+
+    ``partition_columns`` names folder-level columns (``<name>=<value>`` folders)
+    to carry along, such as the uploaded file's name.
+    """
     from tabreg.sources.tables import TEXT_LINE_SCHEMA, parse_listing_csv_text
     from tabreg.streaming.sources import text_stream
 
-    schema = T.StructType(TEXT_LINE_SCHEMA.fields + [T.StructField("file_name", T.StringType())])
+    schema = T.StructType(TEXT_LINE_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in partition_columns])
     stream = text_stream(spark, source, schema, max_files)
     return csv_line_batches(stream, table, checkpoint, lambda lines: parse_listing_csv_text(lines.drop("file_block_start")))
 
