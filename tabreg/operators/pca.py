@@ -72,7 +72,8 @@ def _times_covariance(weighted: DataFrame, basis: np.ndarray, mean: np.ndarray,
 
     def partial_products(batches):
         v, mv = shared.value
-        acc = {}
+        slot_parts, value_parts = [], []
+        tw = np.zeros(b)
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -80,38 +81,43 @@ def _times_covariance(weighted: DataFrame, basis: np.ndarray, mean: np.ndarray,
             val_lists = pdf[values].to_numpy()
             w = pdf["w"].to_numpy(dtype=np.float64)
             lengths = np.fromiter((len(a) for a in idx_lists), dtype=np.int64, count=len(idx_lists))
+            row_of = np.repeat(np.arange(len(w)), lengths)
             flat_idx = np.concatenate(idx_lists).astype(np.int64) if lengths.sum() else np.zeros(0, np.int64)
             flat_val = np.concatenate(val_lists).astype(np.float64) if lengths.sum() else np.zeros(0)
-            row_of = np.repeat(np.arange(len(w)), lengths)
             # t = (x - mu)^T V for every row.
             t = np.zeros((len(w), b))
             np.add.at(t, row_of, flat_val[:, None] * v[flat_idx])
             t -= mv
-            contrib = (w[row_of] * flat_val)[:, None] * t[row_of]
+            tw += (w[:, None] * t).sum(axis=0)
             slots, inverse = np.unique(flat_idx, return_inverse=True)
             summed = np.zeros((len(slots), b))
-            np.add.at(summed, inverse, contrib)
-            for s, row in zip(slots.tolist(), summed):
-                acc[s] = acc[s] + row if s in acc else row.copy()
+            np.add.at(summed, inverse, (w[row_of] * flat_val)[:, None] * t[row_of])
+            slot_parts.append(slots)
+            value_parts.append(summed)
+        if slot_parts:
+            slots, inverse = np.unique(np.concatenate(slot_parts), return_inverse=True)
+            summed = np.zeros((len(slots), b))
+            np.add.at(summed, inverse, np.vstack(value_parts))
             # Slot -1 carries sum(w t), needed for the mean term.
-            tw = (w[:, None] * t).sum(axis=0)
-            acc[-1] = acc[-1] + tw if -1 in acc else tw
-        if acc:
-            keys = np.fromiter(acc.keys(), dtype=np.int64)
-            mat = np.vstack(list(acc.values()))
-            out = pd.DataFrame(mat, columns=names)
-            out.insert(0, "slot", keys.astype(np.int32))
+            out = pd.DataFrame(np.vstack([tw[None, :], summed]), columns=names)
+            out.insert(0, "slot", np.concatenate([[-1], slots]).astype(np.int32))
             yield out
 
-    sums = weighted.mapInPandas(partial_products, schema).groupBy("slot").agg(*[F.sum(c).alias(c) for c in names])
+    sums = (
+        weighted.mapInPandas(partial_products, schema)
+        .groupBy("slot")
+        .agg(*[F.sum(c).alias(c) for c in names])
+        .toPandas()
+    )
     y = np.zeros((d, b))
     tw = np.zeros(b)
-    for row in sums.collect():
-        vec = np.array([row[c] for c in names])
-        if row["slot"] < 0:
-            tw = vec
-        else:
-            y[row["slot"]] = vec
+    if len(sums):
+        slots = sums["slot"].to_numpy()
+        mat = sums[names].to_numpy(dtype=np.float64)
+        head = slots < 0
+        if head.any():
+            tw = mat[head].sum(axis=0)
+        y[slots[~head]] = mat[~head]
     shared.unpersist()
     return (y - np.outer(mean, tw)) / (n - 1.0)
 

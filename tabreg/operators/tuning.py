@@ -40,6 +40,12 @@ PARAM_TYPES = {
 }
 
 
+def _threads(df: DataFrame) -> int:
+    # One fitting thread per core: each fit is a chain of small jobs, so running
+    # as many grid points at once as there are cores keeps every core busy.
+    return max(1, min(16, df.sparkSession.sparkContext.defaultParallelism))
+
+
 def param_grid(estimator, spec: Sequence[tuple[str, list]]):
     builder = ParamGridBuilder()
     for name, values in spec:
@@ -58,10 +64,11 @@ def cross_validate(
     fold_col: str = "fold",
     folds: int = 5,
     label: str = "price",
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> CrossValidatorModel:
     """Fit every grid point on k - 1 folds, score the k-th, average; the winner
     (lowest mean RMSE, first on ties) is refitted on all training rows."""
+    parallelism = parallelism or _threads(train)
     cv = CrossValidator(
         estimator=estimator,
         estimatorParamMaps=param_grid(estimator, spec),
@@ -73,8 +80,11 @@ def cross_validate(
     return cv.fit(train)
 
 
-def holdout_search(train: DataFrame, estimator, spec, train_ratio: float = 0.75, label: str = "price", seed: int = 12345, parallelism: int = 4):
+def holdout_search(
+    train: DataFrame, estimator, spec, train_ratio: float = 0.75, label: str = "price", seed: int = 12345, parallelism: int | None = None
+):
     """Tune on one random split of the training rows instead of k folds."""
+    parallelism = parallelism or _threads(train)
     tvs = TrainValidationSplit(
         estimator=estimator,
         estimatorParamMaps=param_grid(estimator, spec),

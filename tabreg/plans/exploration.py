@@ -96,56 +96,78 @@ def listing_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
     Sections: rows per fuel type; the year histogram; price and mileage per year;
     price per 5,000-mile band; count, mean, stddev, min and max of mileage and
     price; exact medians of year, mileage and price. Each row carries its section,
-    a group key as text, and the statistics that apply (others NULL). The filled
-    table is cached for the sections, which each aggregate before shuffling.
+    a group key as text, and the statistics that apply (others NULL).
+
+    All grouped sections come from one scan with grouping sets (fuel type, year,
+    mileage band and the grand total), partially aggregated before the shuffle;
+    the medians take a second pass.
     """
-    filled = filled_listings(spark, data_dir).select("year", "mileage", "price", "fuelType").persist()
+    filled = filled_listings(spark, data_dir).select(
+        "year", "mileage", "price", "fuelType", explore.bin_start("mileage", 5000, "bigint").alias("band")
+    )
+    stats = filled.groupingSets([["fuelType"], ["year"], ["band"], []], "fuelType", "year", "band").agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("n"),
+        F.count("price").alias("n_price"),
+        F.avg("price").alias("mean_price"),
+        F.stddev_samp("price").alias("sd_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.avg("mileage").alias("mean_mileage"),
+        F.stddev_samp("mileage").alias("sd_mileage"),
+        F.min("mileage").alias("min_mileage"),
+        F.max("mileage").alias("max_mileage"),
+    )
+    # grouping_id sets one bit per grouping column left out: fuelType 4, year 2, band 1.
+    by_fuel, by_year, by_band, total = F.col("gid") == 3, F.col("gid") == 5, F.col("gid") == 6, F.col("gid") == 7
     null = F.lit(None).cast("double")
 
-    def section(name: str, df: DataFrame, key, n, mean=null, sd=null, lo=null, hi=null, median=null) -> DataFrame:
-        return df.select(
-            F.lit(name).alias("section"),
-            key.cast("string").alias("group_key"),
-            n.cast("bigint").alias("n"),
-            mean.cast("double").alias("mean"),
-            sd.cast("double").alias("stddev"),
-            lo.cast("double").alias("min_value"),
-            hi.cast("double").alias("max_value"),
-            median.cast("double").alias("median"),
+    def section(name, where, key, n, mean=null, sd=null, lo=null, hi=null):
+        return F.when(
+            where,
+            F.struct(
+                F.lit(name).alias("section"),
+                key.cast("string").alias("group_key"),
+                n.cast("bigint").alias("n"),
+                mean.cast("double").alias("mean"),
+                sd.cast("double").alias("stddev"),
+                lo.cast("double").alias("min_value"),
+                hi.cast("double").alias("max_value"),
+                null.alias("median"),
+            ),
         )
 
-    fuel = explore.value_counts(filled, "fuelType")
-    years = explore.histogram(filled, "year", 1, "int")
-    price_year = explore.binned_trend(filled, "year", "price", 1, "int")
-    mileage_year = explore.binned_trend(filled, "year", "mileage", 1, "int")
-    price_mileage = explore.binned_trend(filled, "mileage", "price", 5000, "bigint")
-    described = profile.describe_columns(filled, ["mileage", "price"])
-    medians = profile.exact_medians(filled, ["year", "mileage", "price"])
-    parts = [
-        section("fuel_type_counts", fuel, F.col("fuelType"), F.col("n")),
-        section("year_histogram", years, F.col("bin_start"), F.col("n")),
+    price = [F.col("mean_price"), null, F.col("min_price"), F.col("max_price")]
+    entries = F.array(
+        section("fuel_type_counts", by_fuel, F.col("fuelType"), F.col("n")),
+        section("year_histogram", by_year, F.col("year"), F.col("n")),
+        section("price_by_year", by_year & (F.col("n_price") > 0), F.col("year"), F.col("n_price"), *price),
         section(
-            "price_by_year", price_year, F.col("bin_start"), F.col("n"),
-            F.col("mean_price"), lo=F.col("min_price"), hi=F.col("max_price"),
+            "mileage_by_year", by_year, F.col("year"), F.col("n"),
+            F.col("mean_mileage"), null, F.col("min_mileage"), F.col("max_mileage"),
         ),
+        section("price_by_mileage_band", by_band & (F.col("n_price") > 0), F.col("band"), F.col("n_price"), *price),
         section(
-            "mileage_by_year", mileage_year, F.col("bin_start"), F.col("n"),
-            F.col("mean_mileage"), lo=F.col("min_mileage"), hi=F.col("max_mileage"),
+            "describe", total, F.lit("mileage"), F.col("n"),
+            F.col("mean_mileage"), F.col("sd_mileage"), F.col("min_mileage"), F.col("max_mileage"),
         ),
         section(
-            "price_by_mileage_band", price_mileage, F.col("bin_start"), F.col("n"),
-            F.col("mean_price"), lo=F.col("min_price"), hi=F.col("max_price"),
+            "describe", total, F.lit("price"), F.col("n_price"),
+            F.col("mean_price"), F.col("sd_price"), F.col("min_price"), F.col("max_price"),
         ),
-        section(
-            "describe", described, F.col("column_name"), F.col("n_values"),
-            F.col("mean"), F.col("stddev"), F.col("min_value"), F.col("max_value"),
-        ),
-        section("median", medians, F.col("column_name"), F.col("n_values"), median=F.col("median")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
+    grouped = stats.select(F.inline(F.filter(entries, lambda e: e.isNotNull())))
+    medians = profile.exact_medians(filled, ["year", "mileage", "price"]).select(
+        F.lit("median").alias("section"),
+        F.col("column_name").alias("group_key"),
+        F.col("n_values").alias("n"),
+        null.alias("mean"),
+        null.alias("stddev"),
+        null.alias("min_value"),
+        null.alias("max_value"),
+        F.col("median"),
+    )
+    return grouped.unionByName(medians)
 
 
 # ---------------------------------------------------------------- SQL statements of the results

@@ -185,3 +185,102 @@ UNION ALL SELECT 'mileageIndex', count(*),
        covar_pop(mileageIndex, price) / nullif(stddev_pop(mileageIndex) * stddev_pop(price), 0) FROM indexed
 """,
 )
+
+
+def _with_levels(select_sql: str) -> str:
+    """Filled listings, the ranked dictionaries and each compact row's level indexes."""
+    coded = """,
+sizes AS (SELECT column_name, count(*) AS m FROM ranked GROUP BY column_name),
+coded AS (
+  SELECT f.*, a.level_index AS fi, b.level_index AS ti,
+         (SELECT m FROM sizes WHERE column_name = 'fuelType') AS fm,
+         (SELECT m FROM sizes WHERE column_name = 'transmission') AS tm
+  FROM filled f
+  JOIN ranked a ON a.column_name = 'fuelType' AND a.level_text = f.fuelType
+  JOIN ranked b ON b.column_name = 'transmission' AND b.level_text = f.transmission
+),
+hot AS (
+  SELECT *,
+         list_transform(range(fm - 1), lambda i: CAST(CASE WHEN i = fi THEN 1 ELSE 0 END AS DOUBLE)) AS fuel_vec,
+         list_transform(range(tm - 1), lambda i: CAST(CASE WHEN i = ti THEN 1 ELSE 0 END AS DOUBLE)) AS transmission_vec
+  FROM coded
+),
+compact AS (
+  SELECT *, [CAST(year AS DOUBLE), CAST(mileage AS DOUBLE)] || fuel_vec || transmission_vec AS features FROM hot
+)
+"""
+    return with_filled("SELECT 1").replace("\nSELECT 1", ",\n" + _LEVELS_SQL + coded + select_sql)
+
+
+ONE_HOT_VECTORS_SQL = _with_levels("SELECT listing_id, fuelType, transmission, fuel_vec, transmission_vec FROM hot")
+
+COMPACT_FEATURE_VECTORS_SQL = _with_levels("SELECT listing_id, price, features FROM compact")
+
+INDEX_TO_LABEL_ROUNDTRIP_SQL = _with_levels(
+    """
+SELECT listing_id, CAST(fi AS DOUBLE) AS fuel_index, fuelType AS fuel_label,
+       CAST(ti AS DOUBLE) AS transmission_index, transmission AS transmission_label
+FROM coded
+"""
+)
+
+_CELLS = """,
+numbered AS (SELECT row_number() OVER () AS rid, listing_id, features FROM compact),
+cells AS (
+  SELECT rid, listing_id, CAST(s.slot - 1 AS INTEGER) AS slot, features[s.slot] AS v
+  FROM numbered, LATERAL (SELECT unnest(range(1, len(features) + 1)) AS slot) s
+)
+"""
+
+STANDARDIZED_FEATURES_SQL = _with_levels("SELECT 1").replace(
+    "\nSELECT 1",
+    _CELLS
+    + """,
+sd AS (SELECT slot, stddev_samp(v) AS s FROM cells GROUP BY slot)
+SELECT listing_id,
+       list(CASE WHEN sd.s IS NULL OR sd.s = 0 THEN 0.0 ELSE v / sd.s END ORDER BY cells.slot) AS features
+FROM cells JOIN sd USING (slot)
+GROUP BY rid, listing_id
+""",
+)
+
+VECTOR_SLOT_CATEGORIES_SQL = _with_levels("SELECT 1").replace(
+    "\nSELECT 1",
+    _CELLS
+    + """
+SELECT slot, count(DISTINCT v) AS n_distinct, count(DISTINCT v) <= 20 AS is_categorical,
+       CASE WHEN count(DISTINCT v) <= 20 THEN list(DISTINCT v ORDER BY v) END AS categories
+FROM cells GROUP BY slot
+""",
+)
+
+WIDE_FEATURE_VECTORS_SQL = _with_levels("SELECT 1").replace(
+    "\nSELECT 1",
+    """,
+wide AS (
+  SELECT c.listing_id, c.price, c.fi, c.ti, c.fm, c.tm, y.level_index AS yi, k.level_index AS ki,
+         (SELECT m FROM sizes WHERE column_name = 'year') AS ym,
+         (SELECT m FROM sizes WHERE column_name = 'mileage') AS km,
+         c.year, c.mileage
+  FROM coded c
+  JOIN ranked y ON y.column_name = 'year' AND y.level_text = CAST(c.year AS VARCHAR)
+  JOIN ranked k ON k.column_name = 'mileage' AND k.level_text = CAST(c.mileage AS VARCHAR)
+),
+entries AS (
+  SELECT listing_id, price, CAST(2 + (fm - 1) + (tm - 1) + (ym - 1) + (km - 1) AS INTEGER) AS size,
+         list_filter([
+           {'i': 0, 'v': CAST(year AS DOUBLE)},
+           {'i': 1, 'v': CAST(mileage AS DOUBLE)},
+           {'i': CASE WHEN fi < fm - 1 THEN 2 + fi END, 'v': 1.0::DOUBLE},
+           {'i': CASE WHEN ti < tm - 1 THEN 2 + (fm - 1) + ti END, 'v': 1.0::DOUBLE},
+           {'i': CASE WHEN yi < ym - 1 THEN 2 + (fm - 1) + (tm - 1) + yi END, 'v': 1.0::DOUBLE},
+           {'i': CASE WHEN ki < km - 1 THEN 2 + (fm - 1) + (tm - 1) + (ym - 1) + ki END, 'v': 1.0::DOUBLE}
+         ], lambda e: e.i IS NOT NULL AND e.v <> 0) AS e
+  FROM wide
+)
+SELECT listing_id, price, size,
+       list_transform(e, lambda x: CAST(x.i AS INTEGER)) AS slot_indices,
+       list_transform(e, lambda x: x.v) AS slot_values
+FROM entries
+""",
+)

@@ -3,7 +3,7 @@ DuckDB running that statement over the same tables."""
 
 import pytest
 
-from tabreg.plans import exploration, listings, valuations
+from tabreg.plans import exploration, features, listings, valuations
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -33,6 +33,15 @@ CASES = [
     (valuations.valuation_error_summary, valuations.VALUATION_ERROR_SUMMARY_SQL),
     (valuations.percent_error_histogram, valuations.PERCENT_ERROR_HISTOGRAM_SQL),
     (valuations.valuation_metrics_by_month, valuations.VALUATION_METRICS_BY_MONTH_SQL),
+    (features.train_test_split, features.TRAIN_TEST_SPLIT_SQL),
+    (features.category_indexes, features.CATEGORY_INDEXES_SQL),
+    (features.index_price_correlation, features.INDEX_PRICE_CORRELATION_SQL),
+    (features.one_hot_vectors, features.ONE_HOT_VECTORS_SQL),
+    (features.compact_feature_vectors, features.COMPACT_FEATURE_VECTORS_SQL),
+    (features.wide_feature_vectors, features.WIDE_FEATURE_VECTORS_SQL),
+    (features.standardized_features, features.STANDARDIZED_FEATURES_SQL),
+    (features.index_to_label_roundtrip, features.INDEX_TO_LABEL_ROUNDTRIP_SQL),
+    (features.vector_slot_categories, features.VECTOR_SLOT_CATEGORIES_SQL),
 ]
 
 
