@@ -144,7 +144,12 @@ def fit_encoder(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str
     """Fit the encoder. Each indexer is one counting pass over its input; the
     one-hot encoder reads only the level counts, not the data."""
     numeric, categorical = list(numeric), list(categorical)
-    indexers = index_pipeline(categorical).fit(df)
+    # The indexers make one counting pass each; keep just their input columns
+    # (spilling to disk if needed) so the passes do not re-read the source.
+    needed = list(dict.fromkeys([*numeric, *categorical]))
+    cached = df.select(*needed).persist()
+    indexers = index_pipeline(categorical).fit(cached)
+    cached.unpersist()
     levels = {c: len(stage.labelsArray[0]) for c, stage in zip(categorical, indexers.stages)}
     sample = _nominal(indexers.transform(df), categorical, levels)
     encoder = OneHotEncoder(

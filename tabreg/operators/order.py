@@ -15,31 +15,37 @@ def sort_with_position(df: DataFrame, order: Sequence[Column], position: str = "
     that holds a third of the table is still spread over many range partitions
     instead of landing in one task. Copies of a row hash alike and stay adjacent.
 
-    The rows are range-partitioned and sorted within partitions, so partition ``p``
-    holds only rows ordered before those of ``p + 1``. Each row's position is the
-    number of rows in earlier partitions (a small per-partition count table,
-    summed on the driver side of a broadcast join) plus its offset inside its own
-    partition. No step gathers the table in one task, unlike a window without
-    ``PARTITION BY``.
+    The rows are range-partitioned into a fixed number of partitions and sorted
+    within them, so partition ``p`` holds only rows ordered before those of
+    ``p + 1``. A row's position is the number of rows in earlier partitions plus
+    its offset inside its own partition. The per-partition counts come from a
+    second, narrow shuffle of the sort keys alone; with a fixed partition count
+    both shuffles use the same range bounds (sampled from the keys with fixed
+    seeds), so the counts describe exactly the partitions being numbered. No step
+    gathers the table in one task, unlike a window without ``PARTITION BY``.
     """
-    order = list(order) + [F.xxhash64(*[F.col(c) for c in df.columns])]
-    tagged = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_rid", F.monotonically_increasing_id())
+    spark = df.sparkSession
+    parts = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        spark.sparkContext.defaultParallelism,
     )
+    cols = list(df.columns)
+    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
+    keys = list(order) + [F.col("_h")]
+    ranged = hashed.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_rid", F.monotonically_increasing_id())
     # monotonically_increasing_id puts the partition index in the upper 31 bits and
     # the row's index within its partition in the lower 33 bits.
     tagged = tagged.withColumn("_local", F.col("_rid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = ranged.select(F.spark_partition_id().alias("_pid")).groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid",
-        (F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna({"_offset": 0})
+        F.coalesce(
+            F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
     # One row per partition: small by construction, so broadcasting it is safe.
     joined = tagged.join(F.broadcast(offsets), "_pid")
-    cols = [c for c in df.columns]
     return joined.select((F.col("_offset") + F.col("_local") + F.lit(1)).cast("bigint").alias(position), *cols)
 
 

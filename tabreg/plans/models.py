@@ -16,28 +16,35 @@ PCA_COMPONENTS = 5
 PREDICTION_COLUMNS = ["listing_id", "price", "prediction", "per_error"]
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    # Small inputs arrive as a single partition; give the fits every core. Large
-    # inputs already have more partitions than cores and are left alone.
+def _spread(df: DataFrame, per_fit_share: int = 1) -> DataFrame:
+    """Give small inputs enough partitions to use the cluster; leave large ones alone.
+
+    A single fit should use every core. Cross-validation runs one fit per core at
+    once, so each fit gets a few partitions: Spark's tree learners build one
+    histogram per partition and node, so extra partitions per fit only add work.
+    """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+    target = max(2, parallelism // per_fit_share)
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 
 def split_frames(rows: DataFrame, folds: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Training and test rows by the seeded key hash, persisted for repeated fits.
+    """Training and test rows by the seeded key hash.
 
-    With ``folds`` the training rows also carry a hash-based ``fold`` column for
-    cross-validation.
+    The rows are persisted once with their side (and, with ``folds``, a hash-based
+    ``fold`` column for cross-validation); both sides are filters over that copy,
+    so fits and scoring never recompute the encoding.
     """
+    cols = list(rows.columns)
     tagged = split.with_split(rows, "listing_id", SPLIT_SEED, TEST_SHARE)
-    cols = [c for c in rows.columns]
-    train = tagged.where(F.col("split") == "train").select(*cols)
-    test = tagged.where(F.col("split") == "test").select(*cols)
     if folds:
-        train = split.with_folds(train, "listing_id", FOLDS, SPLIT_SEED)
-    return _spread(train).persist(), _spread(test).persist()
+        tagged = split.with_folds(tagged, "listing_id", FOLDS, SPLIT_SEED)
+    tagged = _spread(tagged, 4 if folds else 1).persist()
+    train = tagged.where(F.col("split") == "train").select(*cols, *(["fold"] if folds else []))
+    test = tagged.where(F.col("split") == "test").select(*cols)
+    return train, test
 
 
 def compact_model_frames(spark: SparkSession, data_dir: str, folds: bool = False):
