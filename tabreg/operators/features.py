@@ -28,9 +28,10 @@ from pyspark.ml.feature import (
     StandardScaler,
     StringIndexer,
     VectorAssembler,
+    VectorIndexer,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,15 +164,24 @@ def fit_encoder(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str
     return FeatureEncoder(indexers, encoder, assembler, numeric, categorical, features)
 
 
-def level_table(spark: SparkSession, encoder: FeatureEncoder) -> DataFrame:
-    """The fitted dictionaries as rows (column_name, level_text, level_index).
+def level_indexes(encoder: FeatureEncoder, counts: DataFrame) -> DataFrame:
+    """Attach each level's index to a (column_name, level_text, ...) table.
 
-    The labels are the indexer models' own state; they already live on the driver
-    and their number is bounded by the distinct values of the encoded columns.
+    The fitted indexers themselves map the level text to its index, so the
+    dictionaries never travel through Python; every level present in the
+    counts was seen by its indexer, so no row is dropped.
     """
-    rows = [(c, level, i) for c, levels in encoder.labels.items() for i, level in enumerate(levels)]
-    schema = "column_name string, level_text string, level_index int"
-    return spark.createDataFrame(rows, schema)
+    parts = []
+    for c, stage in zip(encoder.categorical, encoder.indexers.stages):
+        rows = counts.where(F.col("column_name") == F.lit(c)).withColumnRenamed("level_text", c)
+        mapped = stage.transform(rows)
+        parts.append(
+            mapped.withColumnRenamed(c, "level_text").withColumn("level_index", F.col(index_col(c)).cast("int")).drop(index_col(c))
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def level_counts(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
@@ -240,5 +250,13 @@ def slot_categories(df: DataFrame, features: str, max_categories: int = 20) -> D
     )
 
 
+def index_vector(df: DataFrame, features: str, output: str, max_categories: int = 20):
+    """Spark ML's ``VectorIndexer``: slots with at most ``max_categories`` distinct
+    values become categorical (re-indexed), the others stay continuous. Returns the
+    fitted model and the transformed rows."""
+    model = VectorIndexer(inputCol=features, outputCol=output, maxCategories=max_categories).fit(df)
+    return model, model.transform(df)
+
+
 def to_vector(df: DataFrame, array_col: str, output: str) -> DataFrame:
     return df.withColumn(output, array_to_vector(F.col(array_col)))

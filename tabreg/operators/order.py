@@ -49,6 +49,13 @@ def sort_with_position(df: DataFrame, order: Sequence[Column], position: str = "
     return joined.select((F.col("_offset") + F.col("_local") + F.lit(1)).cast("bigint").alias(position), *cols)
 
 
+def sort_by(df: DataFrame, cols: Sequence[str], ascending: bool = True) -> DataFrame:
+    """Global sort (range shuffle, then a sort per partition); NULLs first when
+    ascending, last when descending."""
+    order = [F.col(c).asc_nulls_first() if ascending else F.col(c).desc_nulls_last() for c in cols]
+    return df.orderBy(*order)
+
+
 def top_k(df: DataFrame, column: str, key: str, k: int = 10, rank: str = "rank") -> DataFrame:
     """The ``k`` rows with the largest values, NULLs last, ties broken by ``key``.
 

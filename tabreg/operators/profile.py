@@ -43,6 +43,17 @@ def missing_counts(df: DataFrame, cols: Iterable[str] | None = None) -> DataFram
     )
 
 
+def approx_distinct(df: DataFrame, cols: Iterable[str] | None = None, rsd: float = 0.05) -> DataFrame:
+    """Estimated distinct non-NULL values per column (HyperLogLog++, relative
+    standard deviation ``rsd``), all columns in one pass."""
+    cols = list(cols) if cols is not None else df.columns
+    wide = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in cols])
+    return _long_form(
+        wide,
+        [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("approx_distinct")) for c in cols],
+    )
+
+
 def profile_columns(df: DataFrame, cols: Iterable[str] | None = None, accuracy: int = 10000, rsd: float = 0.05) -> DataFrame:
     """A typed summary per column in one pass.
 

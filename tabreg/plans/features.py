@@ -54,8 +54,7 @@ def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = filled_listings(spark, data_dir)
     encoder = wide_encoder(filled)
     counts = features.level_counts(filled, WIDE_CATEGORICAL)
-    levels = features.level_table(spark, encoder)
-    return levels.join(counts, ["column_name", "level_text"]).select(
+    return features.level_indexes(encoder, counts).select(
         "column_name", "level_text", "level_index", F.col("n").cast("bigint").alias("n")
     )
 

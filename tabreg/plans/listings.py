@@ -79,6 +79,16 @@ def gap_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "column_name")
 
 
+def deduplicated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed listings with repeated load batches removed: one row per listing_id.
+
+    Copies of a listing are identical, so the first of each is kept. Copies are
+    dropped map-side before the shuffle, so a listing delivered many times costs
+    one row per task, not one per copy.
+    """
+    return typed_listings(spark, data_dir).dropDuplicates(["listing_id"])
+
+
 def flag_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per typed row, one never-NULL flag per study column saying whether it is missing."""
     return profile.flag_missing(typed_listings(spark, data_dir), STUDY_COLUMNS, keep=["listing_id"])
@@ -194,6 +204,8 @@ SELECT column_name, n_distinct, n_distinct <= 1 AS is_constant FROM (
 
 FILTER_FROM_YEAR_SQL = with_filled("SELECT * FROM filled WHERE year >= 2012")
 
+DEDUPLICATED_LISTINGS_SQL = with_typed("SELECT DISTINCT * FROM typed")
+
 DESCRIBE_MILEAGE_PRICE_SQL = with_filled(
     """
 SELECT 'mileage' AS column_name, count(mileage) AS n_values, avg(mileage) AS mean,

@@ -150,6 +150,16 @@ def boosted_tree_price_predictions(spark: SparkSession, data_dir: str) -> DataFr
     return _predictions(models.boosted_trees(), train, test)
 
 
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which compact slots drive the 20-tree forest's price estimates: Spark's
+    impurity-based importance per slot (summing to 1), with the slot's name."""
+    train, _, encoder = compact_model_frames(spark, data_dir)
+    model = models.random_forest().fit(train)
+    weights = model.featureImportances.toArray()
+    rows = [(i, name, float(w)) for i, (name, w) in enumerate(zip(encoder.slot_names(), weights))]
+    return spark.createDataFrame(rows, "slot int, term string, importance double")
+
+
 def price_band_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression for 'price at or above the training median'."""
     train, test, _ = compact_model_frames(spark, data_dir)

@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabreg.functions.columns import is_missing, truncate_to_int
 from tabreg.operators.clean import fill_mean
-
-STUDY_COLUMNS = ["model", "year", "price", "transmission", "mileage", "fuelType", "engineSize"]
+from tabreg.plans.listings import STUDY_COLUMNS, type_listings
+from tabreg.sources.tables import CAR_LISTINGS_SCHEMA, TEXT_LINE_SCHEMA, VALUATIONS_SCHEMA, parse_listing_csv_text
+from tabreg.streaming.sources import parquet_stream, text_stream
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
@@ -211,10 +212,6 @@ def csv_line_batches(
 
 
 def _typed_listing_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    from tabreg.plans.listings import type_listings
-    from tabreg.sources.tables import CAR_LISTINGS_SCHEMA
-    from tabreg.streaming.sources import parquet_stream
-
     return type_listings(parquet_stream(spark, source, CAR_LISTINGS_SCHEMA, max_files))
 
 
@@ -240,9 +237,6 @@ def running_gap_fill(spark: SparkSession, source: str, table: str, state: str, c
 
 
 def running_valuation_metrics(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
-    from tabreg.sources.tables import VALUATIONS_SCHEMA
-    from tabreg.streaming.sources import parquet_stream
-
     stream = parquet_stream(spark, source, VALUATIONS_SCHEMA, max_files)
     return publish_complete(valuation_metric_aggregate(stream), table, checkpoint)
 
@@ -260,9 +254,6 @@ def ingest_listing_csv(
     ``partition_columns`` names folder-level columns (``<name>=<value>`` folders)
     to carry along, such as the uploaded file's name.
     """
-    from tabreg.sources.tables import TEXT_LINE_SCHEMA, parse_listing_csv_text
-    from tabreg.streaming.sources import text_stream
-
     schema = T.StructType(TEXT_LINE_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in partition_columns])
     stream = text_stream(spark, source, schema, max_files)
     return csv_line_batches(stream, table, checkpoint, lambda lines: parse_listing_csv_text(lines.drop("file_block_start")))

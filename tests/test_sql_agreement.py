@@ -14,6 +14,7 @@ CASES = [
     (listings.drop_incomplete_rows, listings.DROP_INCOMPLETE_ROWS_SQL),
     (listings.constant_column_check, listings.CONSTANT_COLUMN_CHECK_SQL),
     (listings.filter_from_year, listings.FILTER_FROM_YEAR_SQL),
+    (listings.deduplicated_listings, listings.DEDUPLICATED_LISTINGS_SQL),
     (listings.describe_mileage_price, listings.DESCRIBE_MILEAGE_PRICE_SQL),
     (listings.exact_medians, listings.EXACT_MEDIANS_SQL),
     (exploration.fuel_type_counts, exploration.FUEL_TYPE_COUNTS_SQL),
