@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from tabreg.functions.columns import percent_error
 
 MODEL_SEED = 1
+# Memory for one level's split statistics; a larger budget lets deep trees split
+# all nodes of a level in fewer passes over the data.
+TREE_MEMORY_MB = 1024
 
 
 def linear_regression(label: str = "price", features: str = "features", **params) -> LinearRegression:
@@ -35,7 +38,7 @@ def linear_regression(label: str = "price", features: str = "features", **params
 
 def decision_tree(label: str = "price", features: str = "features", **params) -> DecisionTreeRegressor:
     """One regression tree split by variance reduction."""
-    base = dict(maxDepth=5, maxBins=32, impurity="variance", seed=MODEL_SEED, cacheNodeIds=True)
+    base = dict(maxDepth=5, maxBins=32, impurity="variance", seed=MODEL_SEED, cacheNodeIds=True, maxMemoryInMB=TREE_MEMORY_MB)
     base.update(params)
     return DecisionTreeRegressor(labelCol=label, featuresCol=features, **base)
 
@@ -51,6 +54,7 @@ def random_forest(label: str = "price", features: str = "features", **params) ->
         subsamplingRate=1.0,
         seed=MODEL_SEED,
         cacheNodeIds=True,
+        maxMemoryInMB=TREE_MEMORY_MB,
     )
     base.update(params)
     return RandomForestRegressor(labelCol=label, featuresCol=features, **base)
