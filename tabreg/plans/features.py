@@ -130,8 +130,10 @@ FROM (
 """
 )
 
-_LEVELS_SQL = """
-levels AS (
+# Each column's dictionary: levels counted over the rows the sequential indexers
+# keep, ranked by count descending and then by text in code-point order.
+_LEVEL_CTES = (
+    """levels AS (
   SELECT 'fuelType' AS column_name, fuelType AS level_text, count(*) AS n
   FROM filled WHERE fuelType IS NOT NULL GROUP BY 2
   UNION ALL
@@ -143,37 +145,59 @@ levels AS (
   UNION ALL
   SELECT 'mileage', CAST(mileage AS VARCHAR), count(*)
   FROM filled WHERE fuelType IS NOT NULL AND transmission IS NOT NULL GROUP BY 2
-),
-ranked AS (
+)""",
+    """ranked AS (
   SELECT column_name, level_text,
          CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, level_text COLLATE C) - 1 AS INTEGER) AS level_index,
          n
   FROM levels
+)""",
+    "sizes AS (SELECT column_name, count(*) AS m FROM ranked GROUP BY column_name)",
 )
-"""
 
-CATEGORY_INDEXES_SQL = with_filled(
-    "SELECT column_name, level_text, level_index, n FROM ranked"
-).replace("\nSELECT column_name, level_text, level_index, n FROM ranked", ",\n" + _LEVELS_SQL + "SELECT column_name, level_text, level_index, n FROM ranked")
-
-INDEX_PRICE_CORRELATION_SQL = with_filled(
-    "SELECT 1"
-).replace(
-    "\nSELECT 1",
-    ",\n"
-    + _LEVELS_SQL
-    + """,
-indexed AS (
-  SELECT f.price,
-         CAST(a.level_index AS DOUBLE) AS fuelTypeIndex, CAST(b.level_index AS DOUBLE) AS transmissionIndex,
-         CAST(c.level_index AS DOUBLE) AS yearIndex, CAST(d.level_index AS DOUBLE) AS mileageIndex
+# Compact rows: fuel and gearbox indexes, their one-hot lists and the dense vector.
+_COMPACT_CTES = (
+    """coded AS (
+  SELECT f.*, a.level_index AS fi, b.level_index AS ti,
+         (SELECT m FROM sizes WHERE column_name = 'fuelType') AS fm,
+         (SELECT m FROM sizes WHERE column_name = 'transmission') AS tm
   FROM filled f
   JOIN ranked a ON a.column_name = 'fuelType' AND a.level_text = f.fuelType
   JOIN ranked b ON b.column_name = 'transmission' AND b.level_text = f.transmission
-  JOIN ranked c ON c.column_name = 'year' AND c.level_text = CAST(f.year AS VARCHAR)
-  JOIN ranked d ON d.column_name = 'mileage' AND d.level_text = CAST(f.mileage AS VARCHAR)
-  WHERE f.price IS NOT NULL
+)""",
+    """hot AS (
+  SELECT *,
+         list_transform(range(fm - 1), lambda i: CAST(CASE WHEN i = fi THEN 1 ELSE 0 END AS DOUBLE)) AS fuel_vec,
+         list_transform(range(tm - 1), lambda i: CAST(CASE WHEN i = ti THEN 1 ELSE 0 END AS DOUBLE)) AS transmission_vec
+  FROM coded
+)""",
+    """compact AS (
+  SELECT *, [CAST(year AS DOUBLE), CAST(mileage AS DOUBLE)] || fuel_vec || transmission_vec AS features FROM hot
+)""",
 )
+
+# One row per (compact row, slot) with the slot's value.
+_CELL_CTES = (
+    "numbered AS (SELECT row_number() OVER () AS rid, listing_id, features FROM compact)",
+    """cells AS (
+  SELECT rid, listing_id, CAST(s.slot - 1 AS INTEGER) AS slot, features[s.slot] AS v
+  FROM numbered, LATERAL (SELECT unnest(range(1, len(features) + 1)) AS slot) s
+)""",
+)
+
+
+def _over_levels(select_sql: str, *ctes: str) -> str:
+    return with_filled(select_sql, *_LEVEL_CTES, *ctes)
+
+
+def _over_compact(select_sql: str, *ctes: str) -> str:
+    return _over_levels(select_sql, *_COMPACT_CTES, *ctes)
+
+
+CATEGORY_INDEXES_SQL = _over_levels("SELECT column_name, level_text, level_index, n FROM ranked")
+
+INDEX_PRICE_CORRELATION_SQL = _over_levels(
+    """
 SELECT 'fuelTypeIndex' AS feature, count(*) AS n_pairs,
        covar_pop(fuelTypeIndex, price) / nullif(stddev_pop(fuelTypeIndex) * stddev_pop(price), 0) AS r FROM indexed
 UNION ALL SELECT 'transmissionIndex', count(*),
@@ -183,39 +207,24 @@ UNION ALL SELECT 'yearIndex', count(*),
 UNION ALL SELECT 'mileageIndex', count(*),
        covar_pop(mileageIndex, price) / nullif(stddev_pop(mileageIndex) * stddev_pop(price), 0) FROM indexed
 """,
-)
-
-
-def _with_levels(select_sql: str) -> str:
-    """Filled listings, the ranked dictionaries and each compact row's level indexes."""
-    coded = """,
-sizes AS (SELECT column_name, count(*) AS m FROM ranked GROUP BY column_name),
-coded AS (
-  SELECT f.*, a.level_index AS fi, b.level_index AS ti,
-         (SELECT m FROM sizes WHERE column_name = 'fuelType') AS fm,
-         (SELECT m FROM sizes WHERE column_name = 'transmission') AS tm
+    """indexed AS (
+  SELECT f.price,
+         CAST(a.level_index AS DOUBLE) AS fuelTypeIndex, CAST(b.level_index AS DOUBLE) AS transmissionIndex,
+         CAST(c.level_index AS DOUBLE) AS yearIndex, CAST(d.level_index AS DOUBLE) AS mileageIndex
   FROM filled f
   JOIN ranked a ON a.column_name = 'fuelType' AND a.level_text = f.fuelType
   JOIN ranked b ON b.column_name = 'transmission' AND b.level_text = f.transmission
-),
-hot AS (
-  SELECT *,
-         list_transform(range(fm - 1), lambda i: CAST(CASE WHEN i = fi THEN 1 ELSE 0 END AS DOUBLE)) AS fuel_vec,
-         list_transform(range(tm - 1), lambda i: CAST(CASE WHEN i = ti THEN 1 ELSE 0 END AS DOUBLE)) AS transmission_vec
-  FROM coded
-),
-compact AS (
-  SELECT *, [CAST(year AS DOUBLE), CAST(mileage AS DOUBLE)] || fuel_vec || transmission_vec AS features FROM hot
+  JOIN ranked c ON c.column_name = 'year' AND c.level_text = CAST(f.year AS VARCHAR)
+  JOIN ranked d ON d.column_name = 'mileage' AND d.level_text = CAST(f.mileage AS VARCHAR)
+  WHERE f.price IS NOT NULL
+)""",
 )
-"""
-    return with_filled("SELECT 1").replace("\nSELECT 1", ",\n" + _LEVELS_SQL + coded + select_sql)
 
+ONE_HOT_VECTORS_SQL = _over_compact("SELECT listing_id, fuelType, transmission, fuel_vec, transmission_vec FROM hot")
 
-ONE_HOT_VECTORS_SQL = _with_levels("SELECT listing_id, fuelType, transmission, fuel_vec, transmission_vec FROM hot")
+COMPACT_FEATURE_VECTORS_SQL = _over_compact("SELECT listing_id, price, features FROM compact")
 
-COMPACT_FEATURE_VECTORS_SQL = _with_levels("SELECT listing_id, price, features FROM compact")
-
-INDEX_TO_LABEL_ROUNDTRIP_SQL = _with_levels(
+INDEX_TO_LABEL_ROUNDTRIP_SQL = _over_compact(
     """
 SELECT listing_id, CAST(fi AS DOUBLE) AS fuel_index, fuelType AS fuel_label,
        CAST(ti AS DOUBLE) AS transmission_index, transmission AS transmission_label
@@ -223,40 +232,34 @@ FROM coded
 """
 )
 
-_CELLS = """,
-numbered AS (SELECT row_number() OVER () AS rid, listing_id, features FROM compact),
-cells AS (
-  SELECT rid, listing_id, CAST(s.slot - 1 AS INTEGER) AS slot, features[s.slot] AS v
-  FROM numbered, LATERAL (SELECT unnest(range(1, len(features) + 1)) AS slot) s
-)
-"""
-
-STANDARDIZED_FEATURES_SQL = _with_levels("SELECT 1").replace(
-    "\nSELECT 1",
-    _CELLS
-    + """,
-sd AS (SELECT slot, stddev_samp(v) AS s FROM cells GROUP BY slot)
+STANDARDIZED_FEATURES_SQL = _over_compact(
+    """
 SELECT listing_id,
        list(CASE WHEN sd.s IS NULL OR sd.s = 0 THEN 0.0 ELSE v / sd.s END ORDER BY cells.slot) AS features
 FROM cells JOIN sd USING (slot)
 GROUP BY rid, listing_id
 """,
+    *_CELL_CTES,
+    "sd AS (SELECT slot, stddev_samp(v) AS s FROM cells GROUP BY slot)",
 )
 
-VECTOR_SLOT_CATEGORIES_SQL = _with_levels("SELECT 1").replace(
-    "\nSELECT 1",
-    _CELLS
-    + """
+VECTOR_SLOT_CATEGORIES_SQL = _over_compact(
+    """
 SELECT slot, count(DISTINCT v) AS n_distinct, count(DISTINCT v) <= 20 AS is_categorical,
        CASE WHEN count(DISTINCT v) <= 20 THEN list(DISTINCT v ORDER BY v) END AS categories
 FROM cells GROUP BY slot
 """,
+    *_CELL_CTES,
 )
 
-WIDE_FEATURE_VECTORS_SQL = _with_levels("SELECT 1").replace(
-    "\nSELECT 1",
-    """,
-wide AS (
+WIDE_FEATURE_VECTORS_SQL = _over_compact(
+    """
+SELECT listing_id, price, size,
+       list_transform(e, lambda x: CAST(x.i AS INTEGER)) AS slot_indices,
+       list_transform(e, lambda x: x.v) AS slot_values
+FROM entries
+""",
+    """wide AS (
   SELECT c.listing_id, c.price, c.fi, c.ti, c.fm, c.tm, y.level_index AS yi, k.level_index AS ki,
          (SELECT m FROM sizes WHERE column_name = 'year') AS ym,
          (SELECT m FROM sizes WHERE column_name = 'mileage') AS km,
@@ -264,8 +267,8 @@ wide AS (
   FROM coded c
   JOIN ranked y ON y.column_name = 'year' AND y.level_text = CAST(c.year AS VARCHAR)
   JOIN ranked k ON k.column_name = 'mileage' AND k.level_text = CAST(c.mileage AS VARCHAR)
-),
-entries AS (
+)""",
+    """entries AS (
   SELECT listing_id, price, CAST(2 + (fm - 1) + (tm - 1) + (ym - 1) + (km - 1) AS INTEGER) AS size,
          list_filter([
            {'i': 0, 'v': CAST(year AS DOUBLE)},
@@ -276,10 +279,5 @@ entries AS (
            {'i': CASE WHEN ki < km - 1 THEN 2 + (fm - 1) + (tm - 1) + (ym - 1) + ki END, 'v': 1.0::DOUBLE}
          ], lambda e: e.i IS NOT NULL AND e.v <> 0) AS e
   FROM wide
-)
-SELECT listing_id, price, size,
-       list_transform(e, lambda x: CAST(x.i AS INTEGER)) AS slot_indices,
-       list_transform(e, lambda x: x.v) AS slot_values
-FROM entries
-""",
+)""",
 )

@@ -149,12 +149,16 @@ FROM typed t,
 """
 
 
-def with_typed(select_sql: str) -> str:
-    return f"WITH typed AS ({TYPED_LISTINGS_SQL})\n{select_sql}"
+def with_typed(select_sql: str, *ctes: str) -> str:
+    """``select_sql`` over the typed listings (``typed``) and any further named
+    subqueries, each given as ``"name AS (...)"``."""
+    parts = [f"typed AS ({TYPED_LISTINGS_SQL})", *ctes]
+    return "WITH " + ",\n".join(parts) + "\n" + select_sql
 
 
-def with_filled(select_sql: str) -> str:
-    return f"WITH typed AS ({TYPED_LISTINGS_SQL}),\nfilled AS ({FILLED_LISTINGS_SQL})\n{select_sql}"
+def with_filled(select_sql: str, *ctes: str) -> str:
+    """``select_sql`` over the typed and filled listings (``typed``, ``filled``)."""
+    return with_typed(select_sql, f"filled AS ({FILLED_LISTINGS_SQL})", *ctes)
 
 
 LISTING_LOAD_TYPED_SQL = TYPED_LISTINGS_SQL

@@ -246,3 +246,22 @@ def test_assembling_a_null_number_is_an_error(edge):
     enc = features.fit_encoder(edge, ["year"], ["fuelType"])
     with pytest.raises(Exception):
         enc.transform(edge).collect()
+
+
+def test_sort_by_puts_nulls_first(edge):
+    years = [r["year"] for r in order.sort_by(edge, ["year"]).collect()]
+    assert years[0] is None and years[1:] == sorted(years[1:])
+
+
+def test_approx_distinct_is_close(edge):
+    got = {r["column_name"]: r["approx_distinct"] for r in profile.approx_distinct(edge, ["price", "fuelType"]).collect()}
+    assert got == {"price": 5, "fuelType": 3}
+
+
+def test_vector_indexer_marks_low_cardinality_slots(spark):
+    from pyspark.ml.linalg import Vectors
+
+    df = spark.createDataFrame([(Vectors.dense([float(i), float(i % 2)]),) for i in range(40)], ["features"])
+    model, out = features.index_vector(df, "features", "indexed", 20)
+    assert set(model.categoryMaps) == {1}
+    assert out.count() == 40
