@@ -1,6 +1,6 @@
 """Hyperparameter search: grid presets, k-fold cross-validation and hold-out search.
 
-Folds come from a seeded hash of the row key (``foldCol``), so they do not
+Folds come from a seeded hash of the row key (a fold column), so they do not
 depend on partitioning, and copies of a row always fall in the same fold.
 Grid points are fitted in parallel threads on the shared, persisted training set.
 """
@@ -8,12 +8,16 @@ Grid points are fitted in parallel threads on the shared, persisted training set
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder, TrainValidationSplit
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 # The study's grids, as (parameter, values) in the order they are listed; the
 # first parameter varies slowest.
@@ -57,6 +61,17 @@ def rmse_evaluator(label: str = "price") -> RegressionEvaluator:
     return RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="rmse")
 
 
+@dataclass
+class GridSearch:
+    """Result of a k-fold grid search: the mean validation RMSE of every grid point
+    (in grid order), the winning point's index and the winner refitted on all rows."""
+
+    avgMetrics: list[float]
+    bestIndex: int
+    bestModel: object
+    paramMaps: list
+
+
 def cross_validate(
     train: DataFrame,
     estimator,
@@ -65,19 +80,35 @@ def cross_validate(
     folds: int = 5,
     label: str = "price",
     parallelism: int | None = None,
-) -> CrossValidatorModel:
+) -> GridSearch:
     """Fit every grid point on k - 1 folds, score the k-th, average; the winner
-    (lowest mean RMSE, first on ties) is refitted on all training rows."""
+    (lowest mean RMSE, first on ties) is refitted on all training rows.
+
+    All (fold, point) fits are submitted to one pool of threads, so a small grid
+    still keeps every core busy: Spark's ``CrossValidator`` only runs the points of
+    one fold at a time. The training rows should be persisted by the caller;
+    each fold is a filter over them.
+    """
     parallelism = parallelism or _threads(train)
-    cv = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=param_grid(estimator, spec),
-        evaluator=rmse_evaluator(label),
-        numFolds=folds,
-        foldCol=fold_col,
-        parallelism=parallelism,
-    )
-    return cv.fit(train)
+    maps = param_grid(estimator, spec)
+    evaluator = rmse_evaluator(label)
+    sides = [
+        (train.where(F.col(fold_col) != F.lit(k)), train.where(F.col(fold_col) == F.lit(k))) for k in range(folds)
+    ]
+
+    def fit_and_score(task: tuple[int, int]) -> float:
+        k, i = task
+        fit_rows, held_out = sides[k]
+        model = estimator.fit(fit_rows, maps[i])
+        return evaluator.evaluate(model.transform(held_out))
+
+    tasks = [(k, i) for k in range(folds) for i in range(len(maps))]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scores = list(pool.map(inheritable_thread_target(train.sparkSession)(fit_and_score), tasks))
+    metrics = np.asarray(scores).reshape(folds, len(maps)).mean(axis=0)
+    best = int(np.argmin(metrics))
+    best_model = estimator.fit(train, maps[best])
+    return GridSearch([float(m) for m in metrics], best, best_model, maps)
 
 
 def holdout_search(

@@ -227,6 +227,30 @@ UNION ALL SELECT 'price', count(price), CAST(quantile_cont(price, 0.5) AS DOUBLE
 """
 )
 
+def _missing_union(source: str) -> str:
+    rules = {
+        "model": "model IS NULL OR model = ''",
+        "year": "year IS NULL",
+        "price": "price IS NULL",
+        "transmission": "transmission IS NULL OR transmission = ''",
+        "mileage": "mileage IS NULL",
+        "fuelType": "fuelType IS NULL OR fuelType = ''",
+        "engineSize": "engineSize IS NULL OR isnan(engineSize)",
+    }
+    return "\nUNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count_if({rule}) AS missing FROM {source}" for c, rule in rules.items()
+    )
+
+
+GAP_FILL_REPORT_SQL = with_filled(
+    """
+SELECT b.column_name, b.missing AS missing_before, a.missing AS missing_after
+FROM before_fill b JOIN after_fill a USING (column_name)
+""",
+    f"before_fill AS ({_missing_union('typed')})",
+    f"after_fill AS ({_missing_union('filled')})",
+)
+
 MISSING_COUNTS_SQL = with_typed(
     """
 SELECT 'model' AS column_name, count_if(model IS NULL OR model = '') AS missing FROM typed

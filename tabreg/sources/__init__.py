@@ -10,6 +10,7 @@ from tabreg.sources.tables import (
     read_listing_csv,
     read_listing_csv_lines,
     read_table,
+    scan_csv,
     scan_table,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "read_listing_csv",
     "read_listing_csv_lines",
     "read_table",
+    "scan_csv",
     "scan_table",
 ]

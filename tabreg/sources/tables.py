@@ -77,8 +77,8 @@ def scan_table(spark: SparkSession, name_or_path: str) -> DataFrame:
     return spark.table(name_or_path)
 
 
-def read_listing_csv(spark: SparkSession, path: str, schema: T.StructType = LISTING_CSV_SCHEMA) -> DataFrame:
-    """Read listing CSV files that start with a header line, with a declared schema.
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files that start with a header line, with a declared schema.
 
     Fields are matched by position; a field that does not parse as its type becomes
     NULL while the rest of the line is kept (PERMISSIVE mode). Quoted fields may hold
@@ -98,6 +98,11 @@ def read_listing_csv(spark: SparkSession, path: str, schema: T.StructType = LIST
     )
 
 
+def read_listing_csv(spark: SparkSession, path: str, schema: T.StructType = LISTING_CSV_SCHEMA) -> DataFrame:
+    """Uploaded listing files with the declared seven-field schema."""
+    return scan_csv(spark, path, schema)
+
+
 def _file_order(df: DataFrame) -> DataFrame:
     # Position of every record inside its file. Files are read in order within a
     # split, and splits of one file are ordered by their start offset.

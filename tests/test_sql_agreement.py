@@ -9,6 +9,7 @@ from tests.helpers import assert_same_rows
 CASES = [
     (listings.listing_load_typed, listings.LISTING_LOAD_TYPED_SQL),
     (listings.listing_gap_fill, listings.LISTING_GAP_FILL_SQL),
+    (listings.gap_fill_report, listings.GAP_FILL_REPORT_SQL),
     (listings.flag_missing_cells, listings.FLAG_MISSING_CELLS_SQL),
     (listings.column_means, listings.COLUMN_MEANS_SQL),
     (listings.drop_incomplete_rows, listings.DROP_INCOMPLETE_ROWS_SQL),
