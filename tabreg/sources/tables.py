@@ -103,45 +103,71 @@ def read_listing_csv(spark: SparkSession, path: str, schema: T.StructType = LIST
     return scan_csv(spark, path, schema)
 
 
-def _file_order(df: DataFrame) -> DataFrame:
-    # Position of every record inside its file. Files are read in order within a
-    # split, and splits of one file are ordered by their start offset.
-    return df.withColumn("_path", F.col("_metadata.file_path")).withColumn(
-        "_ord",
-        F.row_number().over(
-            Window.partitionBy("_path").orderBy(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-        ),
-    )
+# A line the CSV reader skips: nothing but white space or control characters.
+NON_BLANK = "[^\\x00-\\x20]"
+
+
+def number_in_files(df: DataFrame, path: str, start: str, keep=None) -> DataFrame:
+    """Number rows within their file, in read order, without a window per file.
+
+    ``path`` and ``start`` name the file and the start offset of the split the row
+    was read from. Rows of one split are numbered by a window over that split
+    alone (a split is at most one input partition), and each split is offset by
+    the rows of the file's earlier splits, taken from a small per-split table.
+    A file holding a third of the data is therefore still numbered by many tasks.
+
+    Adds ``_pos``, the 1-based position in the file; with a boolean column
+    expression ``keep``, also ``_kept``, the 1-based ordinal among rows where
+    ``keep`` holds (counted up to and including the row).
+    """
+    tagged = df.withColumn("_rid", F.monotonically_increasing_id())
+    in_split = Window.partitionBy(path, start).orderBy("_rid")
+    tagged = tagged.withColumn("_in_split", F.row_number().over(in_split))
+    counts = [F.count(F.lit(1)).alias("_n")]
+    if keep is not None:
+        tagged = tagged.withColumn("_keep", keep.cast("long"))
+        tagged = tagged.withColumn(
+            "_kept_in_split", F.sum("_keep").over(in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        )
+        counts.append(F.sum("_keep").alias("_k"))
+    splits = tagged.groupBy(path, start).agg(*counts)
+    earlier = Window.partitionBy(path).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_n_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    if keep is not None:
+        splits = splits.withColumn("_k_before", F.coalesce(F.sum("_k").over(earlier), F.lit(0)))
+    out = tagged.join(splits, [path, start])
+    out = out.withColumn("_pos", (F.col("_n_before") + F.col("_in_split")).cast("bigint"))
+    if keep is not None:
+        out = out.withColumn("_kept", (F.col("_k_before") + F.col("_kept_in_split")).cast("bigint"))
+    return out.drop("_rid", "_in_split", "_keep", "_kept_in_split", "_n", "_k", "_n_before", "_k_before")
 
 
 def read_listing_csv_lines(spark: SparkSession, path: str, schema: T.StructType = LISTING_CSV_SCHEMA) -> DataFrame:
     """``read_listing_csv`` plus ``source_path`` and the 1-based ``line_no`` of every row.
 
     The CSV reader does not report line numbers, so the same files are also read as
-    plain lines: the k-th record the CSV reader returns for a file is the k-th line
-    after the header that is not blank (blank meaning nothing but white space or
-    control characters, the lines the CSV reader skips). Both sides are numbered
-    per file by a window partitioned by file, so no task holds more than one file.
+    plain lines. The CSV reader skips blank lines and takes the first non-blank
+    line of a file as its header, so the k-th record of a file is the (k + 1)-th
+    non-blank line. Both sides are numbered within their files split by split and
+    then joined on (file, ordinal), a key with no hot values.
     """
-    records = _file_order(read_listing_csv(spark, path, schema))
-    lines = spark.read.text(path)
-    lines = lines.withColumn("_path", F.col("_metadata.file_path")).withColumn(
-        "line_no",
-        F.row_number().over(
-            Window.partitionBy("_path").orderBy(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-        ).cast("bigint"),
+    records = read_listing_csv(spark, path, schema)
+    records = records.withColumn("_path", F.col("_metadata.file_path")).withColumn(
+        "_start", F.col("_metadata.file_block_start")
+    )
+    records = number_in_files(records, "_path", "_start").withColumnRenamed("_pos", "_ord")
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start")
+    )
+    lines = number_in_files(lines, "_path", "_start", keep=F.col("value").rlike(NON_BLANK))
+    data_lines = lines.where(F.col("value").rlike(NON_BLANK) & (F.col("_kept") > 1)).select(
+        "_path", (F.col("_kept") - 1).alias("_ord"), F.col("_pos").alias("line_no")
     )
-    data_lines = lines.where((F.col("line_no") > 1) & F.col("value").rlike("[^\\x00-\\x20]"))
-    data_lines = data_lines.withColumn(
-        "_ord", F.row_number().over(Window.partitionBy("_path").orderBy("line_no"))
-    ).select("_path", "_ord", "line_no")
     joined = records.join(data_lines, ["_path", "_ord"], "left")
     # Partition columns discovered from folder names (such as file_name=...) come
     # after the declared fields.
-    extra = [c for c in records.columns if c not in ("_path", "_ord") and c not in schema.fieldNames()]
-    return joined.select(
-        F.col("_path").alias("source_path"), "line_no", *schema.fieldNames(), *extra
-    )
+    extra = [c for c in records.columns if c not in ("_path", "_start", "_ord") and c not in schema.fieldNames()]
+    return joined.select(F.col("_path").alias("source_path"), "line_no", *schema.fieldNames(), *extra)
 
 
 def parse_listing_csv_text(df: DataFrame, value: str = "value", schema: T.StructType = LISTING_CSV_SCHEMA) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tabreg.functions.columns import is_missing, truncate_to_int
 from tabreg.operators.clean import fill_mean
 from tabreg.plans.listings import STUDY_COLUMNS, type_listings
-from tabreg.sources.tables import CAR_LISTINGS_SCHEMA, TEXT_LINE_SCHEMA, VALUATIONS_SCHEMA, parse_listing_csv_text
+from tabreg.sources.tables import (
+    CAR_LISTINGS_SCHEMA,
+    NON_BLANK,
+    TEXT_LINE_SCHEMA,
+    VALUATIONS_SCHEMA,
+    number_in_files,
+    parse_listing_csv_text,
+)
 from tabreg.streaming.sources import parquet_stream, text_stream
 
 
@@ -188,20 +195,17 @@ def csv_line_batches(
 ) -> StreamingQuery:
     """Turn each micro-batch of text lines (whole files) into typed rows.
 
-    Lines are numbered within their file by a window partitioned by file; the
-    header and blank lines are dropped and ``parse`` turns the remaining lines into
-    typed columns. Each batch is written to ``table/batch_id=<n>`` (overwritten on
-    replay); the file source's log guarantees each file is in exactly one batch.
+    Lines are numbered within their file split by split; the header (the first
+    non-blank line) and blank lines are dropped and ``parse`` turns the remaining
+    lines into typed columns. Each batch is written to ``table/batch_id=<n>``
+    (overwritten on replay); the file source's log guarantees each file is in
+    exactly one batch.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        numbered = batch.withColumn(
-            "line_no",
-            F.row_number()
-            .over(Window.partitionBy("file_path").orderBy(F.col("file_block_start"), F.monotonically_increasing_id()))
-            .cast("bigint"),
-        )
-        data = numbered.where((F.col("line_no") > 1) & F.col("value").rlike("[^\\x00-\\x20]"))
+        numbered = number_in_files(batch, "file_path", "file_block_start", keep=F.col("value").rlike(NON_BLANK))
+        data = numbered.where(F.col("value").rlike(NON_BLANK) & (F.col("_kept") > 1))
+        data = data.withColumn("line_no", F.col("_pos")).drop("_pos", "_kept")
         parse(data).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process).trigger(availableNow=True).start()
