@@ -128,7 +128,7 @@ def fit_sparse_pca(
     k: int,
     indices: str = "slot_indices",
     values: str = "slot_values",
-    oversample: int = 8,
+    oversample: int = 15,
     tol: float = 1e-10,
     max_iter: int = 500,
     seed: int = 7,
