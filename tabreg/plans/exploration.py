@@ -38,6 +38,19 @@ def mean_price_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.grouped_range(filled_listings(spark, data_dir), "price", ["model"])
 
 
+def model_share_of_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share of all filled rows per exact model text: the skew every
+    grouped job must survive.
+
+    The total comes from one global count, so the share needs no window over
+    the groups (whose number grows with the free-text descriptions).
+    """
+    filled = filled_listings(spark, data_dir)
+    total = filled.count()
+    counts = explore.value_counts(filled, "model")
+    return counts.select("model", "n", (F.col("n") / F.lit(float(total) if total else None)).alias("share"))
+
+
 def year_histogram(spark: SparkSession, data_dir: str, width: int = 1) -> DataFrame:
     """Rows per registration-year bin after filling."""
     return explore.histogram(filled_listings(spark, data_dir), "year", width, "int")
@@ -196,6 +209,10 @@ FROM filled GROUP BY model
 """
 )
 
+MODEL_SHARE_OF_ROWS_SQL = with_filled(
+    "SELECT model, count(*) AS n, count(*) / (SELECT count(*) FROM filled) AS share FROM filled GROUP BY model"
+)
+
 YEAR_HISTOGRAM_SQL = with_filled(
     "SELECT CAST(floor(year / 1) * 1 AS INTEGER) AS bin_start, count(*) AS n FROM filled GROUP BY 1"
 )

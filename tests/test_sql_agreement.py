@@ -23,6 +23,7 @@ CASES = [
     (exploration.mean_price_by_year_fuel_type, exploration.MEAN_PRICE_BY_YEAR_FUEL_TYPE_SQL),
     (exploration.mean_price_by_year_engine_size, exploration.MEAN_PRICE_BY_YEAR_ENGINE_SIZE_SQL),
     (exploration.mean_price_by_model, exploration.MEAN_PRICE_BY_MODEL_SQL),
+    (exploration.model_share_of_rows, exploration.MODEL_SHARE_OF_ROWS_SQL),
     (exploration.year_histogram, exploration.YEAR_HISTOGRAM_SQL),
     (exploration.year_skewness, exploration.YEAR_SKEWNESS_SQL),
     (exploration.price_by_year_bins, exploration.PRICE_BY_YEAR_BINS_SQL),
