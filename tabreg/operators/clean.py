@@ -17,6 +17,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def select_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Narrow to the named columns; the scan then reads only those."""
     return df.select(*cols)
 
 

@@ -24,6 +24,7 @@ def compact_encoder(filled: DataFrame) -> features.FeatureEncoder:
 
 
 def wide_encoder(filled: DataFrame) -> features.FeatureEncoder:
+    """Dictionaries of fuel type, gearbox, year and mileage, fitted on all filled rows."""
     return features.fit_encoder(filled, COMPACT_NUMERIC, WIDE_CATEGORICAL)
 
 

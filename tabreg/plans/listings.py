@@ -38,6 +38,7 @@ def type_listings(raw: DataFrame) -> DataFrame:
 
 
 def typed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed listing table of ``data_dir`` with the study's types."""
     return type_listings(read_table(spark, data_dir, "car_listings"))
 
 
@@ -47,6 +48,7 @@ def fill_listings(typed: DataFrame) -> DataFrame:
 
 
 def filled_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed listings with year and mileage gaps filled."""
     return fill_listings(typed_listings(spark, data_dir))
 
 

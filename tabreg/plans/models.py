@@ -64,6 +64,7 @@ def fit_wide_pca(spark: SparkSession, data_dir: str, k: int = PCA_COMPONENTS):
 
 
 def pca_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wide row projected onto the first two components."""
     rows, model = fit_wide_pca(spark, data_dir)
     return pca.project(rows, model, ["listing_id", "price"], ["pc1", "pc2"])
 

@@ -106,18 +106,22 @@ def study(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
 
 
 def linear_price_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear job: tune the 18-point elastic-net grid, refit, score the test rows."""
     return study(spark, data_dir, "linear")
 
 
 def pca_linear_price_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The PCA variant: the same grid on two principal components, refit, score."""
     return study(spark, data_dir, "pca_linear")
 
 
 def forest_price_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The random forest job: tune the 9-point grid, refit, score the test rows."""
     return study(spark, data_dir, "forest")
 
 
 def tree_price_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decision tree job: tune the 4-point grid, refit, score the test rows."""
     return study(spark, data_dir, "tree")
 
 

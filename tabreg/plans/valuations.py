@@ -11,6 +11,7 @@ GROUP = ["model_version"]
 
 
 def valuations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issued valuations of ``data_dir``."""
     return read_table(spark, data_dir, "valuations")
 
 

@@ -80,6 +80,7 @@ def missing_count_aggregate(typed: DataFrame) -> DataFrame:
 
 
 def missing_counts_long(wide: DataFrame) -> DataFrame:
+    """The running missing counts as one row per study column."""
     return wide.select(
         F.inline(
             F.array(
@@ -93,6 +94,7 @@ def missing_counts_long(wide: DataFrame) -> DataFrame:
 
 
 def fuel_count_aggregate(typed: DataFrame) -> DataFrame:
+    """Running rows per exact fuelType value, NULL included."""
     return typed.groupBy("fuelType").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -129,6 +131,7 @@ def valuation_metric_aggregate(valuations: DataFrame) -> DataFrame:
 
 
 def valuation_metrics_from_sums(sums: DataFrame) -> DataFrame:
+    """n, MSE, RMSE, MAE and R^2 per model version from the running sums."""
     sst = F.col("var_price") * F.col("n")
     return sums.select(
         "model_version",
@@ -225,22 +228,27 @@ def ingest_listings(spark: SparkSession, source: str, table: str, checkpoint: st
 
 
 def running_missing_counts(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+    """Keep missing-value counts per study column over listing files arriving under ``source``."""
     return publish_complete(missing_count_aggregate(_typed_listing_stream(spark, source, max_files)), table, checkpoint)
 
 
 def running_fuel_counts(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+    """Keep listing counts per fuel type over arriving listing files."""
     return publish_complete(fuel_count_aggregate(_typed_listing_stream(spark, source, max_files)), table, checkpoint)
 
 
 def running_daily_stats(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+    """Keep per-publication-day counts and mean price, late listings included."""
     return publish_complete(daily_listing_aggregate(_typed_listing_stream(spark, source, max_files)), table, checkpoint)
 
 
 def running_gap_fill(spark: SparkSession, source: str, table: str, state: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+    """Fill year and mileage gaps of arriving listings with running means."""
     return gap_fill_batches(_typed_listing_stream(spark, source, max_files), table, state, checkpoint)
 
 
 def running_valuation_metrics(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+    """Keep regression metrics per model version over arriving valuation files."""
     stream = parquet_stream(spark, source, VALUATIONS_SCHEMA, max_files)
     return publish_complete(valuation_metric_aggregate(stream), table, checkpoint)
 
