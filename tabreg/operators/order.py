@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabreg.session import work_dir
+
 
 def sort_with_position(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
     """Sort globally and number the rows 1..n without gaps, fully distributed.
@@ -15,14 +17,15 @@ def sort_with_position(df: DataFrame, order: Sequence[Column], position: str = "
     that holds a third of the table is still spread over many range partitions
     instead of landing in one task. Copies of a row hash alike and stay adjacent.
 
-    The rows are range-partitioned into a fixed number of partitions and sorted
-    within them, so partition ``p`` holds only rows ordered before those of
-    ``p + 1``. A row's position is the number of rows in earlier partitions plus
-    its offset inside its own partition. The per-partition counts come from a
-    second, narrow shuffle of the sort keys alone; with a fixed partition count
-    both shuffles use the same range bounds (sampled from the keys with fixed
-    seeds), so the counts describe exactly the partitions being numbered. No step
-    gathers the table in one task, unlike a window without ``PARTITION BY``.
+    The rows are range-partitioned and sorted within partitions, so partition
+    ``p`` holds only rows ordered before those of ``p + 1``. A row's position is
+    the number of rows in earlier partitions plus its offset inside its own
+    partition. Range bounds come from a sample that may differ between two
+    evaluations, so the sorted, tagged rows are checkpointed once to the shared
+    checkpoint folder and both the per-partition counts and the numbering read
+    that single copy; this also cuts the lineage, so a lost executor cannot make
+    a recomputed partition disagree with the counts. No step gathers the table
+    in one task, unlike a window without ``PARTITION BY``.
     """
     spark = df.sparkSession
     parts = max(
@@ -37,7 +40,9 @@ def sort_with_position(df: DataFrame, order: Sequence[Column], position: str = "
     # monotonically_increasing_id puts the partition index in the upper 31 bits and
     # the row's index within its partition in the lower 33 bits.
     tagged = tagged.withColumn("_local", F.col("_rid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    counts = ranged.select(F.spark_partition_id().alias("_pid")).groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    work_dir(spark)
+    tagged = tagged.checkpoint(eager=True)
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid",
         F.coalesce(

@@ -265,3 +265,14 @@ def test_vector_indexer_marks_low_cardinality_slots(spark):
     model, out = features.index_vector(df, "features", "indexed", 20)
     assert set(model.categoryMaps) == {1}
     assert out.count() == 40
+
+
+def test_sort_spreads_a_hot_value_over_partitions(spark):
+    rows = [(i, 5 if i % 3 == 0 else i % 50) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, v int")
+    out = order.sort_with_position(df, [F.col("v").asc_nulls_first()])
+    sizes = [r["n"] for r in out.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert sum(sizes) == 3000
+    assert max(sizes) < 1000
+    positions = sorted(r["position"] for r in out.collect())
+    assert positions == list(range(1, 3001))
