@@ -34,18 +34,23 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tabre
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staged files and stream state.
 
-    This is the cluster's ``spark.checkpoint.dir``. Only when the session has none
-    (a bare local run) is a fresh folder created and registered as the checkpoint
-    folder, so ``DataFrame.checkpoint()`` works everywhere.
+    This is the cluster's ``spark.checkpoint.dir``, or the checkpoint folder the
+    application already set. Only when there is neither (a bare local run) is a
+    fresh folder created and registered as the checkpoint folder, so
+    ``DataFrame.checkpoint()`` works everywhere.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="tabreg-work-")
-        sc.setCheckpointDir(configured)
-    elif sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if configured:
+        if current is None:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if current:
+        return current.rstrip("/")
+    fresh = tempfile.mkdtemp(prefix="tabreg-work-")
+    sc.setCheckpointDir(fresh)
+    return fresh
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
