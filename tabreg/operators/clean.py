@@ -116,11 +116,11 @@ def constant_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 
 def drop_constant(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
-    """Drop the columns that hold a single value (checked with one min/max pass)."""
+    """Drop the columns that hold a single value (checked with one min/max pass).
+    All NaN values count as one value, as in ``constant_columns``."""
     cols = list(cols) if cols is not None else df.columns
     row = df.agg(
-        *[F.min(F.col(c)).alias(f"lo_{i}") for i, c in enumerate(cols)],
-        *[F.max(F.col(c)).alias(f"hi_{i}") for i, c in enumerate(cols)],
+        *[F.min(F.col(c)).eqNullSafe(F.max(F.col(c))).alias(f"one_{i}") for i, c in enumerate(cols)],
     ).collect()[0]
-    constant = [c for i, c in enumerate(cols) if row[f"lo_{i}"] == row[f"hi_{i}"] or row[f"lo_{i}"] is None]
+    constant = [c for i, c in enumerate(cols) if row[f"one_{i}"]]
     return df.drop(*constant)

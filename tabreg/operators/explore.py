@@ -147,7 +147,3 @@ def label_correlation(df: DataFrame, cols: Iterable[str], label: str, name: str
             )
         )
     )
-
-
-def is_floating(df: DataFrame, column: str) -> bool:
-    return isinstance(df.schema[column].dataType, (T.FloatType, T.DoubleType))

@@ -30,11 +30,13 @@ from pyspark.ml.feature import (
     VectorAssembler,
     VectorIndexer,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabreg.session import work_dir
+
 
 def index_col(c: str) -> str:
     return f"{c}Index"
@@ -69,7 +71,7 @@ class FeatureEncoder:
     facts the jobs need (dictionaries, block sizes, slot names)."""
 
     indexers: PipelineModel
-    encoder: OneHotEncoderModel
+    encoder: OneHotEncoderModel | None
     assembler: VectorAssembler
     numeric: list[str]
     categorical: list[str]
@@ -88,13 +90,6 @@ class FeatureEncoder:
     def size(self) -> int:
         return len(self.numeric) + sum(self.block_sizes.values())
 
-    def block_offsets(self) -> dict[str, int]:
-        offsets, at = {}, len(self.numeric)
-        for c in self.categorical:
-            offsets[c] = at
-            at += self.block_sizes[c]
-        return offsets
-
     def slot_names(self) -> list[str]:
         """A readable name per slot: the numeric column, or ``column=level``."""
         names = list(self.numeric)
@@ -110,7 +105,53 @@ class FeatureEncoder:
         """Indexes, one-hot blocks and the assembled ``features`` vector."""
         levels = {c: len(v) for c, v in self.labels.items()}
         indexed = _nominal(self.index_only(df), self.categorical, levels)
-        return self.assembler.transform(self.encoder.transform(indexed))
+        if self.encoder is not None:
+            indexed = self.encoder.transform(indexed)
+        return self.assembler.transform(indexed)
+
+    def sparse_slots(self, indexed: DataFrame) -> DataFrame:
+        """The assembled vector as ``size``, ``slot_indices`` and ``slot_values``."""
+        return SlotLayout(self.numeric, {c: len(v) for c, v in self.labels.items()}).sparse_slots(indexed)
+
+
+def fit_encoder(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], features: str = "features") -> FeatureEncoder:
+    """Fit the encoder. Each indexer is one counting pass over its input; the
+    one-hot encoder reads only the level counts, not the data."""
+    numeric, categorical = list(numeric), list(categorical)
+    # The indexers make one counting pass each; keep just their input columns
+    # (spilling to disk if needed) so the passes do not re-read the source.
+    needed = list(dict.fromkeys([*numeric, *categorical]))
+    cached = df.select(*needed).persist()
+    indexers = index_pipeline(categorical).fit(cached)
+    cached.unpersist()
+    levels = {c: len(stage.labelsArray[0]) for c, stage in zip(categorical, indexers.stages)}
+    # A column with one level has no slots, and Spark's encoder takes no such column.
+    coded = [c for c in categorical if levels[c] > 1]
+    encoder = None
+    if coded:
+        sample = _nominal(indexers.transform(df), categorical, levels)
+        encoder = OneHotEncoder(inputCols=[index_col(c) for c in coded], outputCols=[vec_col(c) for c in coded], dropLast=True).fit(sample)
+    assembler = VectorAssembler(
+        inputCols=[*numeric, *[vec_col(c) for c in coded]], outputCol=features, handleInvalid="error"
+    )
+    return FeatureEncoder(indexers, encoder, assembler, numeric, categorical, features)
+
+
+@dataclass
+class SlotLayout:
+    """Positions of numeric columns and one-hot blocks in a wide sparse vector."""
+
+    numeric: list[str]
+    levels: dict[str, int]
+
+    @property
+    def block_sizes(self) -> dict[str, int]:
+        """Slots per one-hot block: levels - 1."""
+        return {c: max(n - 1, 0) for c, n in self.levels.items()}
+
+    @property
+    def size(self) -> int:
+        return len(self.numeric) + sum(self.block_sizes.values())
 
     def sparse_slots(self, indexed: DataFrame) -> DataFrame:
         """The assembled vector as ``size``, ``slot_indices`` and ``slot_values``.
@@ -118,12 +159,13 @@ class FeatureEncoder:
         Computed from the index columns with built-in array expressions, so a wide
         layout never becomes a dense array. Zero values are omitted; slots ascend.
         """
-        offsets = self.block_offsets()
-        sizes = self.block_sizes
+        sizes, offsets, at = self.block_sizes, {}, len(self.numeric)
+        for c in self.levels:
+            offsets[c], at = at, at + sizes[c]
         entries = [
             F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("v")) for i, c in enumerate(self.numeric)
         ]
-        for c in self.categorical:
+        for c in self.levels:
             idx = F.col(index_col(c)).cast("int")
             # The last level has no slot (dropLast), so it contributes no entry.
             entries.append(
@@ -141,47 +183,22 @@ class FeatureEncoder:
         )
 
 
-def fit_encoder(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], features: str = "features") -> FeatureEncoder:
-    """Fit the encoder. Each indexer is one counting pass over its input; the
-    one-hot encoder reads only the level counts, not the data."""
-    numeric, categorical = list(numeric), list(categorical)
-    # The indexers make one counting pass each; keep just their input columns
-    # (spilling to disk if needed) so the passes do not re-read the source.
-    needed = list(dict.fromkeys([*numeric, *categorical]))
-    cached = df.select(*needed).persist()
-    indexers = index_pipeline(categorical).fit(cached)
-    cached.unpersist()
-    levels = {c: len(stage.labelsArray[0]) for c, stage in zip(categorical, indexers.stages)}
-    sample = _nominal(indexers.transform(df), categorical, levels)
-    encoder = OneHotEncoder(
-        inputCols=[index_col(c) for c in categorical],
-        outputCols=[vec_col(c) for c in categorical],
-        dropLast=True,
-    ).fit(sample)
-    assembler = VectorAssembler(
-        inputCols=[*numeric, *[vec_col(c) for c in categorical]], outputCol=features, handleInvalid="error"
-    )
-    return FeatureEncoder(indexers, encoder, assembler, numeric, categorical, features)
+def rank_levels(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    """The dictionary of each column: levels numbered from 0 by falling count, ties by text."""
+    order = Window.partitionBy("column_name").orderBy(F.desc("n"), "level_text")
+    return level_counts(df, categorical).withColumn("level_index", (F.row_number().over(order) - 1).cast("int"))
 
 
-def level_indexes(encoder: FeatureEncoder, counts: DataFrame) -> DataFrame:
-    """Attach each level's index to a (column_name, level_text, ...) table.
-
-    The fitted indexers themselves map the level text to its index, so the
-    dictionaries never travel through Python; every level present in the
-    counts was seen by its indexer, so no row is dropped.
-    """
-    parts = []
-    for c, stage in zip(encoder.categorical, encoder.indexers.stages):
-        rows = counts.where(F.col("column_name") == F.lit(c)).withColumnRenamed("level_text", c)
-        mapped = stage.transform(rows)
-        parts.append(
-            mapped.withColumnRenamed(c, "level_text").withColumn("level_index", F.col(index_col(c)).cast("int")).drop(index_col(c))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def index_by_rank(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> tuple[DataFrame, SlotLayout]:
+    """Add the frequency index of each column by joining its dictionary, which so never
+    reaches the driver however many levels it has. Rows with a NULL are dropped."""
+    work_dir(df.sparkSession)
+    ranks = rank_levels(df, categorical).checkpoint()
+    sizes = {r["column_name"]: r["count"] for r in ranks.groupBy("column_name").count().collect()}
+    for c in categorical:
+        own = ranks.where(F.col("column_name") == c).select(F.col("level_text").cast(df.schema[c].dataType).alias(c), F.col("level_index").cast("double").alias(index_col(c)))
+        df = df.join(own, c)
+    return df, SlotLayout(list(numeric), {c: sizes.get(c, 0) for c in categorical})
 
 
 def level_counts(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
@@ -205,8 +222,10 @@ def level_counts(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
 
 
 def one_hot_arrays(encoded: DataFrame, categorical: Sequence[str], names: dict[str, str]) -> DataFrame:
-    """The one-hot blocks as ``array<double>`` columns named by ``names``."""
-    return encoded.withColumns({names[c]: vector_to_array(F.col(vec_col(c))) for c in categorical})
+    """The one-hot blocks as ``array<double>`` columns named by ``names``; a column with
+    one level has an empty block."""
+    empty = F.array().cast("array<double>")
+    return encoded.withColumns({names[c]: vector_to_array(F.col(vec_col(c))) if vec_col(c) in encoded.columns else empty for c in categorical})
 
 
 def dense_features(encoded: DataFrame, features: str = "features", name: str = "features") -> DataFrame:
@@ -256,7 +275,3 @@ def index_vector(df: DataFrame, features: str, output: str, max_categories: int
     fitted model and the transformed rows."""
     model = VectorIndexer(inputCol=features, outputCol=output, maxCategories=max_categories).fit(df)
     return model, model.transform(df)
-
-
-def to_vector(df: DataFrame, array_col: str, output: str) -> DataFrame:
-    return df.withColumn(output, array_to_vector(F.col(array_col)))

@@ -26,11 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest driver-side block (d x b doubles) a PCA fit may hold; wider inputs should
-# be bucketed before encoding.
-MAX_BLOCK_BYTES = 1 << 30
-
-
 @dataclass
 class SparsePCA:
     """Fitted components: eigenvalues (descending), unit eigenvectors (d x k, each
@@ -134,10 +129,11 @@ def fit_sparse_pca(
     seed: int = 7,
 ) -> SparsePCA:
     """Leading ``k`` eigenpairs of the sample covariance (divisor n - 1) of sparse
-    vectors of length ``size``, stored as index and value arrays."""
+    vectors of length ``size``, stored as index and value arrays.
+
+    The driver and every task hold ``size`` times ``k + oversample`` numbers. Raises an
+    error if the components have not settled after ``max_iter`` passes."""
     b = min(size, k + oversample)
-    if size * b * 8 > MAX_BLOCK_BYTES:
-        raise ValueError(f"feature width {size} is too large for PCA; bucket the widest one-hot block first")
     weighted = collapse_duplicates(df, indices, values).persist()
     moments = _slot_moments(weighted, indices, values).collect()
     n = float(weighted.agg(F.sum("w")).collect()[0][0] or 0.0)
@@ -172,6 +168,9 @@ def fit_sparse_pca(
             break
         previous = top
         basis, _ = np.linalg.qr(z @ s)
+    else:
+        weighted.unpersist()
+        raise RuntimeError(f"the components did not converge within {max_iter} passes; raise max_iter or oversample")
     weighted.unpersist()
     comps = vectors[:, :k].copy()
     for j in range(comps.shape[1]):

@@ -43,7 +43,7 @@ def missing_counts(df: DataFrame, cols: Iterable[str] | None = None) -> DataFram
     )
 
 
-def approx_distinct(df: DataFrame, cols: Iterable[str] | None = None, rsd: float = 0.05) -> DataFrame:
+def approx_distinct(df: DataFrame, cols: Iterable[str] | None = None, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct non-NULL values per column (HyperLogLog++, relative
     standard deviation ``rsd``), all columns in one pass."""
     cols = list(cols) if cols is not None else df.columns
@@ -54,7 +54,7 @@ def approx_distinct(df: DataFrame, cols: Iterable[str] | None = None, rsd: float
     )
 
 
-def profile_columns(df: DataFrame, cols: Iterable[str] | None = None, accuracy: int = 10000, rsd: float = 0.05) -> DataFrame:
+def profile_columns(df: DataFrame, cols: Iterable[str] | None = None, accuracy: int = 10000, rsd: float = 0.02) -> DataFrame:
     """A typed summary per column in one pass.
 
     Counts and missing values for every column. For numeric columns, over the

@@ -47,7 +47,7 @@ PARAM_TYPES = {
 def _threads(df: DataFrame) -> int:
     # One fitting thread per core: each fit is a chain of small jobs, so running
     # as many grid points at once as there are cores keeps every core busy.
-    return max(1, min(16, df.sparkSession.sparkContext.defaultParallelism))
+    return max(1, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def param_grid(estimator, spec: Sequence[tuple[str, list]]):

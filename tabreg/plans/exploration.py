@@ -11,7 +11,7 @@ from tabreg.plans.listings import TYPED_COLUMNS, filled_listings, typed_listings
 
 def fuel_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled listings per exact fuelType value; NULL is its own row."""
-    return explore.value_counts(filled_listings(spark, data_dir), "fuelType")
+    return explore.value_counts(typed_listings(spark, data_dir), "fuelType")
 
 
 def _mean_price_by_year(spark: SparkSession, data_dir: str, series: str) -> DataFrame:
@@ -35,7 +35,7 @@ def mean_price_by_year_engine_size(spark: SparkSession, data_dir: str) -> DataFr
 
 def mean_price_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and price range per exact model text, over a heavily skewed column."""
-    return explore.grouped_range(filled_listings(spark, data_dir), "price", ["model"])
+    return explore.grouped_range(typed_listings(spark, data_dir), "price", ["model"])
 
 
 def model_share_of_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +45,9 @@ def model_share_of_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     The total comes from one global count, so the share needs no window over
     the groups (whose number grows with the free-text descriptions).
     """
-    filled = filled_listings(spark, data_dir)
-    total = filled.count()
-    counts = explore.value_counts(filled, "model")
+    typed = typed_listings(spark, data_dir)
+    total = typed.count()
+    counts = explore.value_counts(typed, "model")
     return counts.select("model", "n", (F.col("n") / F.lit(float(total) if total else None)).alias("share"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.operators import explore, features, split
-from tabreg.plans.listings import filled_listings, with_filled
+from tabreg.plans.listings import filled_listings, typed_listings, with_filled
 
 # The compact layout feeds the three price models; the wide one feeds
 # correlation and PCA. Numeric slots come first, then one-hot blocks.
@@ -23,23 +23,17 @@ def compact_encoder(filled: DataFrame) -> features.FeatureEncoder:
     return features.fit_encoder(filled, COMPACT_NUMERIC, COMPACT_CATEGORICAL)
 
 
-def wide_encoder(filled: DataFrame) -> features.FeatureEncoder:
-    """Dictionaries of fuel type, gearbox, year and mileage, fitted on all filled rows."""
-    return features.fit_encoder(filled, COMPACT_NUMERIC, WIDE_CATEGORICAL)
-
-
-def compact_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, features.FeatureEncoder]:
+def compact_rows(spark: SparkSession, data_dir: str, filled: DataFrame | None = None) -> tuple[DataFrame, features.FeatureEncoder]:
     """Filled rows with non-NULL fuelType and transmission and their compact vector."""
-    filled = filled_listings(spark, data_dir)
+    filled = filled_listings(spark, data_dir) if filled is None else filled
     encoder = compact_encoder(filled)
     return encoder.transform(filled), encoder
 
 
-def wide_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, features.FeatureEncoder]:
+def wide_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, features.SlotLayout]:
     """Filled rows with their four frequency indexes and the wide sparse slots."""
-    filled = filled_listings(spark, data_dir)
-    encoder = wide_encoder(filled)
-    return encoder.sparse_slots(encoder.index_only(filled)), encoder
+    indexed, layout = features.index_by_rank(filled_listings(spark, data_dir), COMPACT_NUMERIC, WIDE_CATEGORICAL)
+    return layout.sparse_slots(indexed), layout
 
 
 # ---------------------------------------------------------------- queries
@@ -47,17 +41,13 @@ def wide_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, features.F
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct listing's seeded hash bucket and its 75/25 side."""
-    return split.split_assignments(filled_listings(spark, data_dir), "listing_id", SPLIT_SEED, TEST_SHARE)
+    return split.split_assignments(typed_listings(spark, data_dir), "listing_id", SPLIT_SEED, TEST_SHARE)
 
 
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency-ranked dictionaries of fuelType, transmission, year and mileage."""
-    filled = filled_listings(spark, data_dir)
-    encoder = wide_encoder(filled)
-    counts = features.level_counts(filled, WIDE_CATEGORICAL)
-    return features.level_indexes(encoder, counts).select(
-        "column_name", "level_text", "level_index", F.col("n").cast("bigint").alias("n")
-    )
+    ranks = features.rank_levels(filled_listings(spark, data_dir), WIDE_CATEGORICAL)
+    return ranks.select("column_name", "level_text", "level_index", "n")
 
 
 def one_hot_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.functions.columns import parse_year_text
+from tabreg.functions.columns import is_missing, parse_year_text
 from tabreg.operators import clean, profile
 from tabreg.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 # The columns the study profiles and models, in table order.
 STUDY_COLUMNS = ["model", "year", "price", "transmission", "mileage", "fuelType", "engineSize"]
 TYPED_COLUMNS = ["listing_id", *STUDY_COLUMNS, "listed_at", "loaded_at"]
@@ -47,6 +52,27 @@ def fill_listings(typed: DataFrame) -> DataFrame:
     return clean.fill_mean(typed, FILL_COLUMNS)
 
 
+@dataclass(frozen=True)
+class GapReport:
+    """Missing values per study column before and after a fill."""
+
+    before: dict[str, int]
+    after: dict[str, int]
+
+    def log(self) -> None:
+        logger.info("missing values before filling: %s; after: %s", self.before, self.after)
+
+
+def counted_fill(typed: DataFrame) -> tuple[DataFrame, GapReport]:
+    """Fill gaps and count what is missing before and after. The counts before filling come
+    from the pass that learns the means, those after it from one pass over the filled rows."""
+    missing = [F.count_if(is_missing(c, typed.schema[c].dataType)).alias(c) for c in STUDY_COLUMNS]
+    before = typed.agg(*missing, *[F.avg(c).alias(f"mean_{c}") for c in FILL_COLUMNS]).first()
+    filled = clean.fill_mean(typed, FILL_COLUMNS, {c: before[f"mean_{c}"] or 0.0 for c in FILL_COLUMNS})
+    after = filled.agg(*missing).first()
+    return filled, GapReport(*({c: row[c] for c in STUDY_COLUMNS} for row in (before, after)))
+
+
 def filled_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed listings with year and mileage gaps filled."""
     return fill_listings(typed_listings(spark, data_dir))
@@ -68,9 +94,12 @@ def listing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled listings: NULL year and mileage replaced by truncated means.
 
-    ``gap_fill_report`` gives the missing counts before and after the fill.
+    Missing values are counted before and after and logged; ``counted_fill`` hands the
+    counts to callers and ``gap_fill_report`` tabulates them.
     """
-    return filled_listings(spark, data_dir)
+    filled, gaps = counted_fill(typed_listings(spark, data_dir))
+    gaps.log()
+    return filled
 
 
 def gap_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +113,11 @@ def gap_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed listings with repeated load batches removed: one row per listing_id.
 
-    Copies of a listing are identical, so the first of each is kept. Copies are
-    dropped map-side before the shuffle, so a listing delivered many times costs
-    one row per task, not one per copy.
+    Copies of a listing are identical in every column, so distinct rows are distinct
+    listings. Copies are dropped map-side before the shuffle, so a listing delivered many
+    times costs one row per task, not one per copy.
     """
-    return typed_listings(spark, data_dir).dropDuplicates(["listing_id"])
+    return typed_listings(spark, data_dir).distinct()
 
 
 def flag_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,14 +282,3 @@ FROM before_fill b JOIN after_fill a USING (column_name)
     f"after_fill AS ({_missing_union('filled')})",
 )
 
-MISSING_COUNTS_SQL = with_typed(
-    """
-SELECT 'model' AS column_name, count_if(model IS NULL OR model = '') AS missing FROM typed
-UNION ALL SELECT 'year', count_if(year IS NULL) FROM typed
-UNION ALL SELECT 'price', count_if(price IS NULL) FROM typed
-UNION ALL SELECT 'transmission', count_if(transmission IS NULL OR transmission = '') FROM typed
-UNION ALL SELECT 'mileage', count_if(mileage IS NULL) FROM typed
-UNION ALL SELECT 'fuelType', count_if(fuelType IS NULL OR fuelType = '') FROM typed
-UNION ALL SELECT 'engineSize', count_if(engineSize IS NULL OR isnan(engineSize)) FROM typed
-"""
-)

@@ -3,63 +3,73 @@ scores of the held-out side."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabreg.operators import evaluate, models, pca, split
+from tabreg.operators.features import FeatureEncoder
 from tabreg.plans.features import SPLIT_SEED, TEST_SHARE, compact_rows, wide_rows
 
 FOLDS = 5
 PCA_COMPONENTS = 5
+MODEL_PARTITIONS = 16
 PREDICTION_COLUMNS = ["listing_id", "price", "prediction", "per_error"]
 
 
-def _spread(df: DataFrame, per_fit_share: int = 1) -> DataFrame:
-    """Give small inputs enough partitions to use the cluster; leave large ones alone.
+@dataclass
+class ModelFrames:
+    """Training and test rows that share one persisted, encoded copy.
 
-    A single fit should use every core. Cross-validation runs one fit per core at
-    once, so each fit gets a few partitions: Spark's tree learners build one
-    histogram per partition and node, so extra partitions per fit only add work.
+    Use it in a ``with`` block around the fits: the copy is released at its end, and what
+    is read later is computed again from the source.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    target = max(2, parallelism // per_fit_share)
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+
+    train: DataFrame
+    test: DataFrame
+    cached: DataFrame
+    encoder: FeatureEncoder | None = None
+
+    def __enter__(self) -> ModelFrames:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.cached.unpersist()
 
 
-def split_frames(rows: DataFrame, folds: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Training and test rows by the seeded key hash.
+def split_frames(rows: DataFrame, folds: bool = False, partitions: int = MODEL_PARTITIONS) -> ModelFrames:
+    """Training and test rows by the seeded key hash (and, with ``folds``, a hash-based
+    ``fold`` column for cross-validation).
 
-    The rows are persisted once with their side (and, with ``folds``, a hash-based
-    ``fold`` column for cross-validation); both sides are filters over that copy,
-    so fits and scoring never recompute the encoding.
+    Tree ensembles draw their samples partition by partition, so the rows are always dealt
+    by key into ``partitions`` sorted partitions: results follow neither the number of
+    cores nor the layout of the input. Raise ``partitions`` with the number of rows.
     """
     cols = list(rows.columns)
     tagged = split.with_split(rows, "listing_id", SPLIT_SEED, TEST_SHARE)
     if folds:
         tagged = split.with_folds(tagged, "listing_id", FOLDS, SPLIT_SEED)
-    tagged = _spread(tagged, 4 if folds else 1).persist()
+    tagged = tagged.repartition(partitions, "listing_id").sortWithinPartitions("listing_id", "price").persist()
     train = tagged.where(F.col("split") == "train").select(*cols, *(["fold"] if folds else []))
     test = tagged.where(F.col("split") == "test").select(*cols)
-    return train, test
+    return ModelFrames(train, test, tagged)
 
 
-def compact_model_frames(spark: SparkSession, data_dir: str, folds: bool = False):
+def compact_model_frames(spark: SparkSession, data_dir: str, folds: bool = False, filled: DataFrame | None = None) -> ModelFrames:
     """Priced compact-feature rows, split; plus the fitted encoder."""
-    encoded, encoder = compact_rows(spark, data_dir)
+    encoded, encoder = compact_rows(spark, data_dir, filled)
     rows = encoded.where(F.col("price").isNotNull()).select("listing_id", "price", "features")
-    train, test = split_frames(rows, folds)
-    return train, test, encoder
+    return replace(split_frames(rows, folds), encoder=encoder)
 
 
 def fit_wide_pca(spark: SparkSession, data_dir: str, k: int = PCA_COMPONENTS):
     """Principal components of the unscaled wide vectors over all filled rows."""
-    rows, encoder = wide_rows(spark, data_dir)
-    rows = rows.select("listing_id", "price", "slot_indices", "slot_values").persist()
-    model = pca.fit_sparse_pca(rows, encoder.size, k)
+    rows, layout = wide_rows(spark, data_dir)
+    rows = rows.select("listing_id", "price", "slot_indices", "slot_values")
+    model = pca.fit_sparse_pca(rows, layout.size, k)
     return rows, model
 
 
@@ -69,16 +79,17 @@ def pca_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pca.project(rows, model, ["listing_id", "price"], ["pc1", "pc2"])
 
 
-def pca_model_frames(spark: SparkSession, data_dir: str, folds: bool = False):
+def pca_model_frames(spark: SparkSession, data_dir: str, folds: bool = False) -> ModelFrames:
     """Priced rows of the two-component projection, split, with a vector column."""
     projected = pca_rows(spark, data_dir).where(F.col("price").isNotNull())
     assembled = VectorAssembler(inputCols=["pc1", "pc2"], outputCol="features").transform(projected)
     return split_frames(assembled.select("listing_id", "price", "features"), folds)
 
 
-def _predictions(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
-    model = estimator.fit(train)
-    return models.score(model, test).select(*PREDICTION_COLUMNS)
+def _predictions(estimator, frames: ModelFrames) -> DataFrame:
+    with frames:
+        model = estimator.fit(frames.train)
+    return models.score(model, frames.test).select(*PREDICTION_COLUMNS)
 
 
 # ---------------------------------------------------------------- queries
@@ -103,9 +114,9 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_price_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordinary least squares with intercept on the training rows' compact features."""
-    train, _, encoder = compact_model_frames(spark, data_dir)
-    model = models.linear_regression().fit(train)
-    rows = models.coefficient_table(model, encoder.slot_names())
+    with compact_model_frames(spark, data_dir) as frames:
+        model = models.linear_regression().fit(frames.train)
+    rows = models.coefficient_table(model, frames.encoder.slot_names())
     schema = T.StructType(
         [T.StructField("slot", T.IntegerType()), T.StructField("term", T.StringType()), T.StructField("coefficient", T.DoubleType())]
     )
@@ -114,14 +125,12 @@ def linear_price_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out scores of the least-squares model with signed percent errors."""
-    train, test, _ = compact_model_frames(spark, data_dir)
-    return _predictions(models.linear_regression(), train, test)
+    return _predictions(models.linear_regression(), compact_model_frames(spark, data_dir))
 
 
 def pca_linear_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares on the two principal components, scored on held-out rows."""
-    train, test = pca_model_frames(spark, data_dir)
-    return _predictions(models.linear_regression(), train, test)
+    return _predictions(models.linear_regression(), pca_model_frames(spark, data_dir))
 
 
 def pca_vs_full_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,39 +144,36 @@ def pca_vs_full_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A depth-5 regression tree (at most 32 thresholds per feature), held-out scores."""
-    train, test, _ = compact_model_frames(spark, data_dir)
-    return _predictions(models.decision_tree(), train, test)
+    return _predictions(models.decision_tree(), compact_model_frames(spark, data_dir))
 
 
 def forest_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 20-tree random forest of depth-5 trees, held-out scores."""
-    train, test, _ = compact_model_frames(spark, data_dir)
-    return _predictions(models.random_forest(), train, test)
+    return _predictions(models.random_forest(), compact_model_frames(spark, data_dir))
 
 
 def boosted_tree_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty rounds of depth-5 boosted trees with step 0.1, held-out scores."""
-    train, test, _ = compact_model_frames(spark, data_dir)
-    return _predictions(models.boosted_trees(), train, test)
+    return _predictions(models.boosted_trees(), compact_model_frames(spark, data_dir))
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which compact slots drive the 20-tree forest's price estimates: Spark's
     impurity-based importance per slot (summing to 1), with the slot's name."""
-    train, _, encoder = compact_model_frames(spark, data_dir)
-    model = models.random_forest().fit(train)
+    with compact_model_frames(spark, data_dir) as frames:
+        model = models.random_forest().fit(frames.train)
     weights = model.featureImportances.toArray()
-    rows = [(i, name, float(w)) for i, (name, w) in enumerate(zip(encoder.slot_names(), weights))]
+    rows = [(i, name, float(w)) for i, (name, w) in enumerate(zip(frames.encoder.slot_names(), weights))]
     return spark.createDataFrame(rows, "slot int, term string, importance double")
 
 
 def price_band_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression for 'price at or above the training median'."""
-    train, test, _ = compact_model_frames(spark, data_dir)
-    median = train.agg(F.percentile(F.col("price"), F.lit(0.5)).alias("m")).collect()[0]["m"]
-    band = (F.col("price") >= F.lit(float(median))).cast("int")
-    fitted = models.logistic_regression().fit(train.withColumn("band", band))
-    scored = models.positive_probability(fitted.transform(test.withColumn("band", band)))
+    with compact_model_frames(spark, data_dir) as frames:
+        median = frames.train.agg(F.percentile(F.col("price"), F.lit(0.5)).alias("m")).collect()[0]["m"]
+        band = (F.col("price") >= F.lit(float(median))).cast("int")
+        fitted = models.logistic_regression().fit(frames.train.withColumn("band", band))
+    scored = models.positive_probability(fitted.transform(frames.test.withColumn("band", band)))
     return scored.select(
         "listing_id",
         "price",

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreg.operators import evaluate, models, tuning
-from tabreg.plans.models import compact_model_frames, pca_model_frames
+from tabreg.plans.listings import counted_fill, typed_listings
+from tabreg.plans.models import ModelFrames, compact_model_frames, pca_model_frames
 
 FAMILIES = {
     "linear": (models.linear_regression, tuning.LINEAR_GRID),
@@ -20,24 +21,21 @@ FAMILIES = {
 }
 
 
-def _frames(spark: SparkSession, data_dir: str, family: str):
-    if family == "pca_linear":
-        return pca_model_frames(spark, data_dir, folds=True)
-    train, test, _ = compact_model_frames(spark, data_dir, folds=True)
-    return train, test
+def _frames(spark: SparkSession, data_dir: str, family: str) -> ModelFrames:
+    return (pca_model_frames if family == "pca_linear" else compact_model_frames)(spark, data_dir, folds=True)
 
 
-def grid_search(spark: SparkSession, data_dir: str, family: str):
-    """Cross-validate a family's grid; returns (cv model, grid spec, test rows)."""
+def grid_search(frames: ModelFrames, family: str, parallelism: int | None = None) -> tuning.GridSearch:
+    """Cross-validate a family's grid; ``parallelism`` bounds the models fitted at a time,
+    all of which the driver holds."""
     make, spec = FAMILIES[family]
-    train, test = _frames(spark, data_dir, family)
-    cv_model = tuning.cross_validate(train, make(), spec)
-    return cv_model, spec, test
+    return tuning.cross_validate(frames.train, make(), spec, parallelism=parallelism)
 
 
 def _grid_results(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    cv_model, spec, _ = grid_search(spark, data_dir, family)
-    return tuning.grid_frame(spark, spec, cv_model.avgMetrics)
+    with _frames(spark, data_dir, family) as frames:
+        found = grid_search(frames, family)
+    return tuning.grid_frame(spark, FAMILIES[family][1], found.avgMetrics)
 
 
 def linear_grid_cv_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +58,15 @@ def tree_grid_cv_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return _grid_results(spark, data_dir, "tree")
 
 
-def best_grid_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_grid_params(spark: SparkSession, data_dir: str, parallelism: int | None = None) -> DataFrame:
     """The winning point and its mean validation RMSE for each family."""
+    found = {}
+    for families in (["linear", "forest", "tree"], ["pca_linear"]):
+        with _frames(spark, data_dir, families[0]) as frames:
+            found |= {family: grid_search(frames, family, parallelism) for family in families}
     rows = []
     for family in ["linear", "pca_linear", "forest", "tree"]:
-        cv_model, spec, _ = grid_search(spark, data_dir, family)
-        best = tuning.best_point(spec, cv_model.avgMetrics)
+        best = tuning.best_point(FAMILIES[family][1], found[family].avgMetrics)
         rows.append(
             (
                 family,
@@ -87,22 +88,24 @@ def best_grid_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_search_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 18-point linear grid tuned on one 75/25 split of the training rows."""
-    train, _, _ = compact_model_frames(spark, data_dir)
-    tvs_model = tuning.holdout_search(train, models.linear_regression(), tuning.LINEAR_GRID)
+    with compact_model_frames(spark, data_dir) as frames:
+        tvs_model = tuning.holdout_search(frames.train, models.linear_regression(), tuning.LINEAR_GRID)
     return tuning.grid_frame(spark, tuning.LINEAR_GRID, tvs_model.validationMetrics, "validation_rmse")
 
 
-def study(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
+def _study_row(frames: ModelFrames, family: str, parallelism: int | None = None) -> DataFrame:
     """Tune by five-fold validation, refit the winner on all training rows, score the
-    test rows and report held-out metrics in one row."""
-    cv_model, _, test = grid_search(spark, data_dir, family)
-    scored = models.score(cv_model.bestModel, test)
-    report = evaluate.test_report(scored)
-    return report.select(
-        F.lit(family).alias("model"),
-        F.lit(float(min(cv_model.avgMetrics))).alias("cv_rmse"),
-        *report.columns,
-    )
+    test rows and report held-out metrics in one row, computed here."""
+    found = grid_search(frames, family, parallelism)
+    report = evaluate.test_report(models.score(found.bestModel, frames.test))
+    report = report.select(F.lit(family).alias("model"), F.lit(float(min(found.avgMetrics))).alias("cv_rmse"), *report.columns)
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)
+
+
+def study(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
+    """One family's whole study over the landed listings."""
+    with _frames(spark, data_dir, family) as frames:
+        return _study_row(frames, family)
 
 
 def linear_price_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +128,15 @@ def tree_price_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return study(spark, data_dir, "tree")
 
 
-def price_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three compact-feature studies ranked by held-out RMSE (ties by name)."""
-    parts = [study(spark, data_dir, family) for family in ["forest", "tree", "linear"]]
+def price_model_leaderboard(spark: SparkSession, data_dir: str, parallelism: int | None = None) -> DataFrame:
+    """The three compact-feature studies ranked by held-out RMSE (ties by name).
+
+    Missing values are counted and logged before and after filling. The rows are filled,
+    encoded and split once for all three."""
+    filled, gaps = counted_fill(typed_listings(spark, data_dir))
+    gaps.log()
+    with compact_model_frames(spark, data_dir, folds=True, filled=filled) as frames:
+        parts = [_study_row(frames, family, parallelism) for family in ["forest", "tree", "linear"]]
     board = parts[0].unionByName(parts[1]).unionByName(parts[2])
     place = F.row_number().over(Window.orderBy(F.col("test_rmse").asc_nulls_last(), F.col("model")))
     return board.select(place.cast("int").alias("place"), *board.columns)

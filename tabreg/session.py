@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -35,9 +36,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staged files and stream state.
 
     This is the cluster's ``spark.checkpoint.dir``, or the checkpoint folder the
-    application already set. Only when there is neither (a bare local run) is a
-    fresh folder created and registered as the checkpoint folder, so
-    ``DataFrame.checkpoint()`` works everywhere.
+    application already set. Only when there is neither and the session is local
+    is a fresh folder created and registered; a cluster without a shared folder is an
+    error, since its executors could not read each other's files.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -48,6 +49,8 @@ def work_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     fresh = tempfile.mkdtemp(prefix="tabreg-work-")
     sc.setCheckpointDir(fresh)
     return fresh

@@ -65,8 +65,8 @@ def publish_complete(aggregated: DataFrame, table: str, checkpoint: str) -> Stre
 def latest_result(spark: SparkSession, table: str) -> DataFrame:
     """The newest published result of a running aggregate."""
     published = spark.read.parquet(table)
-    newest = published.agg(F.max("batch_id").alias("batch_id"))
-    return published.join(newest, "batch_id").drop("batch_id")
+    newest = published.agg(F.max("batch_id")).first()[0]
+    return published.where(F.col("batch_id") == newest).drop("batch_id")
 
 
 # ---------------------------------------------------------------- running aggregates

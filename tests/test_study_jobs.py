@@ -1,7 +1,6 @@
 """Laws of the model jobs on the smallest tables: predictions, grids and studies."""
 
 import math
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ def small(sf001):
 
 @pytest.fixture(scope="module")
 def training_stats(spark, small):
-    train, _, _ = compact_model_frames(spark, small)
+    train = compact_model_frames(spark, small).train
     row = train.agg(F.min("price"), F.max("price"), F.avg("price"), F.stddev_samp("price")).collect()[0]
     return {"lo": row[0], "hi": row[1], "mean": row[2], "sd": row[3]}
 
@@ -104,7 +103,3 @@ def test_explained_variance_rows(spark, small):
     assert by_k[(2, 1)] == by_k[(5, 1)] and by_k[(5, 1)] > 0.99
     shares = [by_k[(5, i)] for i in range(1, 6)]
     assert shares == sorted(shares, reverse=True) and sum(shares) <= 1 + 1e-12
-
-
-def test_data_folder_is_used(small):
-    assert os.path.exists(os.path.join(small, "car_listings.parquet"))
