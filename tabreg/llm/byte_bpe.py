@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 600_000
 CACHED_CHARS = 48
+SLICE_TEXTS = 128  # texts encoded at a time
 
 # A split match never crosses a space that text follows, so texts are cut there first.
 _CHUNKS = re.compile(r"(?= \S)")
@@ -47,8 +50,8 @@ def _merges(ranks: dict[bytes, int]) -> list[tuple[bytes, bytes]]:
 class ByteBPE:
     """A byte-level BPE vocabulary given as ranks (token bytes to id).
 
-    ``encode`` and ``decode`` are column expressions; the vocabulary reaches the tasks
-    as a broadcast of its own size.
+    ``encode`` and ``decode`` add columns to a DataFrame, Arrow batch by Arrow batch; the
+    vocabulary reaches the tasks as a broadcast of its own size.
     """
 
     def __init__(self, ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN) -> None:
@@ -105,7 +108,7 @@ class ByteBPE:
         """Ids of new chunks. Those that start with a space are encoded many at a time, as
         one text, and told apart by the bytes of their tokens."""
         later = [c for c in chunks if c[0] == " "]
-        groups = [[c] for c in chunks if c[0] != " "] + [later[i : i + 4096] for i in range(0, len(later), 4096)]
+        groups = [[c] for c in chunks if c[0] != " "] + [later[i : i + 512] for i in range(0, len(later), 512)]
         found = {}
         for group, encoding in zip(groups, self._tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)):
             ids = np.array(encoding.ids, dtype=np.int32)
@@ -123,37 +126,46 @@ class ByteBPE:
         ends = np.cumsum(self._token_sizes[ids])
         return character[ends - self._token_sizes[ids]], character[ends - 1] + 1
 
-    def encode(self, text: Column | str, offsets: bool = True) -> Column:
-        """Ids of a text column: a struct of the arrays ``ids``, ``starts`` and ``ends``, or
-        without ``offsets`` of ``ids`` alone."""
-        shared = SparkSession.getActiveSession().sparkContext.broadcast(self)
-        names = ["ids", "starts", "ends"] if offsets else ["ids"]
+    def encode(self, docs: DataFrame, text_col: str = "text", offsets: bool = True) -> DataFrame:
+        """``docs`` with the array columns ``ids``, ``starts`` and ``ends``, or without
+        ``offsets`` with ``ids`` alone; columns of these names are replaced."""
 
-        @F.arrow_udf(f"struct<{', '.join(f'{n}: array<int>' for n in names)}>")
-        def encoded(texts: pa.Array) -> pa.Array:
-            bpe, texts = shared.value, texts.to_pylist()
+        def encoded(bpe: ByteBPE, batch: pa.RecordBatch) -> list[pa.Array]:
+            texts = batch.column(text_col).to_pylist()
             ids = bpe.ids(texts)
             parts = [ids, *zip(*(bpe.offsets(t, i) for t, i in zip(texts, ids)))] if offsets else [ids]
             limits = pa.array(np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(limits, pa.array(np.concatenate(p).astype(np.int32, copy=False))) for p in parts]
-            return pa.StructArray.from_arrays(lists, names=names)
+            return [pa.ListArray.from_arrays(limits, pa.array(np.concatenate(p).astype(np.int32, copy=False))) for p in parts]
 
-        return encoded(text)
+        names = ["ids", "starts", "ends"] if offsets else ["ids"]
+        return self._with_columns(docs, encoded, {n: T.ArrayType(T.IntegerType()) for n in names})
 
-    def decode(self, ids: Column | str) -> Column:
-        """The exact bytes of an id column; cast to string where they are whole characters.
-        NULL and ids outside the vocabulary give no bytes."""
-        shared = SparkSession.getActiveSession().sparkContext.broadcast(self)
+    def decode(self, docs: DataFrame, ids_col: str = "ids", name: str = "decoded") -> DataFrame:
+        """``docs`` with the exact bytes of an id column, which are text where they are whole
+        characters. NULL and ids outside the vocabulary give no bytes."""
 
-        @F.arrow_udf("binary")
-        def decoded(ids: pa.Array) -> pa.Array:
-            table = shared.value._token_bytes
-            ids = ids.fill_null([]) if ids.null_count else ids
+        def decoded(bpe: ByteBPE, batch: pa.RecordBatch) -> list[pa.Array]:
+            table, ids = bpe._token_bytes, batch.column(ids_col)
+            limits = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))])
             flat = ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
             flat = np.where((flat < 0) | (flat >= len(table)), len(table) - 1, flat)
             tokens = table.take(pa.array(flat))
-            limits = np.concatenate([[0], np.cumsum(np.diff(ids.offsets.to_numpy()))])
             ends = np.frombuffer(tokens.buffers()[1], dtype=np.int32)[limits] if len(flat) else np.zeros(len(ids) + 1, dtype=np.int32)
-            return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.tobytes()), tokens.buffers()[2] or pa.py_buffer(b"")])
+            return [pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.tobytes()), tokens.buffers()[2] or pa.py_buffer(b"")])]
+
+        return self._with_columns(docs, decoded, {name: T.BinaryType()})
+
+    def _with_columns(self, docs: DataFrame, compute: Callable[[ByteBPE, pa.RecordBatch], list[pa.Array]], added: dict[str, T.DataType]) -> DataFrame:
+        """Add columns computed from small slices of each Arrow batch, to bound memory. The
+        broadcast keeps a worker's known chunks from one task to the next."""
+        kept = [c for c in docs.columns if c not in added]
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+
+        def batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for whole in incoming:
+                for first in range(0, len(whole), SLICE_TEXTS):
+                    batch = whole.slice(first, SLICE_TEXTS)
+                    yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *compute(shared.value, batch)], names=[*kept, *added])
 
-        return decoded(ids)
+        schema = T.StructType([*(docs.schema[c] for c in kept), *(T.StructField(n, t) for n, t in added.items())])
+        return docs.mapInArrow(batches, schema)

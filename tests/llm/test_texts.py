@@ -109,15 +109,15 @@ def test_mixing_reaches_its_targets(spark):
 def test_byte_bpe_equals_another_encoder_and_decodes_exactly(spark):
     bpe = ByteBPE.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     other = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=bpe.ranks, special_tokens={})
-    df = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "i long, text string").select("*", bpe.encode("text").alias("e"))
-    for r in df.select("text", "e.*", bpe.decode("e.ids").alias("back")).collect():
+    df = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "i long, text string")
+    for r in bpe.decode(bpe.encode(df), name="back").collect():
         text = r["text"] or ""
         assert r["ids"] == other.encode_ordinary(text) and bytes(r["back"]).decode() == text
         for i, start, end in zip(r["ids"], r["starts"], r["ends"]):
             assert other.decode_single_token_bytes(i) in text[start:end].encode()
         assert max(r["ends"], default=0) == len(text)
-    odd = spark.createDataFrame([(None,), ([],), ([-5, 10**6, None, 64],)], "ids array<int>").select(bpe.decode("ids").alias("b"))
-    assert [bytes(r["b"]) for r in odd.collect()] == [b"", b"", other.decode_bytes([64])]
+    odd = spark.createDataFrame([(None,), ([],), ([-5, 10**6, None, 64],)], "ids array<int>")
+    assert [bytes(r["decoded"]) for r in bpe.decode(odd).collect()] == [b"", b"", other.decode_bytes([64])]
 
 
 def test_unigram_counts_equal_the_tokenizer(spark):
