@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 200_000
 CACHED_CHARS = 48
 SLICE_TEXTS = 128  # texts encoded at a time
 

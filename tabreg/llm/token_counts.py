@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 CACHED_CHARS = 64
 
 
