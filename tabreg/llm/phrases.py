@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tabreg.session import work_dir
 
 PHRASE_WORDS = 8
-BLOCK_TEXTS = 256  # texts that share one automaton
+BLOCK_TEXTS = 16  # texts that share one automaton; its steps slow down with the phrases it holds
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _BASE = 0x9E3779B97F4A7C15
@@ -79,14 +79,23 @@ def sequence_hashes(words: np.ndarray, size: int, salt: int = 0) -> np.ndarray:
     return _mixed(out)
 
 
+def _sliding(x: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
+    """Minimum or maximum of each run of ``size`` neighbours, by doubling."""
+    reach = 1
+    while 2 * reach <= size:
+        x = pick(x[:-reach], x[reach:])
+        reach *= 2
+    return pick(x[: len(x) - size + reach], x[size - reach :]) if reach < size else x
+
+
 def selected_phrases(words: np.ndarray, window: int, phrase: int) -> np.ndarray:
-    """Start positions of the phrase with the smallest hash in each window, each once."""
+    """Start positions of the phrases that have the smallest hash of some window."""
     if len(words) < window:
         return np.zeros(0, dtype=np.int64)
-    hashes = sequence_hashes(words, phrase)
-    views = np.lib.stride_tricks.sliding_window_view(hashes, window - phrase + 1)
-    found = [np.unique(views[i : i + 65536].argmin(axis=1) + np.arange(i, min(i + 65536, len(views)))) for i in range(0, len(views), 65536)]
-    return np.unique(np.concatenate(found))
+    hashes, around = sequence_hashes(words, phrase), window - phrase + 1
+    edge = np.zeros(around - 1, dtype=np.uint64)
+    lowest = np.concatenate([edge, _sliding(hashes, around, np.minimum), edge])
+    return np.flatnonzero(_sliding(lowest, around, np.maximum) == hashes)
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -176,8 +185,8 @@ def _window_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
         for i, packed, runs in zip(*(batch.column(c).to_pylist() for c in ("id", "packed", "runs"))):
             if runs:
                 _, _, h, g = _window_hashes(packed, runs, window)
-                pairs = np.unique(np.column_stack([h, g]), axis=0)
-                yield pa.RecordBatch.from_arrays([_signed(pairs[:, 0].copy()), _signed(pairs[:, 1].copy()), pa.array(np.full(len(pairs), i, dtype=np.int64))], names=["h", "g", "id"])
+                h, first = np.unique(h, return_index=True)
+                yield pa.RecordBatch.from_arrays([_signed(h), _signed(g[first]), pa.array(np.full(len(h), i, dtype=np.int64))], names=["h", "g", "id"])
 
 
 def _cleaned_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
