@@ -16,6 +16,7 @@ frequent phrases are combined before every shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -171,20 +172,20 @@ def _candidate_batches(batches: Iterator[pa.RecordBatch], window: int, phrase: i
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary()), pa.array([r.tolist() for r in runs], pa.list_(pa.int32()))], names=["id", "packed", "runs"])
 
 
-def _window_hashes(packed: bytes, runs: list[int], window: int) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    words = zstandard.decompress(packed).split()
-    starts = _positions(np.asarray(runs, dtype=np.int64))
-    if not len(starts):
-        return words, starts, starts.view(np.uint64), starts.view(np.uint64)
-    hashes = word_hashes(words)
-    return words, starts, sequence_hashes(hashes, window, 1)[starts], sequence_hashes(hashes, window, 2)[starts]
+def _window_hashes(words: list[bytes], runs: list[int], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and two hashes of each window in ``runs``; only the words they span are hashed."""
+    spans = list(zip(runs[::2], runs[1::2]))
+    hashes = word_hashes(list(chain.from_iterable(words[a : b + window - 1] for a, b in spans)))
+    first = np.concatenate([[0], np.cumsum([b - a + window - 1 for a, b in spans])]).tolist()
+    at = _positions(np.array([x for f, (a, b) in zip(first, spans) for x in (f, f + b - a)], dtype=np.int64))
+    return _positions(np.asarray(runs, dtype=np.int64)), sequence_hashes(hashes, window, 1)[at], sequence_hashes(hashes, window, 2)[at]
 
 
 def _window_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i, packed, runs in zip(*(batch.column(c).to_pylist() for c in ("id", "packed", "runs"))):
             if runs:
-                _, _, h, g = _window_hashes(packed, runs, window)
+                _, h, g = _window_hashes(zstandard.decompress(packed).split(), runs, window)
                 h, first = np.unique(h, return_index=True)
                 yield pa.RecordBatch.from_arrays([_signed(h), _signed(g[first]), pa.array(np.full(len(h), i, dtype=np.int64))], names=["h", "g", "id"])
 
@@ -194,7 +195,14 @@ def _cleaned_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
         ids, packed, runs, owned = (batch.column(c) for c in ("id", "packed", "runs", "owned"))
         kept, total, removed = [], [], []
         for k in range(len(batch)):
-            words, starts, h, _ = _window_hashes(packed[k].as_py(), runs[k].as_py(), window)
+            text = zstandard.decompress(packed[k].as_py())
+            if not len(runs[k]):
+                total.append(text.count(b" ") + 1 if text else 0)
+                removed.append(0)
+                kept.append(text.decode())
+                continue
+            words = text.split()
+            starts, h, _ = _window_hashes(words, runs[k].as_py(), window)
             mine = owned[k].values.to_numpy(zero_copy_only=False).view(np.uint64) if owned[k].is_valid else np.zeros(0, dtype=np.uint64)
             first = np.zeros(len(h), dtype=bool)
             first[np.unique(h, return_index=True)[1]] = True
