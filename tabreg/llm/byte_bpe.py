@@ -57,7 +57,10 @@ class ByteBPE:
     def __init__(self, ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN) -> None:
         self.ranks = ranks
         shown = byte_characters()
-        text = lambda token: "".join(shown[b] for b in token)
+
+        def text(token: bytes) -> str:
+            return "".join(shown[b] for b in token)
+
         model = models.BPE(vocab={text(t): i for t, i in ranks.items()}, merges=[(text(a), text(b)) for a, b in _merges(ranks)])
         tokenizer = Tokenizer(model)
         split = pre_tokenizers.Split(Regex(split_pattern), behavior="isolated")
@@ -101,8 +104,7 @@ class ByteBPE:
             known.clear()
         found = self._encode([c for c in set(chain.from_iterable(chunks)) if c not in known])
         known.update((c, ids) for c, ids in found.items() if len(c) <= CACHED_CHARS)
-        pick = lambda c: known[c] if c in known else found[c]
-        return [np.frombuffer(b"".join(map(pick, c)), dtype=np.int32) for c in chunks]
+        return [np.frombuffer(b"".join([known[c] if c in known else found[c] for c in part]), dtype=np.int32) for part in chunks]
 
     def _encode(self, chunks: list[str]) -> dict[str, bytes]:
         """Ids of new chunks. Those that start with a space are encoded many at a time, as

@@ -58,7 +58,10 @@ def _units(mention: Column, kind: Column) -> Column:
 
     A name's last word is a surname, shared by all who bear it; numbers are reduced to
     their digits, so that every way to write one is the same number."""
-    unit = lambda kind, value: F.struct(kind.alias("kind"), value.alias("value"))
+
+    def unit(kind: Column, value: Column) -> Column:
+        return F.struct(kind.alias("kind"), value.alias("value"))
+
     names = F.split(F.lower(F.regexp_extract(mention, rf"^\S+ ({NAME}(?: {NAME})?)$", 1)), " ")
     whole = F.when(kind.isin(*DIGITS_ONLY), F.regexp_replace(mention, "[^0-9]", "")).when(kind == "email", F.lower(mention))
     whole = whole.when(kind == "secret", F.regexp_extract(mention, r"[=:]\s*\"?([^\s\"]+)$", 1)).otherwise(mention)
@@ -74,7 +77,9 @@ def _surrogate(kind: Column, value: Column, seed: Column, attempt: Column) -> Co
     """A value of the same shape, drawn by ``seed``. After some failed attempts names and
     other free text grow, so that there is always room for another one."""
     longer = F.concat(F.repeat(F.lit("a"), F.greatest(attempt - 4, F.lit(0))), value)
-    characters = lambda v: F.filter(F.split(v, ""), lambda c: c != "")
+
+    def characters(v: Column) -> Column:
+        return F.filter(F.split(v, ""), lambda c: c != "")
 
     def same_class(c: Column, i: Column) -> Column:
         out = c
@@ -138,7 +143,12 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def _rendered(mention: Column, kind: Column, surrogates: Column) -> Column:
     """Write surrogates the way the mention was written."""
     first = F.element_at(surrogates, 1)
-    step = lambda s, c: F.when(c.rlike("[0-9]"), F.struct(F.concat(s["out"], F.substring(first, s["at"], F.lit(1))).alias("out"), (s["at"] + 1).alias("at"))).otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["at"].alias("at")))
+
+    def step(s: Column, c: Column) -> Column:
+        digit = c.rlike("[0-9]")
+        shown = F.when(digit, F.substring(first, s["at"], F.lit(1))).otherwise(c)
+        return F.struct(F.concat(s["out"], shown).alias("out"), (s["at"] + digit.cast("int")).alias("at"))
+
     digits = F.aggregate(F.split(mention, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("at")), step, lambda s: s["out"])
     title = F.regexp_extract(mention, r"^(\S+ )", 1)
     label = F.regexp_extract(mention, r"^([^=:]+[=:]\s*\"?)", 1)

@@ -63,7 +63,9 @@ def likeness(a: Column, b: Column) -> Column:
     The smallest hashes of both texts together are a random sample of all their anchors;
     the part found in both gives the Jaccard similarity ``j``, and ``2 j / (1 + j)`` is the
     shared part of texts of equal length. Two empty fingerprints are alike."""
-    hashes = lambda x: F.regexp_extract_all(x, F.lit(".{8}"), F.lit(0))
+
+    def hashes(x: Column) -> Column:
+        return F.regexp_extract_all(x, F.lit(".{8}"), F.lit(0))
 
     def compared(pair: Column) -> Column:
         together = F.slice(F.sort_array(F.array_union(pair["a"], pair["b"])), 1, ANCHORS)

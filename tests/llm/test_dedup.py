@@ -47,8 +47,7 @@ def test_simhash_links_connect_all_close_fingerprints(spark, tile):
     centres = rng.integers(0, 1 << 63, 60, dtype=np.uint64)
     near = [int(c) ^ sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 6), replace=False)) for c in centres for _ in range(12)]
     prints = sorted({int(x) for x in centres} | set(near) | {0, (1 << 64) - 1})
-    signed = lambda x: x - (1 << 64) if x >= 1 << 63 else x
-    rows = simhash.near_links(spark.createDataFrame([(signed(p),) for p in prints], "print long"), distance=4, tile=tile).collect()
+    rows = simhash.near_links(spark.createDataFrame([(p - (1 << 64) if p >> 63 else p,) for p in prints], "print long"), distance=4, tile=tile).collect()
     links = [(r["a"] % (1 << 64), r["b"] % (1 << 64)) for r in rows]
     true = [(a, b) for i, a in enumerate(prints) for b in prints[i + 1 :] if (a ^ b).bit_count() <= 4]
     assert smallest_reachable(prints, links) == smallest_reachable(prints, true)
@@ -101,7 +100,10 @@ def kept_words(docs, window):
 
 def test_repeated_passages_match_brute_force(spark):
     rng = random.Random(2)
-    line = lambda n: " ".join(rng.choice("abcdefgh") + rng.choice("xyz") for _ in range(n))
+
+    def line(n):
+        return " ".join(rng.choice("abcdefgh") + rng.choice("xyz") for _ in range(n))
+
     shared = [line(n) for n in (19, 20, 21, 60, 200)]
     docs = [(i, "\n".join(rng.choice([line(rng.randrange(1, 50)), rng.choice(shared)]) for _ in range(rng.randrange(1, 7)))) for i in range(120)]
     docs += [(500, None), (501, ""), (502, "a " * 400), (503, "one"), (504, shared[3] + " é " + shared[3])]
