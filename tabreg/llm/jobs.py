@@ -69,8 +69,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling probabilities that bring sources, languages and topics to their target shares."""
-    mixed = mixing.mix_documents(read_table(spark, data_dir, "documents"), LANGUAGES, TOPICS, source_power=0.95)
-    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+    return mixing.mix_documents(read_table(spark, data_dir, "documents"), LANGUAGES, TOPICS, source_power=0.95, keep=("doc_id", "source", "lang"))
 
 
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabreg.session import work_dir
 
 OTHER = "(other)"
+BROADCAST_CELLS = 100_000
 
 # What a text is about, by the first pattern found in it.
 TOPICS = {
@@ -30,16 +31,19 @@ def topic_of(text: Column, topics: Mapping[str, str] = TOPICS) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    """Number of blanks and line breaks plus one: a cheap stand-in for a token count."""
-    return F.when(F.coalesce(F.length(text), F.lit(0)) == 0, 0).otherwise(F.length(text) - F.length(F.translate(text, " \n\t", "")) + 1)
+    """Number of blanks, tabs and line breaks plus one: a cheap stand-in for a token count."""
+    solid = text
+    for blank in " \n\t":
+        solid = F.replace(solid, F.lit(blank), F.lit(""))
+    return F.when(F.coalesce(F.length(text), F.lit(0)) == 0, 0).otherwise(F.length(text) - F.length(solid) + 1)
 
 
 def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], spread: str, power: float, tolerance: float = 1e-6, max_rounds: int = 200) -> tuple[DataFrame, dict[str, dict[str, float]]]:
     """Iterative proportional fitting of ``cells`` (``spread``, the target columns, ``tokens``).
 
     ``targets`` gives the wanted share of each level of its columns, above 0. Levels it does
-    not name keep their present share, and shares of levels without tokens go to the others. The column ``spread``, which may have any number of
-    levels, aims at its present shares raised to ``power`` and scaled to 1. Returns the
+    not name keep their present share, and shares of levels without tokens go to the others.
+    The column ``spread``, which may have any number of levels, aims at its present shares raised to ``power`` and scaled to 1. Returns the
     factor of each level of ``spread`` as a table and those of the other columns. Each
     round is one aggregation: the factors of ``spread`` follow from the others row by row,
     and only sums over the few levels named in ``targets`` reach the driver.
@@ -113,8 +117,9 @@ def mix_documents(
     text_col: str = "text",
     source_col: str = "source",
     language_col: str = "lang",
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """``docs`` with ``topic, n_tokens, probability, sampled``.
+    """``docs`` with ``topic, n_tokens, probability, sampled``, which replace columns of these names.
 
     Tokens are raked to the shares in ``languages`` and ``topics`` (levels not named there
     count as ``(other)``) and to source shares flattened by ``source_power``. The factors are
@@ -122,21 +127,38 @@ def mix_documents(
     and the expected shares exact; a document is sampled if the hash of its id and text is
     below its probability. Missing sources form a source of their own. Texts without tokens
     weigh nothing and are kept.
+
+    ``keep`` names the columns of ``docs`` to return, all by default. Without the text among
+    them, texts are read once instead of twice.
     """
     work_dir(docs.sparkSession)
+    keep = docs.columns if keep is None else keep
     text = F.col(text_col)
-    level = lambda c, known: F.when(c.isin(*known), c).otherwise(OTHER)
-    marks = {"_source": F.coalesce(F.col(source_col).cast("string"), F.lit("")), "_lang": level(F.col(language_col), languages), "_topic": level(F.coalesce(topic_of(text), F.lit(OTHER)), topics), "_tokens": word_count(text)}
-    marked = docs.withColumns(marks)
+
+    def level(value: Column, known: Mapping[str, float]) -> Column:
+        return F.when(value.isin(*known), value).otherwise(OTHER)
+
+    marked = docs.select(
+        *keep,
+        F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("_source"),
+        level(F.col(language_col), languages).alias("_lang"),
+        level(F.coalesce(topic_of(text), F.lit(OTHER)), topics).alias("_topic"),
+        word_count(text).alias("_tokens"),
+        (F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), text), F.lit(1 << 53)) / float(1 << 53)).alias("_drawn"),
+    )
+    if text_col not in keep:
+        marked = marked.checkpoint()
     cells = marked.groupBy("_source", "_lang", "_topic").agg(F.sum("_tokens").alias("tokens")).checkpoint()
     sources, factors = rake(cells, {"_lang": languages, "_topic": topics}, "_source", source_power)
     weights = cells.where("tokens > 0").join(sources, "_source")
     for c in ("_lang", "_topic"):
         pairs = [F.lit(x) for pair in factors[c].items() for x in pair] or [F.lit(OTHER), F.lit(1.0)]
         weights = weights.withColumn("factor", F.col("factor") * F.element_at(F.create_map(*pairs), F.col(c)))
-    weights = weights.select("_source", "_lang", "_topic", "factor").checkpoint()
-    top = weights.agg(F.max("factor")).first()[0] or 1.0
-    drawn = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), text), F.lit(1 << 53)) / float(1 << 53)
-    share = F.when(F.col("_tokens") == 0, 1.0).otherwise(F.col("factor") / top)
+    weights = weights.select("_source", "_lang", "_topic", F.col("factor").alias("_factor")).checkpoint()
+    known = weights.agg(F.max("_factor").alias("top"), F.count("*").alias("cells")).first()
+    if known["cells"] <= BROADCAST_CELLS:
+        weights = F.broadcast(weights)
+    share = F.when(F.col("_tokens") == 0, 1.0).otherwise(F.col("_factor") / (known["top"] or 1.0))
     out = marked.join(weights, ["_source", "_lang", "_topic"], "left").withColumn("_p", F.coalesce(share, F.lit(1.0)))
-    return out.select(*docs.columns, F.col("_topic").alias("topic"), F.col("_tokens").alias("n_tokens"), F.col("_p").alias("probability"), (drawn < F.col("_p")).alias("sampled"))
+    added = {"topic": F.col("_topic"), "n_tokens": F.col("_tokens"), "probability": F.col("_p"), "sampled": F.col("_drawn") < F.col("_p")}
+    return out.select(*[c for c in keep if c not in added], *[value.alias(name) for name, value in added.items()])

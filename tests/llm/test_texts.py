@@ -48,7 +48,9 @@ def test_surrogates_are_distinct_when_candidates_collide(spark):
 
 def test_toxicity_is_learned_from_parts_of_words(spark):
     rng = random.Random(4)
-    word = lambda: "".join(rng.choice(["ka", "lo", "mi", "ru", "se", "ta"]) for _ in range(3))
+
+    def word():
+        return "".join(rng.choice(["ka", "lo", "mi", "ru", "se", "ta"]) for _ in range(3))
 
     def row(i):
         words, toxic = [word() for _ in range(rng.randrange(5, 60))], i % 4 == 0
@@ -106,6 +108,17 @@ def test_mixing_reaches_its_targets(spark):
     assert mixing.mix_documents(odd.limit(0), {"en": 1.0}, {mixing.OTHER: 1.0}).count() == 0
 
 
+def test_mixing_without_texts_and_with_clashing_columns(spark):
+    rows = [(i, "w " * (i % 9) + "copyright" * (i % 3 == 0), "en", f"s{i % 4}", 5, "x") for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, factor int, topic string")
+    targets = {"en": 1.0}, {"legal notices": 0.5, mixing.OTHER: 0.5}
+    whole = mixing.mix_documents(df, *targets)
+    assert whole.columns == ["doc_id", "text", "lang", "source", "factor", "topic", "n_tokens", "probability", "sampled"]
+    assert {r["topic"] for r in whole.select("topic").distinct().collect()} == {"legal notices", mixing.OTHER}
+    narrow = mixing.mix_documents(df, *targets, keep=["doc_id"])
+    assert sorted(narrow.collect()) == sorted(whole.select(narrow.columns).collect())
+
+
 def test_byte_bpe_equals_another_encoder_and_decodes_exactly(spark):
     bpe = ByteBPE.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     other = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=bpe.ranks, special_tokens={})
