@@ -3,7 +3,7 @@
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, data_dir)`` and returns
 a DataFrame, which ``run`` writes as Parquet in the shared folder and reads again as the
 next step's documents, so a lost executor never costs an earlier step. All but the last
-return the columns of ``documents``. Duplicates of an id are kept apart by their rows.
+return the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -24,10 +24,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group, and one row of it."""
-    groups = simhash.simhash_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(groups.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """Keep one document of each SimHash group: the smallest id, a missing one last.
+
+    Rows are told apart by id and text, so different documents that share an id, or have
+    none, are judged one by one.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), "text")
+    kept = simhash.simhash_groups(rows, id_col="key").where("key = component_id").select("key").distinct()
+    return rows.select("row", "key").join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,7 +42,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def sample_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics reach their target shares."""
-    return mixing.mix_documents(docs, jobs.LANGUAGES, jobs.TOPICS, source_power=0.95).where("sampled").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source", "lang")
+    return mixing.mix_documents(rows, jobs.LANGUAGES, jobs.TOPICS, source_power=0.95).where("sampled").select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
