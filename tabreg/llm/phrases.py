@@ -5,9 +5,9 @@
    documents confirms which phrases recur.
 2. Documents are dealt into blocks. Each task compiles the recurring phrases of its
    block into an Aho-Corasick automaton and streams the block's whole texts through
-   it, which locates every place where a repeated window can be.
-3. The windows around these places are counted by a 128-bit hash, and the earliest
-   document that holds a window keeps it.
+   it. A window can only be a repeated one if the phrase it selects is found there.
+3. These windows are grouped by a 96-bit hash, and the earliest document that holds a
+   window keeps it.
 
 Only hashes, ids and compressed texts are shuffled, in proportion to the input, and
 frequent phrases are combined before every shuffle.
@@ -89,14 +89,13 @@ def _sliding(x: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return pick(x[: len(x) - size + reach], x[size - reach :]) if reach < size else x
 
 
-def selected_phrases(words: np.ndarray, window: int, phrase: int) -> np.ndarray:
-    """Start positions of the phrases that have the smallest hash of some window."""
-    if len(words) < window:
+def selected_phrases(phrases: np.ndarray, around: int) -> np.ndarray:
+    """Positions of the phrases with the smallest hash of some window of ``around`` phrases."""
+    if len(phrases) < around:
         return np.zeros(0, dtype=np.int64)
-    hashes, around = sequence_hashes(words, phrase), window - phrase + 1
     edge = np.zeros(around - 1, dtype=np.uint64)
-    lowest = np.concatenate([edge, _sliding(hashes, around, np.minimum), edge])
-    return np.flatnonzero(_sliding(lowest, around, np.maximum) == hashes)
+    lowest = np.concatenate([edge, _sliding(phrases, around, np.minimum), edge])
+    return np.flatnonzero(_sliding(lowest, around, np.maximum) == phrases)
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -111,8 +110,8 @@ def _phrase_batches(batches: Iterator[pa.RecordBatch], window: int, phrase: int)
     for batch in batches:
         ids, found, times = [], [], []
         for i, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            words = word_hashes(_words(text.as_py()))
-            hashes, n = np.unique(sequence_hashes(words, phrase)[selected_phrases(words, window, phrase)], return_counts=True)
+            phrases = sequence_hashes(word_hashes(_words(text.as_py())), phrase)
+            hashes, n = np.unique(phrases[selected_phrases(phrases, window - phrase + 1)], return_counts=True)
             ids.append(np.full(len(n), i, dtype=np.int64))
             found.append(hashes)
             times.append(np.minimum(n, 2))
@@ -120,8 +119,8 @@ def _phrase_batches(batches: Iterator[pa.RecordBatch], window: int, phrase: int)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), _signed(np.concatenate(found)), pa.array(np.concatenate(times).astype(np.int8))], names=["id", "phrase", "times"])
 
 
-def _locate(texts: list[np.ndarray], recurring: list[np.ndarray], window: int, phrase: int) -> list[np.ndarray]:
-    """Start positions of the windows that hold a recurring phrase, for each text of a block."""
+def _locate(texts: list[np.ndarray], phrases: list[np.ndarray], recurring: list[np.ndarray], window: int, phrase: int) -> list[np.ndarray]:
+    """Start positions of the windows whose selected phrase recurs, for each text of a block."""
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
     codes = [(words >> np.uint64(32)).tolist() for words in texts]
     for words, starts in zip(codes, recurring):
@@ -130,17 +129,15 @@ def _locate(texts: list[np.ndarray], recurring: list[np.ndarray], window: int, p
     if not len(automaton):
         return [np.zeros(0, dtype=np.int64) for _ in texts]
     automaton.make_automaton()
-    out = []
-    for words in codes:
-        count = len(words) - window + 1
-        if count < 1:
+    out, around = [], window - phrase + 1
+    for words, hashes in zip(codes, phrases):
+        if len(words) < window:
             out.append(np.zeros(0, dtype=np.int64))
             continue
-        ends = np.fromiter((end for end, _ in automaton.iter(tuple(words))), dtype=np.int64)
-        change = np.zeros(count + 1, dtype=np.int64)
-        np.add.at(change, np.clip(ends - window + 1, 0, count), 1)
-        np.add.at(change, np.clip(ends - phrase + 2, 0, count), -1)
-        out.append(np.flatnonzero(np.cumsum(change[:count]) > 0))
+        at = np.fromiter((end for end, _ in automaton.iter(tuple(words))), dtype=np.int64) - phrase + 1
+        located = np.full(len(hashes), np.iinfo(np.uint64).max, dtype=np.uint64)
+        located[at] = hashes[at]
+        out.append(np.flatnonzero(_sliding(located, around, np.minimum) == _sliding(hashes, around, np.minimum)))
     return out
 
 
@@ -162,12 +159,13 @@ def _candidate_batches(batches: Iterator[pa.RecordBatch], window: int, phrase: i
             batch = whole.slice(first, BLOCK_TEXTS)
             words = [_words(zstandard.decompress(t.as_py()).decode()) for t in batch.column("packed")]
             hashes = [word_hashes(w) for w in words]
+            phrases = [sequence_hashes(w, phrase) for w in hashes]
             recurring = []
-            for w, once in zip(hashes, batch.column("once")):
-                starts = selected_phrases(w, window, phrase)
+            for found, once in zip(phrases, batch.column("once")):
+                starts = selected_phrases(found, window - phrase + 1)
                 once = once.values.to_numpy(zero_copy_only=False).view(np.uint64) if once.is_valid else np.zeros(0, dtype=np.uint64)
-                recurring.append(starts[~np.isin(sequence_hashes(w, phrase)[starts], once)])
-            runs = [_runs(x) for x in _locate(hashes, recurring, window, phrase)]
+                recurring.append(starts[~np.isin(found[starts], once)])
+            runs = [_runs(x) for x in _locate(hashes, phrases, recurring, window, phrase)]
             packed = [pack.compress(b" ".join(w)) for w in words]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary()), pa.array([r.tolist() for r in runs], pa.list_(pa.int32()))], names=["id", "packed", "runs"])
 
@@ -187,7 +185,7 @@ def _window_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
             if runs:
                 _, h, g = _window_hashes(zstandard.decompress(packed).split(), runs, window)
                 h, first = np.unique(h, return_index=True)
-                yield pa.RecordBatch.from_arrays([_signed(h), _signed(g[first]), pa.array(np.full(len(h), i, dtype=np.int64))], names=["h", "g", "id"])
+                yield pa.RecordBatch.from_arrays([_signed(h), pa.array((g[first] >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(np.full(len(h), i, dtype=np.int64))], names=["h", "g", "id"])
 
 
 def _cleaned_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -241,7 +239,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     blocks = texts.mapInArrow(packed, "id long, packed binary").join(once, "id", "left")
     found = blocks.mapInArrow(lambda b: _candidate_batches(b, window, phrase), "id long, packed binary, runs array<int>").checkpoint()
-    windows = found.mapInArrow(lambda b: _window_batches(b, window), "h long, g long, id long")
+    windows = found.mapInArrow(lambda b: _window_batches(b, window), "h long, g int, id long")
     owned = windows.groupBy("h", "g").agg(F.min("id").alias("id")).groupBy("id").agg(F.collect_list("h").alias("owned"))
     cleaned = found.join(owned, "id", "left").mapInArrow(lambda b: _cleaned_batches(b, window), "id long, n_words long, n_removed long, text string")
     return cleaned.select(F.when(F.col("id") != missing, F.col("id")).alias(id_col), "n_words", "n_removed", "text")
