@@ -20,8 +20,9 @@ CACHED_CHUNKS = 200_000
 CACHED_CHARS = 48
 SLICE_TEXTS = 128  # texts encoded at a time
 
-# A split match never crosses a space that text follows, so texts are cut there first.
-_CHUNKS = re.compile(r"(?= \S)")
+# A split match never crosses a space that text follows, so texts are cut there first,
+# but not at their start, which would leave an empty chunk.
+_CHUNKS = re.compile(r"(?!\A)(?= \S)")
 
 
 def byte_characters() -> dict[int, str]:

@@ -12,7 +12,7 @@ from tabreg.llm import chat, mixing, pii, syncmers, toxicity
 from tabreg.llm.byte_bpe import SPLIT_PATTERN, ByteBPE
 from tabreg.llm.token_counts import SPACE, UnigramCounter
 
-ODD_TEXTS = [None, "", " ", "a  b \n c\n\n", "it's  we'll", "<|endoftext|> x", "é ñ　x  y", "😀😀 a😀", "a" * 5000, "\x1c \x85 z ", "12,345.6 ?!", "中文字 文"]
+ODD_TEXTS = [None, "", " ", "a  b \n c\n\n", "it's  we'll", "<|endoftext|> x", "é ñ　x  y", "😀😀 a😀", "a" * 5000, "\x1c \x85 z ", "12,345.6 ?!", "中文字 文", " a", "  a", " a b", " é"]
 
 
 def test_surrogates_keep_format_identity_and_distinctness(spark):
