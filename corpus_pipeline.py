@@ -41,9 +41,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics reach their target shares."""
+    """Sample documents, scarce ones repeatedly, so that sources, languages and topics reach their target shares."""
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source", "lang")
-    return mixing.mix_documents(rows, jobs.LANGUAGES, jobs.TOPICS, source_power=0.95).where("sampled").select("row.*")
+    mixed = mixing.mix_documents(rows, jobs.LANGUAGES, jobs.TOPICS, source_power=0.95, size=jobs.SAMPLE_SIZE)
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from tabreg.sources.tables import read_table
 SURROGATE_KEY = "surrogates-1"  # a stand-in; real runs take theirs from a secret store
 LANGUAGES = {"en": 0.58, "de": 0.15, "fr": 0.15, "es": 0.12}
 TOPICS = {mixing.OTHER: 0.83, "legal notices": 0.05, "contacts": 0.045, "credentials and code": 0.04, "menus and tables": 0.035}
+SAMPLE_SIZE = 1.0  # tokens of the mixed corpus for each token of the documents
 
 
 def tokenizer_file(name: str) -> str:
@@ -68,8 +69,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampling probabilities that bring sources, languages and topics to their target shares."""
-    return mixing.mix_documents(read_table(spark, data_dir, "documents"), LANGUAGES, TOPICS, source_power=0.95, keep=("doc_id", "source", "lang"))
+    """Numbers of copies that bring sources, languages and topics to their target shares."""
+    return mixing.mix_documents(read_table(spark, data_dir, "documents"), LANGUAGES, TOPICS, source_power=0.95, keep=("doc_id", "source", "lang"), size=SAMPLE_SIZE)
 
 
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,15 +118,20 @@ def mix_documents(
     source_col: str = "source",
     language_col: str = "lang",
     keep: Sequence[str] | None = None,
+    size: float | None = None,
 ) -> DataFrame:
     """``docs`` with ``topic, n_tokens, probability, sampled``, which replace columns of these names.
 
     Tokens are raked to the shares in ``languages`` and ``topics`` (levels not named there
-    count as ``(other)``) and to source shares flattened by ``source_power``. The factors are
-    scaled so that the scarcest cell is kept whole, which makes every probability at most 1
-    and the expected shares exact; a document is sampled if the hash of its id and text is
-    below its probability. Missing sources form a source of their own. Texts without tokens
-    weigh nothing and are kept.
+    count as ``(other)``) and to source shares flattened by ``source_power``. A document is
+    sampled if the hash of its id and text is below its probability. Missing sources form a
+    source of their own. Texts without tokens weigh nothing and are kept.
+
+    ``size`` is the number of tokens to sample, as a multiple of those in ``docs``. Documents
+    of scarce cells are repeated to reach it: the columns ``weight``, the expected number of
+    copies, and ``copies``, the number drawn, are added, and ``probability`` is that of at
+    least one copy. Without ``size`` no document is repeated, so the scarcest cell, which is
+    kept whole, limits the whole sample.
 
     ``keep`` names the columns of ``docs`` to return, all by default. Without the text among
     them, texts are read once instead of twice.
@@ -154,11 +159,16 @@ def mix_documents(
     for c in ("_lang", "_topic"):
         pairs = [F.lit(x) for pair in factors[c].items() for x in pair] or [F.lit(OTHER), F.lit(1.0)]
         weights = weights.withColumn("factor", F.col("factor") * F.element_at(F.create_map(*pairs), F.col(c)))
-    weights = weights.select("_source", "_lang", "_topic", F.col("factor").alias("_factor")).checkpoint()
-    known = weights.agg(F.max("_factor").alias("top"), F.count("*").alias("cells")).first()
+    weights = weights.select("_source", "_lang", "_topic", F.col("factor").alias("_factor"), (F.col("factor") * F.col("tokens")).alias("_mass"), F.col("tokens").alias("_all")).checkpoint()
+    known = weights.agg(F.max("_factor").alias("top"), F.sum("_mass").alias("mass"), F.sum("_all").alias("tokens"), F.count("*").alias("cells")).first()
+    unit = known["top"] if size is None or not known["cells"] else known["mass"] / (size * known["tokens"])
+    weights = weights.drop("_mass", "_all")
     if known["cells"] <= BROADCAST_CELLS:
         weights = F.broadcast(weights)
-    share = F.when(F.col("_tokens") == 0, 1.0).otherwise(F.col("_factor") / (known["top"] or 1.0))
-    out = marked.join(weights, ["_source", "_lang", "_topic"], "left").withColumn("_p", F.coalesce(share, F.lit(1.0)))
-    added = {"topic": F.col("_topic"), "n_tokens": F.col("_tokens"), "probability": F.col("_p"), "sampled": F.col("_drawn") < F.col("_p")}
+    share = F.when(F.col("_tokens") == 0, 1.0).otherwise(F.col("_factor") / (unit or 1.0))
+    out = marked.join(weights, ["_source", "_lang", "_topic"], "left").withColumn("_w", F.coalesce(share, F.lit(1.0)))
+    added = {"topic": F.col("_topic"), "n_tokens": F.col("_tokens"), "probability": F.least("_w", F.lit(1.0)), "sampled": F.col("_drawn") < F.col("_w")}
+    if size is not None:
+        whole = F.floor("_w")
+        added |= {"weight": F.col("_w"), "copies": whole + (F.col("_drawn") < F.col("_w") - whole).cast("long")}
     return out.select(*[c for c in keep if c not in added], *[value.alias(name) for name, value in added.items()])

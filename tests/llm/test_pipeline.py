@@ -29,3 +29,9 @@ def test_sampling_keeps_the_rows_as_they_are(spark):
     assert sampled.columns == docs.columns and sampled.count() > 0
     assert sampled.exceptAll(docs).count() == 0
     assert corpus_pipeline.sample_mix(spark, docs.limit(0), "").count() == 0
+
+
+def test_sampling_repeats_rows_of_a_scarce_topic(spark):
+    rows = [(i, "plain words " * 10 + "copyright" * (i == 0), "en", "web", 1) for i in range(400)]
+    sampled = corpus_pipeline.sample_mix(spark, spark.createDataFrame(rows, COLUMNS), "")
+    assert sampled.where("doc_id = 0").count() > 10 and sampled.select("doc_id").distinct().count() > 300

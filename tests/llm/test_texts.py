@@ -108,6 +108,17 @@ def test_mixing_reaches_its_targets(spark):
     assert mixing.mix_documents(odd.limit(0), {"en": 1.0}, {mixing.OTHER: 1.0}).count() == 0
 
 
+def test_a_scarce_topic_is_repeated_and_shrinks_no_other(spark):
+    rows = [(i, "w " * 20 + "copyright" * (i % 100 == 0), "en", f"s{i % 3}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = mixing.mix_documents(df, {"en": 1.0}, {"legal notices": 0.2, mixing.OTHER: 0.8}, source_power=1.0, size=1.0)
+    drawn = {r["topic"]: r for r in mixed.groupBy("topic").agg(F.sum(F.col("copies") * F.col("n_tokens")).alias("t"), F.min("copies").alias("least"), F.mean(F.col("sampled").cast("int")).alias("kept")).collect()}
+    total = sum(r["t"] for r in drawn.values())
+    assert total == pytest.approx(mixed.agg(F.sum("n_tokens")).first()[0], rel=0.05)
+    assert drawn["legal notices"]["t"] / total == pytest.approx(0.2, abs=0.02) and drawn["legal notices"]["least"] >= 19
+    assert drawn[mixing.OTHER]["kept"] == pytest.approx(0.8, abs=0.04)
+
+
 def test_mixing_without_texts_and_with_clashing_columns(spark):
     rows = [(i, "w " * (i % 9) + "copyright" * (i % 3 == 0), "en", f"s{i % 4}", 5, "x") for i in range(200)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, factor int, topic string")
