@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -12,6 +13,7 @@ from tabreg.session import work_dir
 
 OTHER = "(other)"
 BROADCAST_CELLS = 100_000
+COMPROMISE = 0.9  # exponent of each correction when targets contradict each other
 
 # What a text is about, by the first pattern found in it.
 TOPICS = {
@@ -47,6 +49,11 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], spread: s
     factor of each level of ``spread`` as a table and those of the other columns. Each
     round is one aggregation: the factors of ``spread`` follow from the others row by row,
     and only sums over the few levels named in ``targets`` reach the driver.
+
+    Targets that contradict each other, such as a large source in one language with a small
+    share, get a compromise: corrections raised to ``COMPROMISE`` settle where the shares of
+    all columns are near their targets in relative entropy and every cell keeps a weight above
+    0. A warning then names the shares reached.
     """
     names = list(targets)
     levels, wanted = {}, {}
@@ -78,28 +85,45 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], spread: s
             return out
 
         mass = F.aggregate("_cells", F.lit(0.0), lambda s, c: s + weighted(c))
-        return per_level.withColumn("_factor", F.col("_aim") / mass)
+        return per_level.withColumn("_mass", mass).withColumn("_factor", F.pow(F.col("_aim") / F.col("_mass"), F.lit(pull)))
 
-    for _ in range(max_rounds):
+    pull, before = 1.0, None
+    for done in range(2 * max_rounds):
         if not all(levels.values()):
             break
         sums = with_factor().select("_factor", F.explode("_cells").alias("c")).groupBy(*[F.col(f"c.{n}").alias(n) for n in names]).agg(F.sum(F.col("_factor") * F.col("c.tokens")).alias("w")).collect()
         table = np.zeros([len(levels[c]) for c in names])
         for r in sums:
             table[tuple(levels[c].index(r[c]) for c in names)] = r["w"]
-        before = _shares(table, factors, names)
-        if max(np.abs(before[c] - wanted[c]).max() for c in names) <= tolerance:
+        last, before = before, _shares(table, factors, names)
+        moved = _distance(before, last) if last else np.inf
+        if _distance(before, wanted) <= tolerance or (pull < 1 and moved <= tolerance):
             break
+        if pull == 1 and (moved <= tolerance / 100 or done >= max_rounds - 1):
+            pull, before, factors = COMPROMISE, None, {c: np.ones(len(levels[c])) for c in names}
+            continue
+        now = before
         for _ in range(1000):
+            earlier = now
             for c in names:
-                factors[c] = factors[c] * wanted[c] / _shares(table, factors, names)[c]
-            if max(np.abs(_shares(table, factors, names)[c] - wanted[c]).max() for c in names) <= tolerance / 10:
+                factors[c] = (factors[c] * wanted[c] / _shares(table, factors, names)[c]) ** pull
+            now = _shares(table, factors, names)
+            if _distance(now, wanted) <= tolerance / 10 or _distance(now, earlier) <= tolerance / 1000:
                 break
-    else:
-        raise ValueError(f"the targets were not reached within {max_rounds} rounds; they may contradict each other")
+    if pull < 1:
+        reached = with_factor().select("_aim", (F.col("_factor") * F.col("_mass")).alias("w"))
+        whole = reached.agg(F.sum("w")).first()[0]
+        gap = reached.agg(F.max(F.abs(F.col("w") / whole - F.col("_aim")))).first()[0]
+        found = {c: {v: (round(float(x), 4), round(float(y), 4)) for v, x, y in zip(levels[c], before[c], wanted[c])} for c in names}
+        warnings.warn(f"the target shares contradict each other; reached and wanted: {found}; largest gap of {spread}: {gap:.4f}", stacklevel=2)
     return with_factor().select(spread, F.col("_factor").alias("factor")), {c: dict(zip(levels[c], factors[c].tolist())) for c in names}
 
 
+def _distance(a: Mapping[str, np.ndarray], b: Mapping[str, np.ndarray]) -> float:
+    """Largest difference between two sets of shares."""
+    return max(np.abs(a[c] - b[c]).max() for c in a)
+
+
 def _shares(table: np.ndarray, factors: Mapping[str, np.ndarray], names: list[str]) -> dict[str, np.ndarray]:
     """Share of each level of each column under the factors."""
     for axis, c in enumerate(names):

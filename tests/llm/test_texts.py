@@ -119,6 +119,21 @@ def test_a_scarce_topic_is_repeated_and_shrinks_no_other(spark):
     assert drawn[mixing.OTHER]["kept"] == pytest.approx(0.8, abs=0.04)
 
 
+def test_contradictory_targets_give_a_compromise(spark):
+    # A third of the tokens come from a source that has only German texts.
+    rows = [(i, "w " * 20, "de" if i % 3 == 0 or i % 7 == 0 else "en", "hot" if i % 3 == 0 else f"s{i % 2}") for i in range(2100)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    with pytest.warns(UserWarning, match="contradict"):
+        mixed = mixing.mix_documents(df, {"en": 0.85, "de": 0.15}, {mixing.OTHER: 1.0}, source_power=1.0, size=1.0).cache()
+    assert mixed.count() == len(rows) and mixed.where("weight is null or weight <= 0").count() == 0
+    weights = {r[0]: r[1] for r in mixed.groupBy("lang").agg(F.sum("weight")).collect()}
+    assert 0.15 < weights["de"] / len(rows) < 0.33 and sum(weights.values()) == pytest.approx(len(rows))
+    # Each source in a language of its own.
+    apart = df.where("source = 'hot' or (source = 's0' and lang = 'en')")
+    with pytest.warns(UserWarning, match="contradict"):
+        assert mixing.mix_documents(apart, {"en": 0.9, "de": 0.1}, {mixing.OTHER: 1.0}, size=1.0).where("weight > 0").count() == apart.count()
+
+
 def test_mixing_without_texts_and_with_clashing_columns(spark):
     rows = [(i, "w " * (i % 9) + "copyright" * (i % 3 == 0), "en", f"s{i % 4}", 5, "x") for i in range(200)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, factor int, topic string")
