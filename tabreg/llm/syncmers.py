@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 PIECE = r"\S{1,12}"
 K, S = 5, 2
+SURE = 2 * K - S - 1  # every text of so many pieces has an anchor
 ANCHORS = 128
 
 
@@ -27,7 +28,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def syncmers(text: Column) -> Column:
     """Anchors of a text: an array of ``position`` (piece number, from 0) and ``hash``.
 
-    A text of fewer than ``K`` pieces has every piece as an anchor; a NULL or blank one none.
+    A text of fewer than ``SURE`` pieces has every piece as an anchor; a NULL or blank one none.
     """
     pieces = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), lambda p: F.xxhash64(p))
 
@@ -43,7 +44,7 @@ def syncmers(text: Column) -> Column:
             return F.filter(F.transform(m, anchor), lambda a: a.isNotNull())
 
         short = F.transform(h, lambda x, i: F.struct(i.alias("position"), x.alias("hash")))
-        return F.when(F.size(h) < K, short).otherwise(_let(inner, at))
+        return F.when(F.size(h) < SURE, short).otherwise(_let(inner, at))
 
     return _let(pieces, anchors)
 

@@ -79,6 +79,17 @@ def test_fingerprints_tell_shared_text(spark):
     assert got[2] > 0.95 and got[3] == pytest.approx(0.75, abs=0.15) and 0 < got[5] < 1
 
 
+def test_different_short_texts_are_not_alike(spark):
+    def words(i, n):
+        return [f"w{i}x{j}" for j in range(n)]
+
+    rows = [(" ".join(words(i, n)), " ".join(words(-i, n)), " ".join([*words(i, n - 1), "other"])) for i in range(1, 100) for n in (5, 6, 7)]
+    a, b, edited = (syncmers.fingerprint(F.col(c)) for c in "abc")
+    found = spark.createDataFrame(rows, "a string, b string, c string").select(a.alias("a"), syncmers.likeness(a, b).alias("b"), syncmers.likeness(a, edited).alias("c"), F.size(F.split("a", " ")).alias("n")).collect()
+    assert all(r["a"] and r["b"] == 0 for r in found)
+    assert all(0.7 < r["c"] < 1 for r in found if r["n"] < 7)
+
+
 def test_next_rows_wrap_around(spark):
     ids = random.Random(1).sample(range(10**6), 500)
     out = syncmers.with_next_row(spark.createDataFrame([(i, str(i)) for i in ids], "id long, text string"), "id", ["text"])
