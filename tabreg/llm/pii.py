@@ -7,6 +7,8 @@ whole corpus. Everything is DataFrame expressions.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from tabreg.session import work_dir
 
 FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|г-жа|κα)"
 MALE = r"(?:Mr|Herr|Monsieur|Señor|Sr|Signor|г-н|κος)"
-NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
+NAME = r"\p{Lu}(?:\p{L}|['’-](?=\p{L})(?!s(?!\p{L})))++"  # without a genitive 's
+INITIALS = r"(?:\p{Lu}\.-?)++"
+PERSON = rf"(?:{INITIALS} )*+{NAME}(?: (?:{INITIALS} )*+{NAME})*+"
 
 # What is detected, in order of precedence.
 PATTERNS = {
@@ -23,10 +27,10 @@ PATTERNS = {
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d.])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\d)",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
-    "key": r"\bAKIA[0-9A-Z]{12,124}\b",
-    "secret": r"\b(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}\"?[^\s\"]{6,512}",
-    "woman": rf"(?<!\p{{L}}){FEMALE}\.? {NAME}(?: {NAME})?",
-    "man": rf"(?<!\p{{L}}){MALE}\.? {NAME}(?: {NAME})?",
+    "key": r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{12,}+(?![a-z])",
+    "secret": r"(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}\"?[^\s\"]{6,}+",
+    "woman": rf"(?<!\p{{L}}){FEMALE}\.? {PERSON}",
+    "man": rf"(?<!\p{{L}}){MALE}\.? {PERSON}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -37,6 +41,7 @@ SCRIPTS = {
     r"\p{L}": ("bdfghklmnprst", "aeiou", "a", "n"),
 }
 ALPHABETS = (("[0-9]", "0123456789"), ("[a-z]", "abcdefghijklmnopqrstuvwxyz"), ("[A-Z]", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+INITIAL_LETTERS = ("abcdefghijklmnopqrstuvwxyz", "àáâäåæçčéèêëíîïłñóôöøśšúûüýžź", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω")
 DIGITS_ONLY = ("card", "phone", "ssn")
 MAX_ATTEMPTS = 100
 
@@ -56,17 +61,21 @@ def _kind(mention: Column) -> Column:
 def _units(mention: Column, kind: Column) -> Column:
     """The parts of a mention that get a surrogate of their own: type and canonical value.
 
-    A name's last word is a surname, shared by all who bear it; numbers are reduced to
+    A name's last word is a surname, shared by all who bear it; initials stay initials; numbers are reduced to
     their digits, so that every way to write one is the same number."""
 
     def unit(kind: Column, value: Column) -> Column:
         return F.struct(kind.alias("kind"), value.alias("value"))
 
-    names = F.split(F.lower(F.regexp_extract(mention, rf"^\S+ ({NAME}(?: {NAME})?)$", 1)), " ")
+    names = F.split(F.lower(F.regexp_extract(mention, rf"^\S+ ({PERSON})$", 1)), " ")
     whole = F.when(kind.isin(*DIGITS_ONLY), F.regexp_replace(mention, "[^0-9]", "")).when(kind == "email", F.lower(mention))
     whole = whole.when(kind == "secret", F.regexp_extract(mention, r"[=:]\s*\"?([^\s\"]+)$", 1)).otherwise(mention)
-    person = F.transform(names, lambda n, i: unit(F.when(i == F.size(names) - 1, F.lit("surname")).otherwise(kind), n))
-    return F.when(kind.isin("woman", "man"), person).otherwise(F.array(unit(kind, whole)))
+
+    def person(words: Column) -> Column:
+        return F.transform(words, lambda n, i: unit(F.when(n.contains("."), F.lit("initial")).when(i == F.size(words) - 1, F.lit("surname")).otherwise(kind), n))
+
+    people = F.element_at(F.transform(F.array(names), person), 1)  # splits the name once
+    return F.when(kind.isin("woman", "man"), people).otherwise(F.array(unit(kind, whole)))
 
 
 def _pick(alphabet: str, seed: Column, position: Column) -> Column:
@@ -99,7 +108,7 @@ def _surrogate(kind: Column, value: Column, seed: Column, attempt: Column) -> Co
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (F.pmod(F.xxhash64(seed, i), F.lit(254)) + 1).cast("string")), ".")
     top = F.regexp_extract(value, r"(\.[^.]+)$", 1)
     address = F.concat(F.array_join(F.transform(characters(F.concat(F.repeat(F.lit("a"), F.greatest(attempt - 4, F.lit(0))), F.regexp_replace(value, r"\.[^.]+$", ""))), same_class), ""), top)
-    hexadecimal = F.substring(F.repeat(F.sha2(seed, 256), 9), F.lit(1), F.length(longer))
+    hexadecimal = F.substring(F.repeat(F.sha2(seed, 256), (F.length(longer) / 64 + 1).cast("int")), F.lit(1), F.length(longer))
     return (
         F.when(kind.isin("woman", "man", "surname"), spelled)
         .when(kind == "ip", octets)
@@ -119,6 +128,14 @@ def _name_letter(consonants: str, vowels: str, seed: Column):
     return letter
 
 
+def _other_initials(value: Column, key: str) -> Column:
+    """Initials moved along their alphabet by a step that ``key`` decides, so that different
+    ones stay different."""
+    step = int.from_bytes(hashlib.sha256(key.encode()).digest()[:8], "big")
+    turned = [a[n:] + a[:n] for a in INITIAL_LETTERS for n in [1 + step % (len(a) - 1)]]
+    return F.translate(value, "".join(INITIAL_LETTERS), "".join(turned))
+
+
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Give each distinct ``kind, value`` a ``surrogate`` of its own that is no real value.
 
@@ -154,7 +171,7 @@ def _rendered(mention: Column, kind: Column, surrogates: Column) -> Column:
     label = F.regexp_extract(mention, r"^([^=:]+[=:]\s*\"?)", 1)
     shouted = (mention == F.upper(mention)) & (mention != F.lower(mention))
     return (
-        F.when(kind.isin("woman", "man"), F.concat(title, F.initcap(F.array_join(surrogates, " "))))
+        F.when(kind.isin("woman", "man"), F.concat(title, F.array_join(F.transform(surrogates, lambda s: F.when(s.contains("."), F.upper(s)).otherwise(F.initcap(s))), " ")))
         .when(kind.isin(*DIGITS_ONLY), digits)
         .when(kind == "secret", F.concat(label, first))
         .when((kind == "email") & shouted, F.upper(first))
@@ -162,9 +179,21 @@ def _rendered(mention: Column, kind: Column, surrogates: Column) -> Column:
     )
 
 
+def _without_names(text: Column, people: Column) -> Column:
+    """``text`` with each capitalised word that ``people`` (value, surrogate) names replaced."""
+    word = rf"(?<!\p{{L}}){NAME}"
+
+    def other(before: Column, w: Column) -> Column:
+        new = F.get(F.filter(people, lambda p: p["value"] == F.lower(w)), F.lit(0))["surrogate"]
+        return F.concat(before, F.coalesce(F.when(w == F.upper(w), F.upper(new)).otherwise(F.initcap(new)), w, F.lit("")))
+
+    return F.array_join(F.zip_with(F.split(text, word, -1), F.regexp_extract_all(text, F.lit(word), F.lit(0)), other), "")
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with every mention in ``text_col`` replaced; other columns and all rows stay.
 
+    Names are found by a title before them, and then without one in the rest of the same text.
     A NULL text stays NULL, and a text without personal data as it is. ``key`` decides the
     surrogates: keep it secret, and keep it to get the same ones again. Only mentions are
     exchanged between tasks, and texts once, to meet their surrogates.
@@ -178,13 +207,16 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     mentions = spots.select("mention").distinct().withColumn("mention_kind", _kind(F.col("mention")))
     parts = mentions.select("*", F.posexplode(_units(F.col("mention"), F.col("mention_kind"))).alias("at", "unit"))
     parts = parts.select("mention", "mention_kind", "at", "unit.kind", "unit.value").checkpoint()
-    surrogates = assign_surrogates(parts.select("kind", "value").distinct().checkpoint(), key)
-    words = parts.join(surrogates, ["kind", "value"]).groupBy("mention", "mention_kind").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate")))["surrogate"].alias("words"))
-    replaced = words.select("mention", _rendered(F.col("mention"), F.col("mention_kind"), F.col("words")).alias("replacement"))
-    lists = spots.join(replaced, "mention").groupBy(*names).agg(F.map_from_entries(F.collect_list(F.struct("mention", "replacement"))).alias("_new"))
+    units = parts.select("kind", "value").distinct().checkpoint()
+    initials = units.where("kind = 'initial'").withColumn("surrogate", _other_initials(F.col("value"), key))
+    surrogates = assign_surrogates(units.where("kind != 'initial'"), key).unionByName(initials)
+    words = parts.join(surrogates, ["kind", "value"]).groupBy("mention", "mention_kind").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate", "kind", "value"))).alias("words"))
+    people = F.transform(F.filter("words", lambda w: w["kind"].isin("woman", "man", "surname")), lambda w: F.struct(w["value"].alias("value"), w["surrogate"].alias("surrogate")))
+    replaced = words.select("mention", _rendered(F.col("mention"), F.col("mention_kind"), F.col("words.surrogate")).alias("replacement"), people.alias("people"))
+    lists = spots.join(replaced, "mention").groupBy(*names).agg(F.map_from_entries(F.collect_list(F.struct("mention", "replacement"))).alias("_new"), F.sort_array(F.array_distinct(F.flatten(F.collect_list("people")))).alias("_people"))
 
     joined = docs.select("*", *hashes).join(lists, names, "left")
     new = F.transform(find_personal_data(text), lambda m: F.element_at("_new", m))
-    mended = F.zip_with(F.split(text, ANY, -1), new, lambda before, name: F.concat(before, F.coalesce(name, F.lit(""))))
+    mended = F.zip_with(F.split(text, ANY, -1), new, lambda before, name: F.concat(F.when(F.size("_people") > 0, _without_names(before, F.col("_people"))).otherwise(before), F.coalesce(name, F.lit(""))))
     out = F.when(F.col("_new").isNull(), text).otherwise(F.array_join(mended, ""))
     return joined.select(*[out.alias(c) if c == text_col else F.col(c) for c in docs.columns])

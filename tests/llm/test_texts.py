@@ -39,6 +39,23 @@ def test_surrogates_keep_format_identity_and_distinctness(spark):
     assert text[5].startswith("г-жа ") and all("а" <= c <= "я" for c in text[5].split()[1].lower())
 
 
+def test_long_names_and_secrets_leave_nothing_behind(spark):
+    # Invented people and credentials.
+    long = "q7Zk" * 300
+    rows = [
+        (1, "Mr. John Fitzgerald Kennedy met Mr. J. Smith. Later Kennedy's car hit SMITH and John; Kennedyan stays."),
+        (2, f"access_token=abc123def client_secret: zyx987wvu password={long} token={'0af3' * 300} end"),
+        (3, "Mr. " + "Abcd " * 5000),
+    ]
+    text = {r["doc_id"]: r["text"] for r in pii.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    words = text[1].replace("Kennedyan", "").split()
+    assert not any(name in text[1].replace("Kennedyan", "") for name in ("John", "Fitzgerald", "Kennedy", "J.", "Smith", "SMITH"))
+    assert words[6][1] == "." and words[9] == words[3] + "'s" and words[12] == words[7].strip(".").upper() and words[14] == words[1] + ";"
+    assert text[1].endswith("Kennedyan stays.")
+    assert not any(secret in text[2] for secret in ("abc123", "zyx987", "q7Zk", "0af30af3")) and len(text[2]) == len(rows[1][1])
+    assert "Abcd" not in text[3]
+
+
 def test_surrogates_are_distinct_when_candidates_collide(spark):
     entities = spark.createDataFrame([("surname", f"{a}{b}") for a in "abcdefgh" for b in "abcdefgh"], "kind string, value string")
     rows = pii.assign_surrogates(entities, "key").collect()
