@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +45,9 @@ PARAM_TYPES = {
 }
 
 
-def _threads(df: DataFrame) -> int:
-    # One fitting thread per core: each fit is a chain of small jobs, so running
-    # as many grid points at once as there are cores keeps every core busy.
-    return max(1, df.sparkSession.sparkContext.defaultParallelism)
+# Models fitted at a time unless the caller says otherwise. The driver holds all of them,
+# so the number doesn't follow the size of the cluster.
+FITTING_THREADS = 4
 
 
 def param_grid(estimator, spec: Sequence[tuple[str, list]]):
@@ -79,43 +79,68 @@ def cross_validate(
     fold_col: str = "fold",
     folds: int = 5,
     label: str = "price",
-    parallelism: int | None = None,
+    parallelism: int = FITTING_THREADS,
 ) -> GridSearch:
     """Fit every grid point on k - 1 folds, score the k-th, average; the winner
     (lowest mean RMSE, first on ties) is refitted on all training rows.
 
-    All (fold, point) fits are submitted to one pool of threads, so a small grid
-    still keeps every core busy: Spark's ``CrossValidator`` only runs the points of
-    one fold at a time. The training rows should be persisted by the caller;
-    each fold is a filter over them.
+    All fits are submitted to one pool of threads, so a small grid still keeps the
+    cluster busy: Spark's ``CrossValidator`` only runs the points of one fold at a time.
+    Forests that differ only in their number of trees are fitted once, with the most
+    trees: every tree is grown on its own, so the first m of them are a forest of m. The
+    training rows should be persisted by the caller; each fold is a filter over them.
     """
-    parallelism = parallelism or _threads(train)
     maps = param_grid(estimator, spec)
-    evaluator = rmse_evaluator(label)
     sides = [
         (train.where(F.col(fold_col) != F.lit(k)), train.where(F.col(fold_col) == F.lit(k))) for k in range(folds)
     ]
+    nested = _nested_forests(maps) if isinstance(estimator, RandomForestRegressor) else {i: [i] for i in range(len(maps))}
 
-    def fit_and_score(task: tuple[int, int]) -> float:
+    def fit_and_score(task: tuple[int, int]) -> dict[int, float]:
         k, i = task
         fit_rows, held_out = sides[k]
         model = estimator.fit(fit_rows, maps[i])
-        return evaluator.evaluate(model.transform(held_out))
+        if nested[i] == [i]:
+            return {i: rmse_evaluator(label).evaluate(model.transform(held_out))}
+        sizes = [maps[j][estimator.numTrees] for j in nested[i]]
+        return dict(zip(nested[i], forest_prefix_rmse(model, held_out, sizes, label)))
 
-    tasks = [(k, i) for k in range(folds) for i in range(len(maps))]
+    tasks = [(k, i) for k in range(folds) for i in nested]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         scores = list(pool.map(inheritable_thread_target(train.sparkSession)(fit_and_score), tasks))
-    metrics = np.asarray(scores).reshape(folds, len(maps)).mean(axis=0)
+    metrics = np.zeros(len(maps))
+    for found in scores:
+        for i, rmse in found.items():
+            metrics[i] += rmse / folds
     best = int(np.argmin(metrics))
     best_model = estimator.fit(train, maps[best])
     return GridSearch([float(m) for m in metrics], best, best_model, maps)
 
 
+def _nested_forests(maps: list[dict]) -> dict[int, list[int]]:
+    """Grid points that differ only in ``numTrees``, under the one with the most trees."""
+    alike: dict[tuple, list[int]] = {}
+    trees = [next((v for p, v in m.items() if p.name == "numTrees"), 0) for m in maps]
+    for i, m in enumerate(maps):
+        alike.setdefault(tuple(sorted((p.name, v) for p, v in m.items() if p.name != "numTrees")), []).append(i)
+    return {max(points, key=lambda i: trees[i]): points for points in alike.values()}
+
+
+def forest_prefix_rmse(model, rows: DataFrame, sizes: Sequence[int], label: str = "price") -> list[float]:
+    """RMSE on ``rows`` of the forests made of a fitted forest's first ``m`` trees, for each
+    ``m`` in ``sizes``; every tree scores the rows once."""
+    scored = rows.select(label, model.getFeaturesCol())
+    for i, tree in enumerate(model.trees[: max(sizes)]):
+        scored = tree.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(f"tree_{i}").transform(scored)
+    errors = [sum(F.col(f"tree_{i}") for i in range(m)) / m - F.col(label) for m in sizes]
+    row = scored.agg(*[F.sqrt(F.avg(e * e)).alias(f"rmse_{j}") for j, e in enumerate(errors)]).first()
+    return list(row)
+
+
 def holdout_search(
-    train: DataFrame, estimator, spec, train_ratio: float = 0.75, label: str = "price", seed: int = 12345, parallelism: int | None = None
+    train: DataFrame, estimator, spec, train_ratio: float = 0.75, label: str = "price", seed: int = 12345, parallelism: int = FITTING_THREADS
 ):
     """Tune on one random split of the training rows instead of k folds."""
-    parallelism = parallelism or _threads(train)
     tvs = TrainValidationSplit(
         estimator=estimator,
         estimatorParamMaps=param_grid(estimator, spec),

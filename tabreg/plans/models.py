@@ -3,6 +3,7 @@ scores of the held-out side."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
@@ -13,10 +14,10 @@ from pyspark.sql import types as T
 from tabreg.operators import evaluate, models, pca, split
 from tabreg.operators.features import FeatureEncoder
 from tabreg.plans.features import SPLIT_SEED, TEST_SHARE, compact_rows, wide_rows
+from tabreg.session import work_dir
 
 FOLDS = 5
 PCA_COMPONENTS = 5
-MODEL_PARTITIONS = 16
 PREDICTION_COLUMNS = ["listing_id", "price", "prediction", "per_error"]
 
 
@@ -24,8 +25,8 @@ PREDICTION_COLUMNS = ["listing_id", "price", "prediction", "per_error"]
 class ModelFrames:
     """Training and test rows that share one persisted, encoded copy.
 
-    Use it in a ``with`` block around the fits: the copy is released at its end, and what
-    is read later is computed again from the source.
+    Use it in a ``with`` block around the fits and the scoring: the copy is released at its
+    end, and what is read later is computed again from the source.
     """
 
     train: DataFrame
@@ -40,19 +41,32 @@ class ModelFrames:
         self.cached.unpersist()
 
 
-def split_frames(rows: DataFrame, folds: bool = False, partitions: int = MODEL_PARTITIONS) -> ModelFrames:
+def model_partitions(rows: int) -> int:
+    """Partitions for a training table: (rows / 20,000) to the power 2/3.
+
+    Every tree level is a job of its own, so a small table wants few tasks, while the rows
+    per task may grow slowly with the table: 33,000 rows get 2 partitions, 3.3 million 31
+    and 3.3 billion about 3,000 of a million rows each.
+    """
+    return max(1, math.ceil((rows / 20_000) ** (2 / 3)))
+
+
+def split_frames(rows: DataFrame, folds: bool = False) -> ModelFrames:
     """Training and test rows by the seeded key hash (and, with ``folds``, a hash-based
     ``fold`` column for cross-validation).
 
     Tree ensembles draw their samples partition by partition, so the rows are always dealt
-    by key into ``partitions`` sorted partitions: results follow neither the number of
-    cores nor the layout of the input. Raise ``partitions`` with the number of rows.
+    by key into sorted partitions, as many as ``model_partitions`` gives for their number:
+    results follow neither the number of cores nor the layout of the input.
     """
     cols = list(rows.columns)
     tagged = split.with_split(rows, "listing_id", SPLIT_SEED, TEST_SHARE)
     if folds:
         tagged = split.with_folds(tagged, "listing_id", FOLDS, SPLIT_SEED)
-    tagged = tagged.repartition(partitions, "listing_id").sortWithinPartitions("listing_id", "price").persist()
+    tagged = tagged.repartition(model_partitions(rows.count()), "listing_id").sortWithinPartitions("listing_id", "price")
+    # Every task of a fit carries the plan behind its rows; the checkpoint keeps it short.
+    work_dir(rows.sparkSession)
+    tagged = tagged.checkpoint().persist()
     train = tagged.where(F.col("split") == "train").select(*cols, *(["fold"] if folds else []))
     test = tagged.where(F.col("split") == "test").select(*cols)
     return ModelFrames(train, test, tagged)
@@ -87,9 +101,12 @@ def pca_model_frames(spark: SparkSession, data_dir: str, folds: bool = False) ->
 
 
 def _predictions(estimator, frames: ModelFrames) -> DataFrame:
+    """Fit on the training side and score the test side. The scores are checkpointed, so
+    reading them neither encodes the rows again nor needs the released copy."""
+    work_dir(frames.test.sparkSession)
     with frames:
         model = estimator.fit(frames.train)
-    return models.score(model, frames.test).select(*PREDICTION_COLUMNS)
+        return models.score(model, frames.test).select(*PREDICTION_COLUMNS).checkpoint()
 
 
 # ---------------------------------------------------------------- queries
@@ -173,11 +190,12 @@ def price_band_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         median = frames.train.agg(F.percentile(F.col("price"), F.lit(0.5)).alias("m")).collect()[0]["m"]
         band = (F.col("price") >= F.lit(float(median))).cast("int")
         fitted = models.logistic_regression().fit(frames.train.withColumn("band", band))
-    scored = models.positive_probability(fitted.transform(frames.test.withColumn("band", band)))
-    return scored.select(
-        "listing_id",
-        "price",
-        "band",
-        F.col("probability").cast("double").alias("probability"),
-        (F.col("probability") > F.lit(0.5)).cast("int").alias("predicted"),
-    )
+        scored = models.positive_probability(fitted.transform(frames.test.withColumn("band", band)))
+        work_dir(spark)
+        return scored.select(
+            "listing_id",
+            "price",
+            "band",
+            F.col("probability").cast("double").alias("probability"),
+            (F.col("probability") > F.lit(0.5)).cast("int").alias("predicted"),
+        ).checkpoint()

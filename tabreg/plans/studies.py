@@ -25,7 +25,7 @@ def _frames(spark: SparkSession, data_dir: str, family: str) -> ModelFrames:
     return (pca_model_frames if family == "pca_linear" else compact_model_frames)(spark, data_dir, folds=True)
 
 
-def grid_search(frames: ModelFrames, family: str, parallelism: int | None = None) -> tuning.GridSearch:
+def grid_search(frames: ModelFrames, family: str, parallelism: int = tuning.FITTING_THREADS) -> tuning.GridSearch:
     """Cross-validate a family's grid; ``parallelism`` bounds the models fitted at a time,
     all of which the driver holds."""
     make, spec = FAMILIES[family]
@@ -58,7 +58,7 @@ def tree_grid_cv_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return _grid_results(spark, data_dir, "tree")
 
 
-def best_grid_params(spark: SparkSession, data_dir: str, parallelism: int | None = None) -> DataFrame:
+def best_grid_params(spark: SparkSession, data_dir: str, parallelism: int = tuning.FITTING_THREADS) -> DataFrame:
     """The winning point and its mean validation RMSE for each family."""
     found = {}
     for families in (["linear", "forest", "tree"], ["pca_linear"]):
@@ -93,7 +93,7 @@ def holdout_search_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.grid_frame(spark, tuning.LINEAR_GRID, tvs_model.validationMetrics, "validation_rmse")
 
 
-def _study_row(frames: ModelFrames, family: str, parallelism: int | None = None) -> DataFrame:
+def _study_row(frames: ModelFrames, family: str, parallelism: int = tuning.FITTING_THREADS) -> DataFrame:
     """Tune by five-fold validation, refit the winner on all training rows, score the
     test rows and report held-out metrics in one row, computed here."""
     found = grid_search(frames, family, parallelism)
@@ -128,7 +128,7 @@ def tree_price_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return study(spark, data_dir, "tree")
 
 
-def price_model_leaderboard(spark: SparkSession, data_dir: str, parallelism: int | None = None) -> DataFrame:
+def price_model_leaderboard(spark: SparkSession, data_dir: str, parallelism: int = tuning.FITTING_THREADS) -> DataFrame:
     """The three compact-feature studies ranked by held-out RMSE (ties by name).
 
     Missing values are counted and logged before and after filling. The rows are filled,

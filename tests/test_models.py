@@ -83,3 +83,19 @@ def test_grid_order_and_ties():
     rows = tuning.grid_rows(spec, [2.0, 1.0, 1.0, 3.0])
     assert [r[:2] for r in rows] == [(0.5, True), (0.5, False), (0.1, True), (0.1, False)]
     assert [r[-1] for r in rows] == [False, True, False, False]
+
+
+def test_forests_that_differ_in_size_share_one_fit(frame):
+    train = split.with_folds(frame, "listing_id", 2)
+    cv = tuning.cross_validate(train, models.random_forest(maxDepth=3), [("numTrees", [5, 2]), ("maxBins", [8, 16])], folds=2)
+    expected = []
+    for trees, bins in [(5, 8), (5, 16), (2, 8), (2, 16)]:
+        scores = []
+        for k in range(2):
+            forest = models.random_forest(maxDepth=3, numTrees=5, maxBins=bins).fit(train.where(F.col("fold") != k))
+            held = train.where(F.col("fold") == k).toPandas()
+            mean = np.mean([[t.predict(v) for v in held["features"]] for t in forest.trees[:trees]], axis=0)
+            scores.append(float(np.sqrt(np.mean((mean - held["price"]) ** 2))))
+        expected.append(np.mean(scores))
+    assert cv.avgMetrics == pytest.approx(expected)
+    assert cv.bestModel.getNumTrees == (5, 5, 2, 2)[cv.bestIndex]

@@ -5,10 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tabreg.operators import clean, models, tuning
+from tabreg.operators import clean, models
 from tabreg.plans import exploration, features, listings, studies
 from tabreg.plans import models as model_jobs
-from tabreg.session import local_session
 from tabreg.sources.tables import scan_table
 
 RAW = (
@@ -133,5 +132,7 @@ def test_small_table_helpers(spark):
     assert scan_table(spark, "scanned").count() == 2
 
 
-def test_threads_follow_the_session(spark):
-    assert tuning._threads(spark.range(1)) == local_session().sparkContext.defaultParallelism
+def test_partitions_grow_slower_than_rows():
+    sizes = [model_jobs.model_partitions(10**n) for n in range(12)]
+    assert sizes[0] == 1 and sizes == sorted(sizes)
+    assert 10**11 / sizes[11] < 10**7  # rows of one task at a hundred billion rows
