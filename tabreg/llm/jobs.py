@@ -6,13 +6,15 @@ Every job is a function ``(spark, data_dir)`` over whole tables: ``documents``,
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.llm import mixing, pii, phrases, simhash, syncmers, toxicity, vector_dedup
+from tabreg.llm import exact_dedup, mixing, pii, phrases, simhash, syncmers, toxicity, vector_codes, vector_dedup, whitening
 from tabreg.llm.byte_bpe import ByteBPE
+from tabreg.llm.tables import join_totals
 from tabreg.llm.token_counts import UnigramCounter
 from tabreg.sources.tables import read_table
 
@@ -103,3 +105,35 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of unigram pieces of every document."""
     counter = UnigramCounter.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
     return read_table(spark, data_dir, "documents").select("doc_id", counter.counts("text").alias("n_tokens"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings as 16 codebook indexes each, with their errors and those of their label."""
+    found = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"), keep=("label",))
+    numbers = ",".join(map(str, found.codebooks.ravel().tolist()))
+    per_label = found.rows.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("n"))
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    rows = join_totals(found.rows, per_label, "label", "n")
+    return rows.select("vec_id", code.alias("code"), "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equal texts; the document with the largest id stays."""
+    groups = exact_dedup.exact_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings on their four leading principal components, at unit variance."""
+    rows, fitted = whitening.whiten_vectors(read_table(spark, data_dir, "embeddings"))
+    shares = F.array(*[F.lit(float(s)) for s in fitted.explained]).cast("array<double>")
+    each = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),  # NULL where it outgrows a long
+        "whitened",
+        F.get(shares, F.col("at")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
