@@ -25,6 +25,7 @@ from pyspark.ml.feature import (
     IndexToString,
     OneHotEncoder,
     OneHotEncoderModel,
+    SQLTransformer,
     StandardScaler,
     StringIndexer,
     VectorAssembler,
@@ -109,6 +110,16 @@ class FeatureEncoder:
             indexed = self.encoder.transform(indexed)
         return self.assembler.transform(indexed)
 
+    def stages(self) -> list:
+        """The same steps as ``transform``, as stages of a pipeline that can be saved."""
+        if self.encoder is None:
+            return [*self.indexers.stages, self.assembler]
+        codes = self.encoder.getInputCols()
+        # Arithmetic drops the labels from the index columns, as ``_nominal`` does.
+        plain = ", ".join(f"{c} + 0 AS {c}" for c in codes)
+        unlabelled = SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(codes)}), {plain} FROM __THIS__")
+        return [*self.indexers.stages, unlabelled, self.encoder, self.assembler]
+
     def sparse_slots(self, indexed: DataFrame) -> DataFrame:
         """The assembled vector as ``size``, ``slot_indices`` and ``slot_values``."""
         return SlotLayout(self.numeric, {c: len(v) for c, v in self.labels.items()}).sparse_slots(indexed)

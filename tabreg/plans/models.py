@@ -6,14 +6,17 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabreg.operators import evaluate, models, pca, split
+from tabreg.functions.columns import truncate_to_int
+from tabreg.operators import clean, evaluate, features, models, pca, split
 from tabreg.operators.features import FeatureEncoder
-from tabreg.plans.features import SPLIT_SEED, TEST_SHARE, compact_rows, wide_rows
+from tabreg.plans.features import SPLIT_SEED, TEST_SHARE, compact_encoder, compact_rows, wide_rows
+from tabreg.plans.listings import FILL_COLUMNS
 from tabreg.session import work_dir
 
 FOLDS = 5
@@ -51,6 +54,15 @@ def model_partitions(rows: int) -> int:
     return max(1, math.ceil((rows / 20_000) ** (2 / 3)))
 
 
+def dealt_by_key(rows: DataFrame) -> DataFrame:
+    """The rows in sorted partitions that depend on nothing but the rows themselves.
+
+    Every task of a fit carries the plan behind its rows; the checkpoint keeps it short.
+    """
+    work_dir(rows.sparkSession)
+    return rows.repartition(model_partitions(rows.count()), "listing_id").sortWithinPartitions("listing_id", "price").checkpoint()
+
+
 def split_frames(rows: DataFrame, folds: bool = False) -> ModelFrames:
     """Training and test rows by the seeded key hash (and, with ``folds``, a hash-based
     ``fold`` column for cross-validation).
@@ -63,10 +75,7 @@ def split_frames(rows: DataFrame, folds: bool = False) -> ModelFrames:
     tagged = split.with_split(rows, "listing_id", SPLIT_SEED, TEST_SHARE)
     if folds:
         tagged = split.with_folds(tagged, "listing_id", FOLDS, SPLIT_SEED)
-    tagged = tagged.repartition(model_partitions(rows.count()), "listing_id").sortWithinPartitions("listing_id", "price")
-    # Every task of a fit carries the plan behind its rows; the checkpoint keeps it short.
-    work_dir(rows.sparkSession)
-    tagged = tagged.checkpoint().persist()
+    tagged = dealt_by_key(tagged).persist()
     train = tagged.where(F.col("split") == "train").select(*cols, *(["fold"] if folds else []))
     test = tagged.where(F.col("split") == "test").select(*cols)
     return ModelFrames(train, test, tagged)
@@ -109,6 +118,29 @@ def _predictions(estimator, frames: ModelFrames) -> DataFrame:
         return models.score(model, frames.test).select(*PREDICTION_COLUMNS).checkpoint()
 
 
+def fit_price_pipeline(typed: DataFrame) -> PipelineModel:
+    """The price forest with all of its preparation, fitted on typed listings.
+
+    The model takes typed listings as they come: it fills gaps with the means learned here,
+    encodes fuel type and gearbox by the levels seen here, and drops rows with a missing or
+    unknown level. It can be saved, loaded and applied to a stream.
+    """
+    means = clean.fit_means(typed, FILL_COLUMNS)
+    filled = clean.fill_mean(typed, FILL_COLUMNS, means)
+    encoder = compact_encoder(filled)
+    rows = encoder.transform(filled).where(F.col("price").isNotNull()).select("listing_id", "price", "features")
+    dealt = dealt_by_key(rows).persist()
+    forest = models.random_forest().fit(dealt)
+    dealt.unpersist()
+    fill = {c: f"coalesce({c}, {truncate_to_int(means[c])})" for c in FILL_COLUMNS}
+    return PipelineModel([_replacing(fill), *encoder.stages(), forest])
+
+
+def _replacing(columns: dict[str, str]) -> SQLTransformer:
+    named = ", ".join(f"{expression} AS {c}" for c, expression in columns.items())
+    return SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(columns)}), {named} FROM __THIS__")
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -199,3 +231,22 @@ def price_band_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("probability").cast("double").alias("probability"),
             (F.col("probability") > F.lit(0.5)).cast("int").alias("predicted"),
         ).checkpoint()
+
+
+def engine_size_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the price forest without and with the engine size.
+
+    Both forests learn from and are scored on the same rows, those with a known engine
+    size, which joins the compact features as a one-hot category.
+    """
+    encoded, _ = compact_rows(spark, data_dir)
+    known = F.col("price").isNotNull() & F.col("engineSize").isNotNull() & ~F.isnan("engineSize")
+    rows = encoded.where(known).select("listing_id", "price", "engineSize", F.col("features").alias("compact"))
+    sized = features.fit_encoder(rows, ["compact"], ["engineSize"], features="with_engine_size").transform(rows)
+    reports = []
+    with split_frames(sized.select("listing_id", "price", "compact", "with_engine_size")) as frames:
+        for name in ("compact", "with_engine_size"):
+            scored = models.score(models.random_forest(features=name).fit(frames.train), frames.test)
+            found = evaluate.regression_metrics(scored).first()  # no row if there are no test rows
+            reports.append((name, *((found["n"], found["rmse"], found["mae"], found["r2"]) if found else (0, None, None, None))))
+    return spark.createDataFrame(reports, "feature_set string, n_test long, test_rmse double, test_mae double, test_r2 double")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabreg.operators import evaluate
+from tabreg.plans.listings import LISTING_LOAD_TYPED_SQL, typed_listings
 from tabreg.sources.tables import read_table
 
 GROUP = ["model_version"]
+SEGMENTS = ["fuelType", "transmission", "year"]
 
 
 def valuations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +45,14 @@ def valuation_metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.monthly_metrics(scored, "valued_at", group=GROUP)
 
 
+def valuation_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of every model version per fuel type, gearbox and registration year."""
+    scored = evaluate.usable_scores(valuations(spark, data_dir)).select("listing_id", "model_version", "price", "prediction")
+    # Copies of a listing are equal, so any of them describes the car.
+    cars = typed_listings(spark, data_dir).select("listing_id", *SEGMENTS).dropDuplicates(["listing_id"])
+    return evaluate.segment_errors(scored.join(cars, "listing_id", "left"), SEGMENTS, group=GROUP)
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 
 _USABLE = "price IS NOT NULL AND prediction IS NOT NULL AND NOT isnan(prediction)"
@@ -88,3 +98,21 @@ SELECT model_version, CAST(date_trunc('month', valued_at) AS DATE) AS valued_mon
 FROM valuations WHERE {_USABLE}
 GROUP BY 1, 2
 """
+
+VALUATION_ERRORS_BY_SEGMENT_SQL = f"""
+WITH cars AS (SELECT DISTINCT listing_id, fuelType, transmission, year FROM ({LISTING_LOAD_TYPED_SQL})),
+scored AS (
+  SELECT v.model_version, v.price, v.prediction, c.fuelType, c.transmission, CAST(c.year AS VARCHAR) AS year
+  FROM valuations v LEFT JOIN cars c USING (listing_id)
+  WHERE v.price IS NOT NULL AND v.prediction IS NOT NULL AND NOT isnan(v.prediction)
+),
+segments AS (
+  SELECT *, 'fuelType' AS segment_column, fuelType AS segment_value FROM scored
+  UNION ALL SELECT *, 'transmission', transmission FROM scored
+  UNION ALL SELECT *, 'year', year FROM scored
+)
+SELECT model_version, segment_column, segment_value, count(*) AS n,
+       sqrt(avg(pow(prediction - price, 2))) AS rmse, avg(abs(prediction - price)) AS mae,
+       avg(CASE WHEN price <> 0 THEN abs((prediction - price) / price * 100) END) AS mape
+FROM segments GROUP BY ALL
+"""

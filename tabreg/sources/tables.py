@@ -9,6 +9,7 @@ whole column into text.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -142,32 +143,29 @@ def number_in_files(df: DataFrame, path: str, start: str, keep=None) -> DataFram
     return out.drop("_rid", "_in_split", "_keep", "_kept_in_split", "_n", "_k", "_n_before", "_k_before")
 
 
+def read_data_lines(spark: SparkSession, path: str, extra: Sequence[T.StructField] = ()) -> DataFrame:
+    """The data lines of text files with a header line: ``source_path``, the 1-based
+    ``line_no``, ``line`` without a closing carriage return, and the ``extra`` columns that
+    folder names such as ``file_name=...`` give. Blank lines and headers have no row."""
+    schema = T.StructType([*TEXT_LINE_SCHEMA.fields, *extra])
+    # Only a line feed ends a line here, so that line numbers are those of the file.
+    lines = spark.read.schema(schema).option("lineSep", "\n").text(path)
+    lines = lines.select("*", F.col("_metadata.file_path").alias("source_path"), F.col("_metadata.file_block_start").alias("_start"))
+    data = F.col("value").rlike(NON_BLANK)
+    numbered = number_in_files(lines, "source_path", "_start", keep=data).where(data & (F.col("_kept") > 1))
+    return numbered.select("source_path", F.col("_pos").alias("line_no"), F.regexp_replace("value", "\r$", "").alias("line"), *[f.name for f in extra])
+
+
 def read_listing_csv_lines(spark: SparkSession, path: str, schema: T.StructType = LISTING_CSV_SCHEMA) -> DataFrame:
     """``read_listing_csv`` plus ``source_path`` and the 1-based ``line_no`` of every row.
 
-    The CSV reader does not report line numbers, so the same files are also read as
-    plain lines. The CSV reader skips blank lines and takes the first non-blank
-    line of a file as its header, so the k-th record of a file is the (k + 1)-th
-    non-blank line. Both sides are numbered within their files split by split and
-    then joined on (file, ordinal), a key with no hot values.
+    The CSV reader does not report line numbers, so the files are read once as lines, which
+    are numbered and parsed by the CSV reader's rules. Fields of ``schema`` beyond the
+    declared ones are columns that folder names give.
     """
-    records = read_listing_csv(spark, path, schema)
-    records = records.withColumn("_path", F.col("_metadata.file_path")).withColumn(
-        "_start", F.col("_metadata.file_block_start")
-    )
-    records = number_in_files(records, "_path", "_start").withColumnRenamed("_pos", "_ord")
-    lines = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start")
-    )
-    lines = number_in_files(lines, "_path", "_start", keep=F.col("value").rlike(NON_BLANK))
-    data_lines = lines.where(F.col("value").rlike(NON_BLANK) & (F.col("_kept") > 1)).select(
-        "_path", (F.col("_kept") - 1).alias("_ord"), F.col("_pos").alias("line_no")
-    )
-    joined = records.join(data_lines, ["_path", "_ord"], "left")
-    # Partition columns discovered from folder names (such as file_name=...) come
-    # after the declared fields.
-    extra = [c for c in records.columns if c not in ("_path", "_start", "_ord") and c not in schema.fieldNames()]
-    return joined.select(F.col("_path").alias("source_path"), "line_no", *schema.fieldNames(), *extra)
+    extra = [f for f in schema.fields if f.name not in LISTING_CSV_SCHEMA.fieldNames()]
+    parsed = parse_listing_csv_text(read_data_lines(spark, path, extra), "line")
+    return parsed.select("source_path", "line_no", *LISTING_CSV_SCHEMA.fieldNames(), *[f.name for f in extra])
 
 
 def parse_listing_csv_text(df: DataFrame, value: str = "value", schema: T.StructType = LISTING_CSV_SCHEMA) -> DataFrame:

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tabreg.functions.columns import is_missing, truncate_to_int
+from tabreg.operators import models
 from tabreg.operators.clean import fill_mean
 from tabreg.plans.listings import STUDY_COLUMNS, type_listings
 from tabreg.sources.tables import (
@@ -247,6 +249,21 @@ def running_gap_fill(spark: SparkSession, source: str, table: str, state: str, c
     return gap_fill_batches(_typed_listing_stream(spark, source, max_files), table, state, checkpoint)
 
 
+def value_listings(spark: SparkSession, source: str, model_path: str, table: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+    """Value the listing files arriving under ``source`` with the price pipeline saved at
+    ``model_path`` and append the estimates to ``table``, exactly once.
+
+    A listing whose fuel type or gearbox the model has never seen gets no estimate.
+    """
+    model = PipelineModel.load(model_path)
+    return append_rows(models.score(model, _typed_listing_stream(spark, source, max_files)), table, checkpoint)
+
+
+def read_values(spark: SparkSession, table: str) -> DataFrame:
+    """The estimates appended by ``value_listings`` so far."""
+    return spark.read.schema("listing_id long, price int, prediction double, per_error double").parquet(table)
+
+
 def running_valuation_metrics(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
     """Keep regression metrics per model version over arriving valuation files."""
     stream = parquet_stream(spark, source, VALUATIONS_SCHEMA, max_files)

@@ -36,6 +36,7 @@ CASES = [
     (valuations.valuation_error_summary, valuations.VALUATION_ERROR_SUMMARY_SQL),
     (valuations.percent_error_histogram, valuations.PERCENT_ERROR_HISTOGRAM_SQL),
     (valuations.valuation_metrics_by_month, valuations.VALUATION_METRICS_BY_MONTH_SQL),
+    (valuations.valuation_errors_by_segment, valuations.VALUATION_ERRORS_BY_SEGMENT_SQL),
     (features.train_test_split, features.TRAIN_TEST_SPLIT_SQL),
     (features.category_indexes, features.CATEGORY_INDEXES_SQL),
     (features.index_price_correlation, features.INDEX_PRICE_CORRELATION_SQL),
