@@ -241,5 +241,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     found = blocks.mapInArrow(lambda b: _candidate_batches(b, window, phrase), "id long, packed binary, runs array<int>").checkpoint()
     windows = found.mapInArrow(lambda b: _window_batches(b, window), "h long, g int, id long")
     owned = windows.groupBy("h", "g").agg(F.min("id").alias("id")).groupBy("id").agg(F.collect_list("h").alias("owned"))
-    cleaned = found.join(owned, "id", "left").mapInArrow(lambda b: _cleaned_batches(b, window), "id long, n_words long, n_removed long, text string")
+    # Texts without such windows are finished; only the others are shuffled once more.
+    whole = found.where("size(runs) = 0").withColumn("owned", F.lit(None).cast("array<long>"))
+    judged = found.where("size(runs) > 0").join(owned, "id", "left").unionByName(whole)
+    cleaned = judged.mapInArrow(lambda b: _cleaned_batches(b, window), "id long, n_words long, n_removed long, text string")
     return cleaned.select(F.when(F.col("id") != missing, F.col("id")).alias(id_col), "n_words", "n_removed", "text")
