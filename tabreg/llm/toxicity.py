@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 SIZES = (4, 5)
 BITS = 22
-BLOCK = 1 << 20  # characters hashed at a time, so that one huge text needs little memory
+COUNT_BLOCKS = 64  # parts in which the tasks' counts are added up
+BLOCK = 1 << 18  # characters hashed at a time, so that one huge text needs little memory
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -71,12 +73,26 @@ class ToxicityModel:
 
 
 def _count_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts per slot and label of one task, as a few packed blocks rather than a row per slot."""
     found = np.zeros((2, 1 << BITS), dtype=np.int32)
     for batch in batches:
-        for label, slots in zip(batch["label"], batch["slots"]):
-            found[label, np.asarray(slots, dtype=np.int64)] += 1
-    slot = np.flatnonzero(found.any(axis=0))
-    yield pd.DataFrame({"slot": slot, "clean": found[0, slot], "toxic": found[1, slot]})
+        for label, text in zip(batch["label"], batch["text"]):
+            found[label, ngram_set(text)] += 1
+    pack = zstandard.ZstdCompressor(level=1)
+    for block, part in enumerate(np.split(found, COUNT_BLOCKS, axis=1)):
+        yield pd.DataFrame({"block": [block], "counts": [pack.compress(part.tobytes())]})
+
+
+def _frequent_slots(min_texts: int):
+    """Add up the tasks' counts of one block; slots in fewer than ``min_texts`` texts are left out."""
+
+    def add_up(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(zstandard.decompress(c), dtype=np.int32).astype(np.int64) for c in rows["counts"])
+        clean, toxic = total.reshape(2, -1)
+        slot = np.flatnonzero(clean + toxic >= min_texts)
+        return pd.DataFrame({"slot": slot + key[0] * len(clean), "clean": clean[slot], "toxic": toxic[slot]})
+
+    return add_up
 
 
 def fit_toxicity(
@@ -102,13 +118,11 @@ def fit_toxicity(
         return ToxicityModel(np.zeros(1 << BITS, dtype=np.int32), np.zeros(1), 20.0 if 1 in counts else -20.0)
     rate = {k: min(1.0, max_rows_per_class / n) for k, n in counts.items()}
     chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.when(F.col("label") == 1, rate[1]).otherwise(rate[0]) * 1_000_000
-    slots = F.udf(lambda t: ngram_set(t).tolist(), "array<int>")
     spark = labelled.sparkSession
-    sample = rows.where(chosen).repartition(2 * spark.sparkContext.defaultParallelism, F.xxhash64("text"))
-    sample = sample.select("label", slots("text").alias("slots")).persist()
+    sample = rows.where(chosen).repartition(2 * spark.sparkContext.defaultParallelism, F.xxhash64("text")).persist()
 
-    totals = sample.mapInPandas(_count_slots, "slot int, clean long, toxic long").groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    seen = totals.where(F.col("clean") + F.col("toxic") >= min_texts).orderBy("slot").toPandas()  # at most one row per slot
+    blocks = sample.mapInPandas(_count_slots, "block int, counts binary").groupBy("block")
+    seen = blocks.applyInPandas(_frequent_slots(min_texts), "slot long, clean long, toxic long").orderBy("slot").toPandas()  # at most one row per slot
     used = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if seen.empty or len(used) < 2:
         sample.unpersist()
@@ -120,14 +134,15 @@ def fit_toxicity(
 
     shared = spark.sparkContext.broadcast((feature, scale))
 
-    def scaled(slots: list[int]) -> SparseVector:
+    def scaled(text: str) -> SparseVector:
         feature, scale = shared.value
-        kept = feature[np.asarray(slots, dtype=np.int64)]
+        kept = feature[ngram_set(text)]
         kept = np.sort(kept[kept > 0])
         return SparseVector(len(scale), kept, scale[kept])
 
     weight = F.when(F.col("label") == 1, 1 / rate[1]).otherwise(1 / rate[0])
-    train = sample.select(F.col("label").cast("double").alias("label"), F.udf(scaled, VectorUDT())("slots").alias("features"), weight.alias("weight"))
+    train = sample.select(F.col("label").cast("double").alias("label"), F.udf(scaled, VectorUDT())("text").alias("features"), weight.alias("weight"))
     fitted = LogisticRegression(regParam=regularisation, elasticNetParam=l1_share, maxIter=max_iterations, standardization=False, weightCol="weight").fit(train)
     sample.unpersist()
+    shared.unpersist()
     return ToxicityModel(feature, fitted.coefficients.toArray() * scale, float(fitted.intercept))
