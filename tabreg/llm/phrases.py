@@ -153,11 +153,10 @@ def _positions(runs: np.ndarray) -> np.ndarray:
 
 def _candidate_batches(batches: Iterator[pa.RecordBatch], window: int, phrase: int) -> Iterator[pa.RecordBatch]:
     """Stream blocks of texts through the automaton of their recurring phrases."""
-    pack = zstandard.ZstdCompressor(level=1)
     for whole in batches:
         for first in range(0, len(whole), BLOCK_TEXTS):
             batch = whole.slice(first, BLOCK_TEXTS)
-            words = [_words(zstandard.decompress(t.as_py()).decode()) for t in batch.column("packed")]
+            words = [zstandard.decompress(t.as_py()).split() for t in batch.column("packed")]
             hashes = [word_hashes(w) for w in words]
             phrases = [sequence_hashes(w, phrase) for w in hashes]
             recurring = []
@@ -166,8 +165,7 @@ def _candidate_batches(batches: Iterator[pa.RecordBatch], window: int, phrase: i
                 once = once.values.to_numpy(zero_copy_only=False).view(np.uint64) if once.is_valid else np.zeros(0, dtype=np.uint64)
                 recurring.append(starts[~np.isin(found[starts], once)])
             runs = [_runs(x) for x in _locate(hashes, phrases, recurring, window, phrase)]
-            packed = [pack.compress(b" ".join(w)) for w in words]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary()), pa.array([r.tolist() for r in runs], pa.list_(pa.int32()))], names=["id", "packed", "runs"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("packed"), pa.array([r.tolist() for r in runs], pa.list_(pa.int32()))], names=["id", "packed", "runs"])
 
 
 def _window_hashes(words: list[bytes], runs: list[int], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -232,9 +230,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     once = once.groupBy("id").agg(F.collect_list("phrase").alias("once"))  # bounded by the words of one text
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1)
+        pack = zstandard.ZstdCompressor(level=5)  # written up to three times
         for batch in batches:
-            data = [pack.compress((t.as_py() or "").encode("utf-8", "replace")) for t in batch.column(1)]
+            data = [pack.compress(b" ".join(_words(t.as_py()))) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(data, pa.binary())], names=["id", "packed"])
 
     blocks = texts.mapInArrow(packed, "id long, packed binary").join(once, "id", "left")
