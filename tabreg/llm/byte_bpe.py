@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_CHUNKS = 200_000
+CACHED_CHUNKS = 100_000  # about 20 MB of each Python worker
 CACHED_CHARS = 48
 SLICE_TEXTS = 128  # texts encoded at a time
 
@@ -132,31 +132,40 @@ class ByteBPE:
     def encode(self, docs: DataFrame, text_col: str = "text", offsets: bool = True) -> DataFrame:
         """``docs`` with the array columns ``ids``, ``starts`` and ``ends``, or without
         ``offsets`` with ``ids`` alone; columns of these names are replaced."""
-
-        def encoded(bpe: ByteBPE, batch: pa.RecordBatch) -> list[pa.Array]:
-            texts = batch.column(text_col).to_pylist()
-            ids = bpe.ids(texts)
-            parts = [ids, *zip(*(bpe.offsets(t, i) for t, i in zip(texts, ids)))] if offsets else [ids]
-            limits = pa.array(np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32))
-            return [pa.ListArray.from_arrays(limits, pa.array(np.concatenate(p).astype(np.int32, copy=False))) for p in parts]
-
         names = ["ids", "starts", "ends"] if offsets else ["ids"]
-        return self._with_columns(docs, encoded, {n: T.ArrayType(T.IntegerType()) for n in names})
+        return self._with_columns(docs, lambda bpe, batch: bpe._encoded(batch.column(text_col), offsets), {n: T.ArrayType(T.IntegerType()) for n in names})
 
     def decode(self, docs: DataFrame, ids_col: str = "ids", name: str = "decoded") -> DataFrame:
         """``docs`` with the exact bytes of an id column, which are text where they are whole
         characters. NULL and ids outside the vocabulary give no bytes."""
+        return self._with_columns(docs, lambda bpe, batch: [bpe._decoded(batch.column(ids_col))], {name: T.BinaryType()})
 
-        def decoded(bpe: ByteBPE, batch: pa.RecordBatch) -> list[pa.Array]:
-            table, ids = bpe._token_bytes, batch.column(ids_col)
-            limits = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))])
-            flat = ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-            flat = np.where((flat < 0) | (flat >= len(table)), len(table) - 1, flat)
-            tokens = table.take(pa.array(flat))
-            ends = np.frombuffer(tokens.buffers()[1], dtype=np.int32)[limits] if len(flat) else np.zeros(len(ids) + 1, dtype=np.int32)
-            return [pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.tobytes()), tokens.buffers()[2] or pa.py_buffer(b"")])]
+    def round_trip(self, docs: DataFrame, text_col: str = "text", offsets: bool = True) -> DataFrame:
+        """``encode`` and then ``decode`` of its ids in one pass, which needs half as many
+        Python workers, and so half their memory, as one after the other."""
 
-        return self._with_columns(docs, decoded, {name: T.BinaryType()})
+        def both(bpe: ByteBPE, batch: pa.RecordBatch) -> list[pa.Array]:
+            encoded = bpe._encoded(batch.column(text_col), offsets)
+            return [*encoded, bpe._decoded(encoded[0])]
+
+        names = ["ids", "starts", "ends"] if offsets else ["ids"]
+        return self._with_columns(docs, both, {n: T.ArrayType(T.IntegerType()) for n in names} | {"decoded": T.BinaryType()})
+
+    def _encoded(self, column: pa.Array, offsets: bool) -> list[pa.Array]:
+        texts = column.to_pylist()
+        ids = self.ids(texts)
+        parts = [ids, *zip(*(self.offsets(t, i) for t, i in zip(texts, ids)))] if offsets else [ids]
+        limits = pa.array(np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32))
+        return [pa.ListArray.from_arrays(limits, pa.array(np.concatenate(p).astype(np.int32, copy=False))) for p in parts]
+
+    def _decoded(self, ids: pa.Array) -> pa.Array:
+        table = self._token_bytes
+        limits = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))])
+        flat = ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+        flat = np.where((flat < 0) | (flat >= len(table)), len(table) - 1, flat)
+        tokens = table.take(pa.array(flat))
+        ends = np.frombuffer(tokens.buffers()[1], dtype=np.int32)[limits] if len(flat) else np.zeros(len(ids) + 1, dtype=np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.tobytes()), tokens.buffers()[2] or pa.py_buffer(b"")])
 
     def _with_columns(self, docs: DataFrame, compute: Callable[[ByteBPE, pa.RecordBatch], list[pa.Array]], added: dict[str, T.DataType]) -> DataFrame:
         """Add columns computed from small slices of each Arrow batch, to bound memory. The

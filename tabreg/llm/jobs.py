@@ -94,11 +94,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode the ids, and give digests of both."""
     bpe = ByteBPE.from_file(tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    covered = F.coalesce(F.array_max("ends"), F.lit(0)).alias("n_chars")
-    decoded = bpe.decode(encoded.select("doc_id", "ids", covered))
+    decoded = bpe.round_trip(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), sha256(ids).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "n_chars")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), sha256(ids).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), F.coalesce(F.array_max("ends"), F.lit(0)).alias("n_chars"))
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

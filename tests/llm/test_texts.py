@@ -184,6 +184,9 @@ def test_byte_bpe_equals_another_encoder_and_decodes_exactly(spark):
             assert other.decode_single_token_bytes(i) in text[start:end].encode()
         assert max(r["ends"], default=0) == len(text)
     odd = spark.createDataFrame([(None,), ([],), ([-5, 10**6, None, 64],)], "ids array<int>")
+    for offsets in (True, False):
+        apart = bpe.decode(bpe.encode(df, offsets=offsets))
+        assert sorted(map(str, bpe.round_trip(df, offsets=offsets).collect())) == sorted(map(str, apart.collect()))
     assert [bytes(r["decoded"]) for r in bpe.decode(odd).collect()] == [b"", b"", other.decode_bytes([64])]
 
 
