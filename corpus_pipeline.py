@@ -50,7 +50,7 @@ def sample_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text back."""
     bpe = ByteBPE.from_file(jobs.tokenizer_file("byte_bpe_50k.tiktoken"))
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "lang", "text"), offsets=False))
+    decoded = bpe.round_trip(docs.select("doc_id", "source", "lang", "text"), offsets=False)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids", same.alias("exact"))
 
