@@ -75,7 +75,7 @@ def split_frames(rows: DataFrame, folds: bool = False) -> ModelFrames:
     tagged = split.with_split(rows, "listing_id", SPLIT_SEED, TEST_SHARE)
     if folds:
         tagged = split.with_folds(tagged, "listing_id", FOLDS, SPLIT_SEED)
-    tagged = dealt_by_key(tagged).persist()
+    (tagged,) = split.cache_splits(dealt_by_key(tagged))
     train = tagged.where(F.col("split") == "train").select(*cols, *(["fold"] if folds else []))
     test = tagged.where(F.col("split") == "test").select(*cols)
     return ModelFrames(train, test, tagged)
