@@ -53,6 +53,12 @@ def valuation_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
     return evaluate.segment_errors(scored.join(cars, "listing_id", "left"), SEGMENTS, group=GROUP)
 
 
+def model_version_duels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two model versions compared on the listings that both valued."""
+    scored = evaluate.usable_scores(valuations(spark, data_dir))
+    return evaluate.duels(scored, "listing_id", "model_version", latest=["valued_at", "valuation_id"])
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 
 _USABLE = "price IS NOT NULL AND prediction IS NOT NULL AND NOT isnan(prediction)"
@@ -116,3 +122,15 @@ SELECT model_version, segment_column, segment_value, count(*) AS n,
        avg(CASE WHEN price <> 0 THEN abs((prediction - price) / price * 100) END) AS mape
 FROM segments GROUP BY ALL
 """
+
+MODEL_VERSION_DUELS_SQL = f"""
+WITH last AS (
+  SELECT listing_id, model_version, abs(prediction - price) AS error FROM valuations WHERE {_USABLE}
+  QUALIFY row_number() OVER (PARTITION BY listing_id, model_version ORDER BY valued_at DESC, valuation_id DESC) = 1
+)
+SELECT a.model_version AS version_a, b.model_version AS version_b, count(*) AS n,
+       count(*) FILTER (a.error < b.error) AS a_closer, count(*) FILTER (b.error < a.error) AS b_closer,
+       avg(a.error) AS mae_a, avg(b.error) AS mae_b, sqrt(avg(a.error * a.error)) AS rmse_a, sqrt(avg(b.error * b.error)) AS rmse_b
+FROM last a JOIN last b ON a.listing_id = b.listing_id AND a.model_version < b.model_version
+GROUP BY ALL
+"""

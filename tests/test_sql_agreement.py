@@ -3,7 +3,7 @@ DuckDB running that statement over the same tables."""
 
 import pytest
 
-from tabreg.plans import exploration, features, listings, valuations
+from tabreg.plans import exploration, features, listings, market, valuations
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -37,6 +37,9 @@ CASES = [
     (valuations.percent_error_histogram, valuations.PERCENT_ERROR_HISTOGRAM_SQL),
     (valuations.valuation_metrics_by_month, valuations.VALUATION_METRICS_BY_MONTH_SQL),
     (valuations.valuation_errors_by_segment, valuations.VALUATION_ERRORS_BY_SEGMENT_SQL),
+    (valuations.model_version_duels, valuations.MODEL_VERSION_DUELS_SQL),
+    (market.comparable_car_prices, market.COMPARABLE_CAR_PRICES_SQL),
+    (market.depreciation_by_model, market.DEPRECIATION_BY_MODEL_SQL),
     (features.train_test_split, features.TRAIN_TEST_SPLIT_SQL),
     (features.category_indexes, features.CATEGORY_INDEXES_SQL),
     (features.index_price_correlation, features.INDEX_PRICE_CORRELATION_SQL),
