@@ -12,6 +12,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabreg.llm.tables import HOT_KEYS
 from tabreg.session import work_dir
 
 FEMALE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|г-жа|κα)"
@@ -61,18 +62,20 @@ def _kind(mention: Column) -> Column:
 def _units(mention: Column, kind: Column) -> Column:
     """The parts of a mention that get a surrogate of their own: type and canonical value.
 
-    A name's last word is a surname, shared by all who bear it; initials stay initials; numbers are reduced to
-    their digits, so that every way to write one is the same number."""
+    A word of a name is known by itself alone, wherever it stands in the name; words before the
+    last are first names and tell the ``gender`` of those who bear them. Initials stay initials;
+    numbers are reduced to their digits, so that every way to write one is the same number."""
 
-    def unit(kind: Column, value: Column) -> Column:
-        return F.struct(kind.alias("kind"), value.alias("value"))
+    def unit(kind: Column, value: Column, gender: Column | None = None) -> Column:
+        gender = F.lit(None) if gender is None else gender
+        return F.struct(kind.alias("kind"), value.alias("value"), gender.cast("string").alias("gender"))
 
     names = F.split(F.lower(F.regexp_extract(mention, rf"^\S+ ({PERSON})$", 1)), " ")
     whole = F.when(kind.isin(*DIGITS_ONLY), F.regexp_replace(mention, "[^0-9]", "")).when(kind == "email", F.lower(mention))
     whole = whole.when(kind == "secret", F.regexp_extract(mention, r"[=:]\s*\"?([^\s\"]+)$", 1)).otherwise(mention)
 
     def person(words: Column) -> Column:
-        return F.transform(words, lambda n, i: unit(F.when(n.contains("."), F.lit("initial")).when(i == F.size(words) - 1, F.lit("surname")).otherwise(kind), n))
+        return F.transform(words, lambda n, i: unit(F.when(n.contains("."), F.lit("initial")).otherwise(F.lit("name")), n, F.when(i < F.size(words) - 1, kind)))
 
     people = F.element_at(F.transform(F.array(names), person), 1)  # splits the name once
     return F.when(kind.isin("woman", "man"), people).otherwise(F.array(unit(kind, whole)))
@@ -82,7 +85,7 @@ def _pick(alphabet: str, seed: Column, position: Column) -> Column:
     return F.substring(F.lit(alphabet), (F.pmod(F.xxhash64(seed, position), F.lit(len(alphabet))) + 1).cast("int"), F.lit(1))
 
 
-def _surrogate(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
+def _surrogate(kind: Column, value: Column, gender: Column, seed: Column, attempt: Column) -> Column:
     """A value of the same shape, drawn by ``seed``. After some failed attempts names and
     other free text grow, so that there is always room for another one."""
     longer = F.concat(F.repeat(F.lit("a"), F.greatest(attempt - 4, F.lit(0))), value)
@@ -99,7 +102,7 @@ def _surrogate(kind: Column, value: Column, seed: Column, attempt: Column) -> Co
     spelled = F.lit(None).cast("string")
     for script, (consonants, vowels, female, male) in reversed(SCRIPTS.items()):
         letters = F.array_join(F.transform(characters(longer), _name_letter(consonants, vowels, seed)), "")
-        ending = F.when(kind == "woman", female).when(kind == "man", male).otherwise("")
+        ending = F.when(gender == "woman", female).when(gender == "man", male).otherwise("")
         spelled = F.when(value.rlike(script), F.concat(letters, ending)).otherwise(spelled)
     shaped = F.array_join(F.transform(characters(longer), same_class), "")
     numbers = F.array_join(F.transform(characters(value), lambda c, i: F.when(i == 0, c).otherwise(_pick("0123456789", seed, i))), "")
@@ -110,7 +113,7 @@ def _surrogate(kind: Column, value: Column, seed: Column, attempt: Column) -> Co
     address = F.concat(F.array_join(F.transform(characters(F.concat(F.repeat(F.lit("a"), F.greatest(attempt - 4, F.lit(0))), F.regexp_replace(value, r"\.[^.]+$", ""))), same_class), ""), top)
     hexadecimal = F.substring(F.repeat(F.sha2(seed, 256), (F.length(longer) / 64 + 1).cast("int")), F.lit(1), F.length(longer))
     return (
-        F.when(kind.isin("woman", "man", "surname"), spelled)
+        F.when(kind == "name", spelled)
         .when(kind == "ip", octets)
         .when((kind == "card") & F.call_function("luhn_check", value), checked)
         .when(kind.isin(*DIGITS_ONLY), numbers)
@@ -137,7 +140,8 @@ def _other_initials(value: Column, key: str) -> Column:
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """Give each distinct ``kind, value`` a ``surrogate`` of its own that is no real value.
+    """Give each distinct ``kind, value`` a ``surrogate`` of its own that is no real value;
+    ``gender`` (woman, man or NULL) decides how a name ends.
 
     Candidates that collide with a real value, an assigned surrogate or each other (the
     smallest value wins) are drawn again until none is left.
@@ -148,7 +152,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         if attempt == MAX_ATTEMPTS:
             raise ValueError("there are more distinct values of a kind than surrogates of its format")
         seed = F.sha2(F.concat_ws("|", F.lit(key), "kind", "value", F.lit(attempt)), 256)
-        drawn = left.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), seed, F.lit(attempt)))
+        drawn = left.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), F.col("gender"), seed, F.lit(attempt)))
         free = drawn.join(taken, ["kind", "surrogate"], "left_anti").groupBy("kind", "surrogate").agg(F.min("value").alias("value")).checkpoint()
         done = free if done is None else done.unionByName(free)
         taken = taken.unionByName(free.select("kind", "surrogate"))
@@ -190,33 +194,50 @@ def _without_names(text: Column, people: Column) -> Column:
     return F.array_join(F.zip_with(F.split(text, word, -1), F.regexp_extract_all(text, F.lit(word), F.lit(0)), other), "")
 
 
+def ordinary_words(texts: DataFrame, text_col: str) -> DataFrame:
+    """``value``: the words, in lower case, that most of their uses in ``texts`` write in lower case."""
+    words = texts.select(F.explode(F.split(text_col, r"[^\p{L}'’-]+")).alias("word"))
+    uses = words.groupBy(F.lower("word").alias("value")).agg(F.count_if(F.col("word") == F.lower("word")).alias("small"), F.count("*").alias("n"))
+    return uses.where("2 * small > n").select("value")
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with every mention in ``text_col`` replaced; other columns and all rows stay.
 
-    Names are found by a title before them, and then without one in the rest of the same text.
+    Names are found by a title before them, and then without one in the rest of the same text,
+    except for words that ``docs`` mostly write in lower case, such as "will" and "young".
     A NULL text stays NULL, and a text without personal data as it is. ``key`` decides the
     surrogates: keep it secret, and keep it to get the same ones again. Only mentions are
-    exchanged between tasks, and texts once, to meet their surrogates.
+    exchanged between tasks, and texts once, to meet their surrogates; texts with very many
+    copies stay where they are.
     """
     work_dir(docs.sparkSession)
     text = F.col(text_col)
     # A text is known by its hash, so that copies share one list of replacements.
     hashes = [F.xxhash64(text).alias("_text_a"), F.xxhash64(F.lit(1), text).alias("_text_b")]
     names = ["_text_a", "_text_b"]
-    spots = docs.select(*hashes, F.explode(F.array_distinct(find_personal_data(text))).alias("mention")).distinct().checkpoint()
+    found = docs.select(*hashes, F.array_distinct(find_personal_data(text)).alias("mentions"))
+    texts = found.groupBy(*names).agg(F.first("mentions").alias("mentions"), F.count("*").alias("copies")).checkpoint()
+    spots = texts.select(*names, F.explode("mentions").alias("mention"))
     mentions = spots.select("mention").distinct().withColumn("mention_kind", _kind(F.col("mention")))
     parts = mentions.select("*", F.posexplode(_units(F.col("mention"), F.col("mention_kind"))).alias("at", "unit"))
-    parts = parts.select("mention", "mention_kind", "at", "unit.kind", "unit.value").checkpoint()
-    units = parts.select("kind", "value").distinct().checkpoint()
-    initials = units.where("kind = 'initial'").withColumn("surrogate", _other_initials(F.col("value"), key))
+    parts = parts.select("mention", "mention_kind", "at", "unit.*").checkpoint()
+    units = parts.groupBy("kind", "value").agg(F.mode("gender", True).alias("gender")).checkpoint()
+    initials = units.where("kind = 'initial'").select("kind", "value", _other_initials(F.col("value"), key).alias("surrogate"))
     surrogates = assign_surrogates(units.where("kind != 'initial'"), key).unionByName(initials)
-    words = parts.join(surrogates, ["kind", "value"]).groupBy("mention", "mention_kind").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate", "kind", "value"))).alias("words"))
-    people = F.transform(F.filter("words", lambda w: w["kind"].isin("woman", "man", "surname")), lambda w: F.struct(w["value"].alias("value"), w["surrogate"].alias("surrogate")))
+    ordinary = ordinary_words(docs, text_col).select(F.lit("name").alias("kind"), "value", F.lit(True).alias("ordinary"))
+    surrogates = surrogates.join(ordinary, ["kind", "value"], "left")
+    words = parts.join(surrogates, ["kind", "value"]).groupBy("mention", "mention_kind").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate", "kind", "value", "ordinary"))).alias("words"))
+    people = F.transform(F.filter("words", lambda w: (w["kind"] == "name") & w["ordinary"].isNull()), lambda w: F.struct(w["value"].alias("value"), w["surrogate"].alias("surrogate")))
     replaced = words.select("mention", _rendered(F.col("mention"), F.col("mention_kind"), F.col("words.surrogate")).alias("replacement"), people.alias("people"))
-    lists = spots.join(replaced, "mention").groupBy(*names).agg(F.map_from_entries(F.collect_list(F.struct("mention", "replacement"))).alias("_new"), F.sort_array(F.array_distinct(F.flatten(F.collect_list("people")))).alias("_people"))
+    lists = spots.join(replaced, "mention").groupBy(*names).agg(F.map_from_entries(F.collect_list(F.struct("mention", "replacement"))).alias("_new"), F.sort_array(F.array_distinct(F.flatten(F.collect_list("people")))).alias("_people")).checkpoint()
 
-    joined = docs.select("*", *hashes).join(lists, names, "left")
+    rows = texts.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    hot = texts.where(F.col("copies") * HOT_KEYS > rows).select(*names)  # fewer than HOT_KEYS texts
+    hashed = docs.select("*", *hashes)
+    near = hashed.join(F.broadcast(hot.join(lists, names, "left")), names)
+    far = hashed.join(F.broadcast(hot), names, "left_anti").join(lists, names, "left")
     new = F.transform(find_personal_data(text), lambda m: F.element_at("_new", m))
     mended = F.zip_with(F.split(text, ANY, -1), new, lambda before, name: F.concat(F.when(F.size("_people") > 0, _without_names(before, F.col("_people"))).otherwise(before), F.coalesce(name, F.lit(""))))
     out = F.when(F.col("_new").isNull(), text).otherwise(F.array_join(mended, ""))
-    return joined.select(*[out.alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    return near.unionByName(far).select(*[out.alias(c) if c == text_col else F.col(c) for c in docs.columns])

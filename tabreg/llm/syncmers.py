@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-PIECE = r"\S{1,12}"
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# A word or number; in scripts without spaces each character, and any other sign, by itself.
+PIECE = rf"(?:[A-Za-z0-9]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]])++|\S"
 K, S = 5, 2
 SURE = 2 * K - S - 1  # every text of so many pieces has an anchor
 ANCHORS = 128
@@ -79,7 +81,7 @@ def likeness(a: Column, b: Column) -> Column:
 def with_next_row(rows: DataFrame, key: str, columns: list[str], per_partition: int = 4) -> DataFrame:
     """Add ``next_<column>`` from the row with the next larger ``key``; the last row gets the first.
 
-    A missing key comes first, and rows that share a key follow each other by a hash of
+    An existing column of that name is replaced. A missing key comes first, and rows that share a key follow each other by a hash of
     ``columns``. Rows are dealt into key ranges of about equal size between keys that a
     hash picks; the first rows of a range also go to the range before it, so no range needs
     another one and no task sees all rows.
@@ -101,4 +103,4 @@ def with_next_row(rows: DataFrame, key: str, columns: list[str], per_partition:
     dealt = rows.withColumn("_range", number).withColumn("_at", F.explode(places))
     order = Window.partitionBy("_at.range").orderBy("_at.guest", "_key", F.xxhash64(*columns))
     dealt = dealt.withColumn("_next", F.lead(F.struct(*columns)).over(order)).where("not _at.guest")
-    return dealt.select(*[c for c in rows.columns if c != "_key"], *[F.col(f"_next.{c}").alias(f"next_{c}") for c in columns])
+    return dealt.select(*[c for c in rows.columns if c not in ("_key", *(f"next_{n}" for n in columns))], *[F.col(f"_next.{c}").alias(f"next_{c}") for c in columns])

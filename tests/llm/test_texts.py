@@ -56,8 +56,29 @@ def test_long_names_and_secrets_leave_nothing_behind(spark):
     assert "Abcd" not in text[3]
 
 
+def test_one_person_keeps_one_name_and_ordinary_words_stay(spark):
+    # Invented people.
+    rows = [
+        (1, "Herr Müller Vorsitzender sprach. Dann ging Herr Müller."),
+        (2, "Mr. Will Young left. Will you write to Young people?"),
+        *[(3, "they will see young trees, and you will too")] * 3,
+        *[(4, "a clean text with many copies")] * 20,
+        *[(5, "Mrs. Ada Moss has many copies")] * 20,
+        (6, None),
+    ]
+    out = pii.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    text = {r["doc_id"]: r["text"] for r in out}
+    assert sorted(r["doc_id"] for r in out) == sorted(r[0] for r in rows) and len({r["text"] for r in out}) == 6
+    words = text[1].replace(".", "").split()
+    assert words[1] == words[-1] != "Müller"
+    assert text[2].endswith(" left. Will you write to Young people?") and not text[2].startswith("Mr. Will")
+    assert text[3] == rows[2][1] and text[4] == rows[5][1] and text[6] is None and "Moss" not in text[5]
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert pii.replace_personal_data(empty, "key").count() == 0
+
+
 def test_surrogates_are_distinct_when_candidates_collide(spark):
-    entities = spark.createDataFrame([("surname", f"{a}{b}") for a in "abcdefgh" for b in "abcdefgh"], "kind string, value string")
+    entities = spark.createDataFrame([("name", f"{a}{b}", None) for a in "abcdefgh" for b in "abcdefgh"], "kind string, value string, gender string")
     rows = pii.assign_surrogates(entities, "key").collect()
     assert len({r["surrogate"] for r in rows}) == len({r["value"] for r in rows}) == 64
     assert not {r["surrogate"] for r in rows} & {r["value"] for r in rows}
@@ -107,6 +128,15 @@ def test_different_short_texts_are_not_alike(spark):
     assert all(0.7 < r["c"] < 1 for r in found if r["n"] < 7)
 
 
+def test_texts_without_spaces_share_anchors_after_an_insertion(spark):
+    rng = random.Random(5)
+    text = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(400))
+    pairs = [("新" + text, text), (text[200:] + text[:200], text), (text[:200], text[200:])]
+    a, b = (syncmers.fingerprint(F.col(c)) for c in "ab")
+    moved, turned, other = (r[0] for r in spark.createDataFrame(pairs, "a string, b string").select(syncmers.likeness(a, b)).collect())
+    assert moved > 0.95 and turned > 0.9 and other == 0
+
+
 def test_next_rows_wrap_around(spark):
     ids = random.Random(1).sample(range(10**6), 500)
     out = syncmers.with_next_row(spark.createDataFrame([(i, str(i)) for i in ids], "id long, text string"), "id", ["text"])
@@ -115,6 +145,8 @@ def test_next_rows_wrap_around(spark):
     odd = spark.createDataFrame([(None, "n"), (1, "a"), (1, "b"), (2, None)], "id long, text string")
     assert sorted(str(r["next_text"]) for r in syncmers.with_next_row(odd, "id", ["text"]).collect()) == ["None", "a", "b", "n"]
     assert syncmers.with_next_row(odd.limit(0), "id", ["text"]).count() == 0
+    clash = syncmers.with_next_row(odd.withColumn("next_text", F.lit("old")), "id", ["text"])
+    assert clash.columns == ["id", "text", "next_text"] and clash.where("next_text = 'old'").count() == 0
 
 
 def test_mixing_reaches_its_targets(spark):
