@@ -32,12 +32,18 @@ from pyspark.ml.feature import (
     VectorIndexer,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabreg.operators.order import sort_with_position
 from tabreg.session import work_dir
 
+# Dictionaries up to this many levels (some 30 MB) are sent to every task whole.
+BROADCAST_LEVELS = 1_000_000
+# Of larger ones only the most frequent levels; each other level has at most a thousandth of the rows.
+HOT_LEVELS = 1_000
+
 
 def index_col(c: str) -> str:
     return f"{c}Index"
@@ -195,20 +201,38 @@ class SlotLayout:
 
 
 def rank_levels(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
-    """The dictionary of each column: levels numbered from 0 by falling count, ties by text."""
-    order = Window.partitionBy("column_name").orderBy(F.desc("n"), "level_text")
-    return level_counts(df, categorical).withColumn("level_index", (F.row_number().over(order) - 1).cast("int"))
+    """The dictionary of each column: levels numbered from 0 by falling count, ties by text.
+
+    All dictionaries are sorted together over range partitions, so that no task numbers a
+    whole column's levels.
+    """
+    counts = level_counts(df, categorical)
+    ranked = sort_with_position(counts, [F.col("column_name"), F.desc("n"), F.col("level_text")])
+    starts = ranked.groupBy("column_name").agg(F.min("position").alias("start"))  # one row per column
+    index = (F.col("position") - F.col("start")).cast("int")
+    return ranked.join(F.broadcast(starts), "column_name").select(*counts.columns, index.alias("level_index"))
 
 
-def index_by_rank(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> tuple[DataFrame, SlotLayout]:
+def index_by_rank(
+    df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], broadcast_levels: int = BROADCAST_LEVELS, hot_levels: int = HOT_LEVELS
+) -> tuple[DataFrame, SlotLayout]:
     """Add the frequency index of each column by joining its dictionary, which so never
-    reaches the driver however many levels it has. Rows with a NULL are dropped."""
+    reaches the driver however many levels it has. Rows with a NULL are dropped.
+
+    Rows stay where they are, but for those with the rarer levels of a dictionary of more
+    than ``broadcast_levels``.
+    """
     work_dir(df.sparkSession)
     ranks = rank_levels(df, categorical).checkpoint()
     sizes = {r["column_name"]: r["count"] for r in ranks.groupBy("column_name").count().collect()}
     for c in categorical:
         own = ranks.where(F.col("column_name") == c).select(F.col("level_text").cast(df.schema[c].dataType).alias(c), F.col("level_index").cast("double").alias(index_col(c)))
-        df = df.join(own, c)
+        if sizes.get(c, 0) <= broadcast_levels:
+            df = df.join(F.broadcast(own), c)
+            continue
+        is_hot = F.col(index_col(c)) < hot_levels
+        hot = F.broadcast(own.where(is_hot))
+        df = df.join(hot, c).unionByName(df.join(hot, c, "left_anti").join(own.where(~is_hot), c))
     return df, SlotLayout(list(numeric), {c: sizes.get(c, 0) for c in categorical})
 
 

@@ -6,7 +6,7 @@ aggregation, then turns the single wide row into one row per column.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -158,29 +158,51 @@ def approx_medians(df: DataFrame, cols: Iterable[str], accuracy: int = 10000) ->
     )
 
 
+def values_at_ranks(df: DataFrame, ranks: Mapping[str, Iterable[int]], counts: Mapping[str, int], accuracy: int = 10000) -> dict[tuple[str, int], float]:
+    """The values at the given 0-based ``ranks`` of each column's ascending non-NULL values,
+    of which it has ``counts``.
+
+    Each turn takes three values near the rank from a quantile sketch of the range that still
+    holds it, and counts the rows below and up to each of them. One of the three is the value
+    sought, or they narrow the range to about ``4 / accuracy`` of its rows. Tasks hold sketches
+    and counts only, however many distinct values there are.
+    """
+    found: dict[tuple[str, int], float] = {}
+    # Per column and rank: the bounds (exclusive), and how many values lie up to the lower and below the upper one.
+    open_ranges = {(c, k): (None, None, 0, counts[c]) for c, ks in ranks.items() for k in ks if 0 <= k < counts[c]}
+    while open_ranges:
+        sketches = []
+        for (c, k), (low, high, start, end) in open_ranges.items():
+            v = F.col(c).cast("double")
+            inside = (F.lit(True) if low is None else v > low) & (F.lit(True) if high is None else v < high)
+            share = (k - start + 0.5) / (end - start)
+            shares = [max(share - 2 / accuracy, 0.0), share, min(share + 2 / accuracy, 1.0)]
+            sketches.append(F.percentile_approx(F.when(inside, v), shares, accuracy))
+        probes = [sorted(set(p)) for p in df.agg(*sketches).first()]
+        columns = [F.col(c).cast("double") for c, _ in open_ranges]
+        passed = iter(df.agg(*[F.count_if(test) for v, ps in zip(columns, probes) for p in ps for test in (v < p, v <= p)]).first())
+        for (target, (low, high, start, end)), ps in zip(list(open_ranges.items()), probes):
+            for p, below, up_to in [(p, next(passed), next(passed)) for p in ps]:
+                if below <= target[1] < up_to:
+                    found[target] = p
+                elif up_to <= target[1]:
+                    low, start = p, up_to
+                elif below < end:
+                    high, end = p, below
+            open_ranges[target] = (low, high, start, end)
+        open_ranges = {t: r for t, r in open_ranges.items() if t not in found}
+    return found
+
+
 def exact_medians(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Exact median per column, the mean of the two middle values for even counts.
+    """Exact median per column, the mean of the two middle values for even counts; NULL
+    for a column without values.
 
-    Spark's ``percentile`` keeps one count per distinct value, so its memory grows
-    with the number of distinct values, not rows; use ``approx_medians`` for
-    columns with unbounded domains.
+    The middle values are found by a few counting passes, which run at once.
     """
     cols = list(cols)
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [
-            F.count(F.col(c)).alias(f"n_{i}"),
-            F.percentile(F.col(c), F.lit(0.5)).alias(f"m_{i}"),
-        ]
-    wide = df.agg(*aggs)
-    return _long_form(
-        wide,
-        [
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"n_{i}").cast("bigint").alias("n_values"),
-                F.col(f"m_{i}").cast("double").alias("median"),
-            )
-            for i, c in enumerate(cols)
-        ],
-    )
+    counts = dict(zip(cols, df.agg(*[F.count(c) for c in cols]).first()))
+    middle = {c: sorted({(n - 1) // 2, n // 2}) for c, n in counts.items()}
+    values = values_at_ranks(df, middle, counts)
+    medians = {c: sum(values[c, k] for k in middle[c]) / len(middle[c]) if n else None for c, n in counts.items()}
+    return df.sparkSession.createDataFrame([(c, counts[c], medians[c]) for c in cols], "column_name string, n_values bigint, median double")

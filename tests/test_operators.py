@@ -276,3 +276,51 @@ def test_sort_spreads_a_hot_value_over_partitions(spark):
     assert max(sizes) < 1000
     positions = sorted(r["position"] for r in out.collect())
     assert positions == list(range(1, 3001))
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        [7.0],
+        [3.0, 3.0],
+        [1.0] * 500 + [2.0] * 500,  # the two middle values differ and are both hot
+        [float((i * 7919) % 4001) - 2000 for i in range(4001)],
+        [1e300, -1e300, 0.5, 0.25] * 300 + [float(i) for i in range(900)],
+    ],
+)
+def test_values_at_ranks_equal_sorting(spark, values):
+    n = len(values)
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)] * 3, "x double").repartition(5)
+    ranks = sorted({0, n // 4, (n - 1) // 2, n // 2, n - 1})
+    got = profile.values_at_ranks(df, {"x": ranks}, {"x": n}, accuracy=50)  # a coarse sketch needs several turns
+    assert got == {("x", k): sorted(values)[k] for k in ranks}
+    assert profile.exact_medians(df, ["x"]).first()["median"] == df.agg(F.percentile("x", 0.5)).first()[0]
+
+
+def test_median_of_a_column_without_values(spark):
+    df = spark.createDataFrame([(None, 1), (None, 4)], "x int, y int")
+    assert [tuple(r) for r in profile.exact_medians(df, ["x", "y"]).collect()] == [("x", 0, None), ("y", 2, 2.5)]
+
+
+def test_large_dictionaries_are_joined_in_two_parts(spark):
+    rows = [(i, "abc"[i % 3] if i % 4 else "a", i % 7 if i % 2 else 1) for i in range(200)] + [(200, None, 1)]
+    df = spark.createDataFrame(rows, "id int, kind string, km int")
+    cols = ["id", "kindIndex", "kmIndex"]
+    whole, layout = features.index_by_rank(df, [], ["kind", "km"])
+    parts, same = features.index_by_rank(df, [], ["kind", "km"], broadcast_levels=2, hot_levels=2)
+    counted = features.fit_encoder(df, [], ["kind", "km"]).index_only(df)
+    expected = sorted(map(tuple, counted.select(cols).collect()))
+    assert sorted(map(tuple, whole.select(cols).collect())) == expected
+    assert sorted(map(tuple, parts.select(cols).collect())) == expected
+    assert layout == same and layout.levels == {"kind": 3, "km": 7}
+
+
+def test_rows_are_indexed_where_they_are(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "kind string, km int")
+    automatic = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = features.index_by_rank(df, [], ["kind", "km"])[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", automatic)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
