@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import math
+import sys
+from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabreg.session import work_dir
 
+LARGEST = sys.float_info.max
+NEXT_LARGEST = math.nextafter(LARGEST, 0.0)
+
 
 def sort_with_position(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
     """Sort globally and number the rows 1..n without gaps, fully distributed.
@@ -54,6 +62,42 @@ def sort_with_position(df: DataFrame, order: Sequence[Column], position: str = "
     return joined.select((F.col("_offset") + F.col("_local") + F.lit(1)).cast("bigint").alias(position), *cols)
 
 
+def sort_by_number(df: DataFrame, column: str, position: str = "position") -> DataFrame:
+    """Sort globally by a numeric column, NULLs first and NaN last, and number the rows 1..n without gaps.
+
+    Unlike ``sort_with_position`` this writes no copy of the rows. Quantiles of the column cut
+    it into ranges of like size; as they are constants of the plan, every evaluation deals the
+    rows alike, so the rows per range can be counted beforehand. A value that takes up several
+    ranges is spread over them by a hash of the row. ``df`` is read three times, twice only for
+    ``column`` and the hash, and must give the same rows each time.
+    """
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism, 2)
+    value = F.col(column).cast("double")
+    finite = F.greatest(F.lit(-NEXT_LARGEST), F.least(F.lit(NEXT_LARGEST), value))
+    number = F.when(value.isNull(), -LARGEST).when(F.isnan(value), LARGEST).otherwise(finite)
+    shares = [i / parts for i in range(1, parts)]
+    cuts = df.agg(F.percentile_approx(number, shares, 100 * parts)).first()[0] or [0.0]
+    repeats = sorted(Counter(cuts).items())
+    values = [v for v, _ in repeats]
+    upto = [0, *accumulate(n for _, n in repeats)]  # cuts up to and including each value
+
+    cutter = Bucketizer(splits=[float("-inf"), *values, float("inf")], inputCol="_number", outputCol="_cut")
+    hashed = df.select("*", number.alias("_number"), F.xxhash64(*df.columns).alias("_hash"))
+    at = F.col("_cut").cast("int")  # how many of the values are not above the number
+    before = F.get(F.lit(upto), at - 1)
+    spread = F.floor((F.col("_hash") / 2.0**64 + 0.5) * (F.get(F.lit(upto), at) - before + 1))
+    on_cut = F.col("_number") == F.get(F.lit(values), at - 1)
+    part = F.when(on_cut, F.least(before + spread, F.get(F.lit(upto), at))).otherwise(F.get(F.lit(upto), at))
+    dealt = cutter.transform(hashed).withColumn("_part", part.cast("int"))
+
+    sizes = {r["_part"]: r["count"] for r in dealt.groupBy("_part").count().collect()}  # one row per range
+    starts = [0, *accumulate(sizes.get(p, 0) for p in range(parts))]
+    within = Window.partitionBy("_part").orderBy(F.col("_number"), F.col("_hash"))
+    place = F.get(F.lit(starts), F.col("_part")) + F.row_number().over(within)
+    return dealt.repartitionById(parts, "_part").select(place.cast("bigint").alias(position), *df.columns)
+
+
 def sort_by(df: DataFrame, cols: Sequence[str], ascending: bool = True) -> DataFrame:
     """Global sort (range shuffle, then a sort per partition); NULLs first when
     ascending, last when descending."""

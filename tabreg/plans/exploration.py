@@ -84,13 +84,13 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def listings_sorted_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """All filled listings in ascending year with gapless positions."""
     filled = filled_listings(spark, data_dir)
-    return order.sort_with_position(filled, [F.col("year").asc_nulls_first()])
+    return order.sort_by_number(filled, "year")
 
 
 def listings_sorted_by_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """All filled listings in ascending mileage with gapless positions."""
     filled = filled_listings(spark, data_dir)
-    return order.sort_with_position(filled, [F.col("mileage").asc_nulls_first()])
+    return order.sort_by_number(filled, "mileage")
 
 
 def top_priced_listings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

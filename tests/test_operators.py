@@ -324,3 +324,30 @@ def test_rows_are_indexed_where_they_are(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", automatic)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        [],
+        [4.0],
+        [None] * 700 + [float(i % 90) for i in range(300)],
+        [5.0 if i % 3 == 0 else float(i % 50) for i in range(3000)],
+        [float("nan"), float("inf"), float("-inf"), None, 0.0] * 20 + [float(i) for i in range(200)],
+    ],
+)
+def test_numbers_are_sorted_without_a_copy(spark, values):
+    df = spark.createDataFrame(list(enumerate(values)), "k long, v double").repartition(5)
+    out = order.sort_by_number(df, "v")
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2  # the test's own and one more
+    rows = sorted(out.collect(), key=lambda r: r["position"])
+    assert [r["position"] for r in rows] == list(range(1, len(values) + 1))
+    assert sorted(r["k"] for r in rows) == list(range(len(values)))
+
+    def rank(v):
+        return (0, 0.0) if v is None else (2, 0.0) if math.isnan(v) else (1, v)
+
+    assert [rank(r["v"]) for r in rows] == sorted(map(rank, values))
+    if len(values) > 1000:
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < len(values) / 4  # a third of the rows are equal
