@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabreg.functions.columns import truncate_to_int
-from tabreg.operators import clean, evaluate, features, models, pca, split
+from tabreg.operators import clean, evaluate, features, models, pca, ranges, split
 from tabreg.operators.features import FeatureEncoder
 from tabreg.plans.features import SPLIT_SEED, TEST_SHARE, compact_encoder, compact_rows, wide_rows
 from tabreg.plans.listings import FILL_COLUMNS
@@ -206,6 +206,15 @@ def boosted_tree_price_predictions(spark: SparkSession, data_dir: str) -> DataFr
     return _predictions(models.boosted_trees(), compact_model_frames(spark, data_dir))
 
 
+def price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price estimate for each held-out listing, and a range that should hold its asking
+    price nine times in ten."""
+    work_dir(spark)
+    with compact_model_frames(spark, data_dir) as frames:
+        found = ranges.value_ranges(frames.train, frames.test)
+        return found.select("listing_id", "price", "prediction", "low", "high").checkpoint()
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which compact slots drive the 20-tree forest's price estimates: Spark's
     impurity-based importance per slot (summing to 1), with the slot's name."""
