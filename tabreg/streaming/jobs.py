@@ -191,6 +191,9 @@ def gap_fill_batches(stream: DataFrame, table: str, state: str, checkpoint: str,
 
 # ---------------------------------------------------------------- CSV files arriving in a folder
 
+# Uploaded files read in one micro-batch, in bytes.
+CSV_BATCH_BYTES = 1 << 30
+
 
 def csv_line_batches(
     stream: DataFrame,
@@ -277,14 +280,17 @@ def ingest_listing_csv(
     checkpoint: str,
     max_files: int | None = None,
     partition_columns: tuple[str, ...] = (),
+    max_bytes: int = CSV_BATCH_BYTES,
 ) -> StreamingQuery:
     """Read CSV files arriving under ``source`` with the declared schema into ``table``.
 
+    A micro-batch takes files up to ``max_bytes`` in all, so that thousands of small uploads
+    don't need thousands of batches; ``max_files`` bounds it by their number instead.
     ``partition_columns`` names folder-level columns (``<name>=<value>`` folders)
     to carry along, such as the uploaded file's name.
     """
     schema = T.StructType(TEXT_LINE_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in partition_columns])
-    stream = text_stream(spark, source, schema, max_files)
+    stream = text_stream(spark, source, schema, max_files, None if max_files else max_bytes)
     return csv_line_batches(stream, table, checkpoint, lambda lines: parse_listing_csv_text(lines.drop("file_block_start")))
 
 

@@ -190,3 +190,16 @@ def test_csv_stream_reads_each_file_once(spark):
         (os.path.basename(r["source_path"]), r["line_no"], r["model"], r["price"]) for r in read_listing_csv_lines(spark, watched).collect()
     )
     assert streamed == batch
+
+
+def test_many_small_csv_files_share_a_batch(spark):
+    root = tempfile.mkdtemp(prefix="tabreg-csvmany-")
+    watched, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
+    os.makedirs(watched)
+    write_files(watched, {f"{i:02}.csv": FILE_B for i in range(12)})
+    jobs.ingest_listing_csv(spark, watched, out, ckpt, max_bytes=6 * os.path.getsize(f"{watched}/00.csv"))
+    write_files(watched, {f"{i:02}.csv": FILE_B for i in range(12, 20)})
+    jobs.ingest_listing_csv(spark, watched, out, ckpt)
+    assert sorted(n for n in os.listdir(out) if n.startswith("batch_id=")) == ["batch_id=0", "batch_id=1", "batch_id=2"]
+    files = [os.path.basename(r["file_path"]) for r in jobs.read_batches(spark, out).select("file_path").distinct().collect()]
+    assert sorted(files) == [f"{i:02}.csv" for i in range(20)]
