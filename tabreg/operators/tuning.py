@@ -94,7 +94,7 @@ def cross_validate(
     sides = [
         (train.where(F.col(fold_col) != F.lit(k)), train.where(F.col(fold_col) == F.lit(k))) for k in range(folds)
     ]
-    nested = _nested_forests(maps) if isinstance(estimator, RandomForestRegressor) else {i: [i] for i in range(len(maps))}
+    nested = nested_forests(maps) if isinstance(estimator, RandomForestRegressor) else {i: [i] for i in range(len(maps))}
 
     def fit_and_score(task: tuple[int, int]) -> dict[int, float]:
         k, i = task
@@ -117,7 +117,7 @@ def cross_validate(
     return GridSearch([float(m) for m in metrics], best, best_model, maps)
 
 
-def _nested_forests(maps: list[dict]) -> dict[int, list[int]]:
+def nested_forests(maps: list[dict]) -> dict[int, list[int]]:
     """Grid points that differ only in ``numTrees``, under the one with the most trees."""
     alike: dict[tuple, list[int]] = {}
     trees = [next((v for p, v in m.items() if p.name == "numTrees"), 0) for m in maps]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tabreg.operators import evaluate, models, split, tuning
+from tabreg.operators import binned_trees, evaluate, models, split, tuning
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +99,36 @@ def test_forests_that_differ_in_size_share_one_fit(frame):
         expected.append(np.mean(scores))
     assert cv.avgMetrics == pytest.approx(expected)
     assert cv.bestModel.getNumTrees == (5, 5, 2, 2)[cv.bestIndex]
+
+
+@pytest.fixture(scope="module")
+def coarse(spark):
+    """Rows with so few distinct values that every one of them has a bin of its own."""
+    rng = np.random.default_rng(5)
+    rows = [(i, float(rng.integers(2005, 2024)), float(rng.integers(0, 12)) * 10_000, float(i % 3 == 0)) for i in range(900)]
+    rows = [(i, 500.0 * (a - 2000) - 0.05 * b + 900.0 * c + float(rng.normal(0, 300)), Vectors.dense([a, b, c])) for i, a, b, c in rows]
+    return split.with_folds(spark.createDataFrame(rows, ["listing_id", "price", "features"]), "listing_id", 3).persist()
+
+
+def test_trees_grown_from_cells_equal_trees_grown_from_rows(coarse):
+    spec = [("maxBins", [20, 32]), ("maxDepth", [3, 6])]
+    by_rows = tuning.cross_validate(coarse, models.decision_tree(), spec, folds=3)
+    by_cells = binned_trees.cross_validate(coarse, models.decision_tree(), spec, folds=3)
+    assert by_cells.avgMetrics == pytest.approx(by_rows.avgMetrics)
+    assert by_cells.bestIndex == by_rows.bestIndex
+    expected = {r["listing_id"]: r["prediction"] for r in by_rows.bestModel.transform(coarse).collect()}
+    found = {r["listing_id"]: r["prediction"] for r in by_cells.bestModel.transform(coarse).collect()}
+    assert found == pytest.approx(expected)
+
+
+def test_cells_do_not_grow_with_the_rows(coarse):
+    cuts = {32: [binned_trees.bin_cuts(v, 32) for v in binned_trees.slot_values(coarse)]}
+    once, thrice = (
+        binned_trees.cell_sums(rows, cuts, models.decision_tree(), 1, "fold").toPandas() for rows in (coarse, coarse.union(coarse).union(coarse))
+    )
+    assert len(once) == len(thrice) and thrice["n"].sum() == 3 * once["n"].sum() == 2700
+
+
+def test_bins_hold_like_shares_of_the_rows():
+    assert list(binned_trees.bin_cuts(np.array([1.0, 1.0, 2.0, 4.0]), 3)) == [1.5, 3.0]
+    assert list(binned_trees.bin_cuts(np.arange(100.0), 4)) == [24.5, 49.5, 74.5]
