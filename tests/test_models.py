@@ -124,7 +124,7 @@ def test_trees_grown_from_cells_equal_trees_grown_from_rows(coarse):
 def test_cells_do_not_grow_with_the_rows(coarse):
     cuts = {32: [binned_trees.bin_cuts(v, 32) for v in binned_trees.slot_values(coarse)]}
     once, thrice = (
-        binned_trees.cell_sums(rows, cuts, models.decision_tree(), 1, "fold").toPandas() for rows in (coarse, coarse.union(coarse).union(coarse))
+        binned_trees.cell_sums(rows, cuts, models.decision_tree(), "fold").toPandas() for rows in (coarse, coarse.union(coarse).union(coarse))
     )
     assert len(once) == len(thrice) and thrice["n"].sum() == 3 * once["n"].sum() == 2700
 
