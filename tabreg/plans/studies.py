@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabreg.operators import binned_trees, evaluate, models, tuning
+from tabreg.operators import binned_trees, evaluate, models, moments, tuning
 from tabreg.plans.listings import counted_fill, typed_listings
 from tabreg.plans.models import ModelFrames, compact_model_frames, pca_model_frames
 
@@ -20,6 +20,9 @@ FAMILIES = {
     "tree": (models.decision_tree, tuning.TREE_GRID),
 }
 
+# Searches that don't read all rows again for every fit.
+SEARCHES = {"linear": moments.cross_validate, "tree": binned_trees.cross_validate}
+
 
 def _frames(spark: SparkSession, data_dir: str, family: str) -> ModelFrames:
     return (pca_model_frames if family == "pca_linear" else compact_model_frames)(spark, data_dir, folds=True)
@@ -29,8 +32,7 @@ def grid_search(frames: ModelFrames, family: str, parallelism: int = tuning.FITT
     """Cross-validate a family's grid; ``parallelism`` bounds the models fitted at a time,
     all of which the driver holds."""
     make, spec = FAMILIES[family]
-    search = binned_trees.cross_validate if family == "tree" else tuning.cross_validate
-    return search(frames.train, make(), spec, parallelism=parallelism)
+    return SEARCHES.get(family, tuning.cross_validate)(frames.train, make(), spec, parallelism=parallelism)
 
 
 def _grid_results(spark: SparkSession, data_dir: str, family: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tabreg.operators import binned_trees, evaluate, models, split, tuning
+from tabreg.operators import binned_trees, evaluate, models, moments, split, tuning
 
 
 @pytest.fixture(scope="module")
@@ -132,3 +133,26 @@ def test_cells_do_not_grow_with_the_rows(coarse):
 def test_bins_hold_like_shares_of_the_rows():
     assert list(binned_trees.bin_cuts(np.array([1.0, 1.0, 2.0, 4.0]), 3)) == [1.5, 3.0]
     assert list(binned_trees.bin_cuts(np.arange(100.0), 4)) == [24.5, 49.5, 74.5]
+
+
+def test_linear_search_reads_the_rows_once(spark, frame):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for pdf in batches:
+            read.add(len(pdf))
+            yield pdf
+
+    rows = split.with_folds(frame, "listing_id", 5).drop("features").withColumn("a", F.col("listing_id") % 7).coalesce(1)
+    rows = VectorAssembler(inputCols=["a"], outputCol="features").transform(rows.mapInPandas(counted, rows.schema))
+    moments.cross_validate(rows, models.linear_regression(), tuning.LINEAR_GRID)
+    # For the first row, the sums and the winner's fit, not for each of the 90 other fits.
+    assert read.value <= 6 * frame.count()
+
+
+def test_linear_search_from_sums_equals_fits_on_rows(coarse):
+    spec = [("regParam", [0.5, 50.0]), ("fitIntercept", [True, False]), ("elasticNetParam", [0.0, 0.7])]
+    by_rows = tuning.cross_validate(coarse, models.linear_regression(), spec, folds=3)
+    by_sums = moments.cross_validate(coarse, models.linear_regression(), spec, folds=3)
+    # Penalised fits are iterative, with a tolerance of 1e-6.
+    assert by_sums.avgMetrics == pytest.approx(by_rows.avgMetrics, rel=1e-5)
