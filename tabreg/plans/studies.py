@@ -21,7 +21,7 @@ FAMILIES = {
 }
 
 # Searches that don't read all rows again for every fit.
-SEARCHES = {"linear": moments.cross_validate, "tree": binned_trees.cross_validate}
+SEARCHES = {"linear": moments.cross_validate, "pca_linear": moments.cross_validate, "tree": binned_trees.cross_validate}
 
 
 def _frames(spark: SparkSession, data_dir: str, family: str) -> ModelFrames:
