@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabreg.operators import binned_trees, evaluate, models, moments, tuning
+from tabreg.operators import binned_forests, binned_trees, evaluate, models, moments, tuning
 from tabreg.plans.listings import counted_fill, typed_listings
 from tabreg.plans.models import ModelFrames, compact_model_frames, pca_model_frames
 
@@ -21,18 +21,26 @@ FAMILIES = {
 }
 
 # Searches that don't read all rows again for every fit.
-SEARCHES = {"linear": moments.cross_validate, "pca_linear": moments.cross_validate, "tree": binned_trees.cross_validate}
+SEARCHES = {
+    "linear": moments.cross_validate,
+    "pca_linear": moments.cross_validate,
+    "forest": binned_forests.cross_validate,
+    "tree": binned_trees.cross_validate,
+}
 
 
 def _frames(spark: SparkSession, data_dir: str, family: str) -> ModelFrames:
-    return (pca_model_frames if family == "pca_linear" else compact_model_frames)(spark, data_dir, folds=True)
+    if family == "pca_linear":
+        return pca_model_frames(spark, data_dir, folds=True)
+    return compact_model_frames(spark, data_dir, folds=True, dealt=False)
 
 
 def grid_search(frames: ModelFrames, family: str, parallelism: int = tuning.FITTING_THREADS) -> tuning.GridSearch:
-    """Cross-validate a family's grid; ``parallelism`` bounds the models fitted at a time,
-    all of which the driver holds."""
+    """Cross-validate a family's grid; ``parallelism`` bounds the models fitted at a time
+    that the driver holds. Forests are grown in tasks, so it doesn't concern them."""
     make, spec = FAMILIES[family]
-    return SEARCHES.get(family, tuning.cross_validate)(frames.train, make(), spec, parallelism=parallelism)
+    bound = {} if family == "forest" else {"parallelism": parallelism}
+    return SEARCHES[family](frames.train, make(), spec, **bound)
 
 
 def _grid_results(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
@@ -138,7 +146,7 @@ def price_model_leaderboard(spark: SparkSession, data_dir: str, parallelism: int
     encoded and split once for all three."""
     filled, gaps = counted_fill(typed_listings(spark, data_dir))
     gaps.log()
-    with compact_model_frames(spark, data_dir, folds=True, filled=filled) as frames:
+    with compact_model_frames(spark, data_dir, folds=True, filled=filled, dealt=False) as frames:
         parts = [_study_row(frames, family, parallelism) for family in ["forest", "tree", "linear"]]
     board = parts[0].unionByName(parts[1]).unionByName(parts[2])
     place = F.row_number().over(Window.orderBy(F.col("test_rmse").asc_nulls_last(), F.col("model")))

@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tabreg.operators import binned_trees, evaluate, models, moments, split, tuning
+from tabreg.operators import binned_forests, binned_trees, evaluate, models, moments, split, tuning
 
 
 @pytest.fixture(scope="module")
@@ -156,3 +157,40 @@ def test_linear_search_from_sums_equals_fits_on_rows(coarse):
     by_sums = moments.cross_validate(coarse, models.linear_regression(), spec, folds=3)
     # Penalised fits are iterative, with a tolerance of 1e-6.
     assert by_sums.avgMetrics == pytest.approx(by_rows.avgMetrics, rel=1e-5)
+
+
+def test_forest_tree_on_all_rows_equals_spark_tree(coarse):
+    rows = coarse.toPandas()
+    x, y = np.stack([v.toArray() for v in rows["features"]]), rows["price"].to_numpy()
+    cuts = [binned_trees.bin_cuts(v, 32) for v in x.T]
+    cells = np.column_stack([np.searchsorted(c, v) for c, v in zip(cuts, x.T)])
+    tree = binned_forests.grow(cells, np.ones(len(y)), y, 6, 3, np.random.default_rng(0))
+    expected = models.decision_tree(maxDepth=6).fit(coarse)
+    assert binned_forests.predict(tree, cells) == pytest.approx(np.array([expected.predict(v) for v in rows["features"]]))
+
+
+def test_forest_search_matches_fits_on_rows_and_reads_them_twice(spark, coarse):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for pdf in batches:
+            read.add(len(pdf))
+            yield pdf
+
+    plain = coarse.withColumn("a", vector_to_array("features")).drop("features").coalesce(1)
+    rows = plain.mapInPandas(counted, plain.schema).withColumn("features", array_to_vector("a")).drop("a")
+    spec = [("numTrees", [5, 20]), ("maxDepth", [6]), ("maxBins", [20, 32])]
+    forest = models.random_forest(featureSubsetStrategy="all")
+    found = binned_forests.cross_validate(rows, forest, spec, folds=3)
+    assert read.value <= 2 * coarse.count()
+    by_rows = tuning.cross_validate(coarse, forest, spec, folds=3)
+    assert found.avgMetrics == pytest.approx(by_rows.avgMetrics, rel=0.05)
+    assert len(found.bestModel.trees) == (5, 5, 20, 20)[found.bestIndex]
+    again = binned_forests.cross_validate(coarse.repartition(5), forest, spec, folds=3)
+    assert again.avgMetrics == pytest.approx(found.avgMetrics)
+
+
+def test_every_tree_draws_its_own_sample_with_replacement():
+    counts = binned_trees.sample_counts(np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 20_000), 4)
+    assert counts.mean(axis=0) == pytest.approx(np.ones(4), abs=0.03) and counts.var(axis=0) == pytest.approx(np.ones(4), abs=0.05)
+    assert np.abs(np.corrcoef(counts.T) - np.eye(4)).max() < 0.03
