@@ -32,7 +32,7 @@ SEARCHES = {
 def _frames(spark: SparkSession, data_dir: str, family: str) -> ModelFrames:
     if family == "pca_linear":
         return pca_model_frames(spark, data_dir, folds=True)
-    return compact_model_frames(spark, data_dir, folds=True, dealt=False)
+    return compact_model_frames(spark, data_dir, folds=True, dealt=family != "linear")
 
 
 def grid_search(frames: ModelFrames, family: str, parallelism: int = tuning.FITTING_THREADS) -> tuning.GridSearch:
@@ -73,7 +73,7 @@ def best_grid_params(spark: SparkSession, data_dir: str, parallelism: int = tuni
     """The winning point and its mean validation RMSE for each family."""
     found = {}
     for families in (["linear", "forest", "tree"], ["pca_linear"]):
-        with _frames(spark, data_dir, families[0]) as frames:
+        with _frames(spark, data_dir, families[-1]) as frames:
             found |= {family: grid_search(frames, family, parallelism) for family in families}
     rows = []
     for family in ["linear", "pca_linear", "forest", "tree"]:
@@ -146,7 +146,7 @@ def price_model_leaderboard(spark: SparkSession, data_dir: str, parallelism: int
     encoded and split once for all three."""
     filled, gaps = counted_fill(typed_listings(spark, data_dir))
     gaps.log()
-    with compact_model_frames(spark, data_dir, folds=True, filled=filled, dealt=False) as frames:
+    with compact_model_frames(spark, data_dir, folds=True, filled=filled) as frames:
         parts = [_study_row(frames, family, parallelism) for family in ["forest", "tree", "linear"]]
     board = parts[0].unionByName(parts[1]).unionByName(parts[2])
     place = F.row_number().over(Window.orderBy(F.col("test_rmse").asc_nulls_last(), F.col("model")))
