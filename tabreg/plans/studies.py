@@ -37,10 +37,10 @@ def _frames(spark: SparkSession, data_dir: str, family: str) -> ModelFrames:
 
 def grid_search(frames: ModelFrames, family: str, parallelism: int = tuning.FITTING_THREADS) -> tuning.GridSearch:
     """Cross-validate a family's grid; ``parallelism`` bounds the models fitted at a time
-    that the driver holds. Forests are grown in tasks, so it doesn't concern them."""
+    that the driver holds. Trees and forests are grown in tasks, so it doesn't concern them."""
     make, spec = FAMILIES[family]
-    bound = {} if family == "forest" else {"parallelism": parallelism}
-    return SEARCHES[family](frames.train, make(), spec, **bound)
+    own = {"values": frames.slot_values} if family in ("forest", "tree") else {"parallelism": parallelism}
+    return SEARCHES[family](frames.train, make(), spec, **own)
 
 
 def _grid_results(spark: SparkSession, data_dir: str, family: str) -> DataFrame:

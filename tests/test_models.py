@@ -194,3 +194,22 @@ def test_every_tree_draws_its_own_sample_with_replacement():
     counts = binned_trees.sample_counts(np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 20_000), 4)
     assert counts.mean(axis=0) == pytest.approx(np.ones(4), abs=0.03) and counts.var(axis=0) == pytest.approx(np.ones(4), abs=0.05)
     assert np.abs(np.corrcoef(counts.T) - np.eye(4)).max() < 0.03
+
+
+def test_tree_search_takes_few_jobs_and_reads_the_rows_twice(spark, coarse):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for pdf in batches:
+            read.add(len(pdf))
+            yield pdf
+
+    plain = coarse.withColumn("a", vector_to_array("features")).drop("features").coalesce(1)
+    rows = plain.mapInPandas(counted, plain.schema).withColumn("features", array_to_vector("a")).drop("a")
+    spark.sparkContext.setJobGroup("tree-search", "one search")
+    found = binned_trees.cross_validate(rows, models.decision_tree(), tuning.TREE_GRID, folds=3)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("tree-search")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # However deep the trees are: growing them level by level from Spark takes hundreds of jobs.
+    assert len(found.avgMetrics) == 4 and len(jobs) < 30
+    assert read.value <= 2 * coarse.count()
