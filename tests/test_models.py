@@ -213,3 +213,12 @@ def test_tree_search_takes_few_jobs_and_reads_the_rows_twice(spark, coarse):
     # However deep the trees are: growing them level by level from Spark takes hundreds of jobs.
     assert len(found.avgMetrics) == 4 and len(jobs) < 30
     assert read.value <= 2 * coarse.count()
+
+
+def test_linear_winner_is_fitted_from_sums(coarse):
+    for spec in ([("fitIntercept", [True])], [("regParam", [0.5]), ("fitIntercept", [False]), ("elasticNetParam", [0.7])]):
+        found = moments.cross_validate(coarse, models.linear_regression(), spec, folds=3).bestModel
+        expected = tuning.cross_validate(coarse, models.linear_regression(), spec, folds=3).bestModel
+        assert found.summary.predictions.count() < 10
+        assert found.coefficients.toArray() == pytest.approx(expected.coefficients.toArray(), rel=1e-5)
+        assert found.intercept == pytest.approx(expected.intercept, rel=1e-5)
