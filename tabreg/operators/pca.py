@@ -21,11 +21,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The columns of a block of rows: entries per row, their slots and values, the rows' weights.
+BLOCK = {"lengths": np.int32, "slots": np.int32, "values": np.float64, "weights": np.float64}
+
+
 @dataclass
 class SparsePCA:
     """Fitted components: eigenvalues (descending), unit eigenvectors (d x k, each
@@ -57,58 +61,73 @@ def _slot_moments(weighted: DataFrame, indices: str, values: str) -> DataFrame:
     )
 
 
-def _times_covariance(weighted: DataFrame, basis: np.ndarray, mean: np.ndarray, n: float, indices: str, values: str) -> np.ndarray:
+def _entries(batch: pa.RecordBatch, indices: str, values: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of entries of each row, and the slots and values of all rows in one list."""
+    lists = batch.column(indices)
+    idx, val = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in (indices, values))
+    return np.diff(lists.offsets.to_numpy()), idx, val
+
+
+def _row_products(lengths: np.ndarray, idx: np.ndarray, val: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """``x^T V`` for every sparse row x."""
+    out, filled = np.zeros((len(lengths), v.shape[1])), lengths > 0
+    if filled.any():
+        starts = (np.cumsum(lengths) - lengths)[filled]
+        out[filled] = np.add.reduceat(val[:, None] * v[idx], starts, axis=0)
+    return out
+
+
+def _packed(weighted: DataFrame, indices: str, values: str) -> DataFrame:
+    """The weighted rows in blocks of some thousand. Every pass reads them, and to hand them
+    over to Python one by one would take longer than to multiply them."""
+
+    def blocks(batches):
+        for batch in batches:
+            if batch.num_rows:
+                columns = [*_entries(batch, indices, values), batch.column("w").to_numpy(zero_copy_only=False)]
+                packed = [pa.array([c.astype(t).tobytes()], pa.binary()) for c, t in zip(columns, BLOCK.values())]
+                yield pa.RecordBatch.from_arrays(packed, list(BLOCK))
+
+    return weighted.mapInArrow(blocks, ", ".join(f"{c} binary" for c in BLOCK))
+
+
+def _times_covariance(packed: DataFrame, basis: np.ndarray, mean: np.ndarray, n: float) -> np.ndarray:
     """One distributed pass computing C @ basis for a d x b basis."""
-    spark = weighted.sparkSession
+    spark = packed.sparkSession
     d, b = basis.shape
     shared = spark.sparkContext.broadcast((basis, mean @ basis))
     names = [f"y{j}" for j in range(b)]
-    schema = T.StructType([T.StructField("slot", T.IntegerType())] + [T.StructField(c, T.DoubleType()) for c in names])
 
     def partial_products(batches):
         v, mv = shared.value
-        slot_parts, value_parts = [], []
-        tw = np.zeros(b)
-        for pdf in batches:
-            if pdf.empty:
+        summed, met, tw = np.zeros((d, b)), np.zeros(d, bool), np.zeros(b)
+        for block in (row for batch in batches for row in zip(*batch.columns)):
+            lengths, idx, val, w = (np.frombuffer(c.as_buffer(), t) for c, t in zip(block, BLOCK.values()))
+            t = _row_products(lengths, idx, val, v) - mv  # (x - mu)^T V for every row
+            tw += w @ t
+            if not len(idx):
                 continue
-            idx_lists = pdf[indices].to_numpy()
-            val_lists = pdf[values].to_numpy()
-            w = pdf["w"].to_numpy(dtype=np.float64)
-            lengths = np.fromiter((len(a) for a in idx_lists), dtype=np.int64, count=len(idx_lists))
-            row_of = np.repeat(np.arange(len(w)), lengths)
-            flat_idx = np.concatenate(idx_lists).astype(np.int64) if lengths.sum() else np.zeros(0, np.int64)
-            flat_val = np.concatenate(val_lists).astype(np.float64) if lengths.sum() else np.zeros(0)
-            # t = (x - mu)^T V for every row.
-            t = np.zeros((len(w), b))
-            np.add.at(t, row_of, flat_val[:, None] * v[flat_idx])
-            t -= mv
-            tw += (w[:, None] * t).sum(axis=0)
-            slots, inverse = np.unique(flat_idx, return_inverse=True)
-            summed = np.zeros((len(slots), b))
-            np.add.at(summed, inverse, (w[row_of] * flat_val)[:, None] * t[row_of])
-            slot_parts.append(slots)
-            value_parts.append(summed)
-        if slot_parts:
-            slots, inverse = np.unique(np.concatenate(slot_parts), return_inverse=True)
-            summed = np.zeros((len(slots), b))
-            np.add.at(summed, inverse, np.vstack(value_parts))
-            # Slot -1 carries sum(w t), needed for the mean term.
-            out = pd.DataFrame(np.vstack([tw[None, :], summed]), columns=names)
-            out.insert(0, "slot", np.concatenate([[-1], slots]).astype(np.int32))
-            yield out
+            order = np.argsort(idx, kind="stable")
+            row_of, slots = np.repeat(np.arange(len(w)), lengths)[order], idx[order]
+            starts = np.flatnonzero(np.r_[True, slots[1:] != slots[:-1]])
+            summed[slots[starts]] += np.add.reduceat((w[row_of] * val[order])[:, None] * t[row_of], starts, axis=0)
+            met[slots[starts]] = True
+        # Slot -1 carries sum(w t), needed for the mean term.
+        found = np.flatnonzero(met)
+        columns = np.vstack([tw, summed[found]]).T.copy()
+        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, found].astype(np.int32)), *map(pa.array, columns)], ["slot", *names])
 
     sums = (
-        weighted.mapInPandas(partial_products, schema)
+        packed.mapInArrow(partial_products, ", ".join(["slot int", *[f"{c} double" for c in names]]))
         .groupBy("slot")
         .agg(*[F.sum(c).alias(c) for c in names])
-        .toPandas()
+        .toArrow()
     )
     y = np.zeros((d, b))
     tw = np.zeros(b)
-    if len(sums):
-        slots = sums["slot"].to_numpy()
-        mat = sums[names].to_numpy(dtype=np.float64)
+    if sums.num_rows:
+        slots, *columns = (sums.column(c).to_numpy() for c in ["slot", *names])
+        mat = np.column_stack(columns)
         head = slots < 0
         if head.any():
             tw = mat[head].sum(axis=0)
@@ -134,12 +153,16 @@ def fit_sparse_pca(
     The driver and every task hold ``size`` times ``k + oversample`` numbers. Raises an
     error if the components have not settled after ``max_iter`` passes."""
     b = min(size, k + oversample)
-    weighted = collapse_duplicates(df, indices, values).persist()
+    # With a block's rare slots in one partition each, no pass sums up every slot in every task.
+    weighted = collapse_duplicates(df, indices, values).repartition(F.array_max(indices)).persist()
     moments = _slot_moments(weighted, indices, values).collect()
     n = float(weighted.agg(F.sum("w")).collect()[0][0] or 0.0)
     if n < 2:
         weighted.unpersist()
         raise ValueError("PCA needs at least two rows")
+    packed = _packed(weighted, indices, values).persist()
+    packed.count()
+    weighted.unpersist()
     s1 = np.zeros(size)
     s2 = np.zeros(size)
     for r in moments:
@@ -156,7 +179,7 @@ def fit_sparse_pca(
     theta = np.zeros(b)
     vectors = basis
     for iterations in range(1, max_iter + 1):
-        z = _times_covariance(weighted, basis, mean, n, indices, values)
+        z = _times_covariance(packed, basis, mean, n)
         h = basis.T @ z
         h = (h + h.T) / 2.0
         theta, s = np.linalg.eigh(h)
@@ -169,9 +192,9 @@ def fit_sparse_pca(
         previous = top
         basis, _ = np.linalg.qr(z @ s)
     else:
-        weighted.unpersist()
+        packed.unpersist()
         raise RuntimeError(f"the components did not converge within {max_iter} passes; raise max_iter or oversample")
-    weighted.unpersist()
+    packed.unpersist()
     comps = vectors[:, :k].copy()
     for j in range(comps.shape[1]):
         pivot = np.argmax(np.abs(comps[:, j]))
@@ -184,24 +207,13 @@ def project(df: DataFrame, model: SparsePCA, keep: list[str], names: list[str],
     """Uncentred projection ``v_i . x`` of every row onto the fitted components."""
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(model.components[:, : len(names)])
-    fields = [f for f in df.schema.fields if f.name in keep]
+    fields = [df.schema[c] for c in keep]
     schema = T.StructType(fields + [T.StructField(c, T.DoubleType()) for c in names])
 
     def projections(batches):
         comps = shared.value
-        for pdf in batches:
-            idx_lists = pdf[indices].to_numpy()
-            val_lists = pdf[values].to_numpy()
-            out = np.zeros((len(pdf), comps.shape[1]))
-            lengths = np.fromiter((len(a) for a in idx_lists), dtype=np.int64, count=len(idx_lists))
-            if lengths.sum():
-                flat_idx = np.concatenate(idx_lists).astype(np.int64)
-                flat_val = np.concatenate(val_lists).astype(np.float64)
-                row_of = np.repeat(np.arange(len(pdf)), lengths)
-                np.add.at(out, row_of, flat_val[:, None] * comps[flat_idx])
-            res = pdf[keep].copy()
-            for j, c in enumerate(names):
-                res[c] = out[:, j]
-            yield res
-
-    return df.select(*keep, indices, values).mapInPandas(projections, schema)
+        for batch in batches:
+            out = _row_products(*_entries(batch, indices, values), comps)
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in keep], *map(pa.array, out.T.copy())], [*keep, *names])
+
+    return df.select(*keep, indices, values).mapInArrow(projections, schema)

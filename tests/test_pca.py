@@ -71,3 +71,14 @@ def test_duplicates_collapse_into_weights(data):
     weighted = pca.collapse_duplicates(df)
     assert weighted.agg({"w": "sum"}).collect()[0][0] == len(rows)
     assert weighted.count() == len(rows) - 3
+
+
+def test_passes_read_blocks_of_rows(spark):
+    rows = spark.range(40_000).selectExpr("array(0, cast(1 + id % 20000 as int)) slot_indices", "array(cast(id as double), 1.0D) slot_values")
+    weighted = pca.collapse_duplicates(rows)
+    packed = pca._packed(weighted, "slot_indices", "slot_values")
+    assert packed.count() < 100
+    basis, mean = np.eye(20_001, 2), np.zeros(20_001)
+    found = pca._times_covariance(packed, basis, mean, 2.0)
+    ids = np.arange(40_000.0)
+    assert found[0, 0] == pytest.approx((ids**2).sum()) and found[1:, 0] == pytest.approx(ids[:20_000] + ids[20_000:])
